@@ -18,6 +18,7 @@ from shelfcast.plans import (
     preparation,
     reporting,
     statistics,
+    steps,
     studies,
 )
 from shelfcast.streaming import jobs as streaming_jobs
@@ -35,6 +36,7 @@ _JOB_MODULES = (
     evaluation,
     models,
     streaming_jobs,
+    steps,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
