@@ -51,7 +51,8 @@ def sql_definitions() -> dict[str, str]:
     """For each job that has one, a self-contained DuckDB query over the input tables.
 
     The queries lie in ``sql/`` beside the jobs, one file per result. A file's ``-- uses:`` line
-    names the other files that it reads from, which become common table expressions.
+    names the other files that it reads from, which become common table expressions. They find NaN
+    by its text, because DuckDB concludes from Parquet statistics that ``isnan`` is always false.
     """
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")

@@ -56,6 +56,10 @@ def fit_demand_model(history: DataFrame) -> PipelineModel:
             FROM (SELECT *, greatest(coalesce(mean_14d, mean_30d), 1) AS usual FROM __THIS__)
         """
     )
+    if history.isEmpty():
+        as_usual = SQLTransformer(statement="SELECT *, usual AS prediction FROM __THIS__")
+        return PipelineModel([derive, as_usual])
+
     forest = RandomForestRegressor(
         labelCol="multiple",
         predictionCol="expected_multiple",

@@ -16,7 +16,7 @@ from shelfcast.functions.arithmetic import sum_or_zero
 from shelfcast.functions.dates import week_start
 from shelfcast.operators.periods import LEVEL_COLUMNS, SERIES_KEY, at_levels, fill_gaps
 from shelfcast.operators.selection import split_label
-from shelfcast.session import core_count
+from shelfcast.session import shuffle_width
 
 ALL_LEVELS = tuple(LEVEL_COLUMNS)
 
@@ -26,6 +26,15 @@ def whole_series() -> WindowSpec:
     return Window.partitionBy(*SERIES_KEY)
 
 
+def by_series(rows: DataFrame) -> DataFrame:
+    """Partition by series over all tasks, which costs nothing if ``rows`` already are.
+
+    Series are small but costly to work on. Spark sizes partitions by bytes, and left alone it would
+    give them to a few tasks.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), *SERIES_KEY)
+
+
 def build_series(facts: DataFrame, levels: Sequence[str] = ALL_LEVELS) -> DataFrame:
     """Gap-free weekly demand at each of ``levels``, with the last fifth of each series held out."""
     columns = [LEVEL_COLUMNS[level] for level in levels if LEVEL_COLUMNS[level]]
@@ -43,7 +52,7 @@ def build_series(facts: DataFrame, levels: Sequence[str] = ALL_LEVELS) -> DataFr
         )
     )
     return (
-        fill_gaps(weeks, SERIES_KEY, "week", "7 days")
+        fill_gaps(by_series(weeks), SERIES_KEY, "week", "7 days")
         .withColumn("week_no", F.row_number().over(whole_series().orderBy("week")))
         .withColumn("split", split_label(F.col("week_no") - 1, F.count("*").over(whole_series())))
         .select(*SERIES_KEY, "week", "week_no", "n_dates", "total_demand", "split")
@@ -53,7 +62,8 @@ def build_series(facts: DataFrame, levels: Sequence[str] = ALL_LEVELS) -> DataFr
 def as_arrays(weekly: DataFrame) -> DataFrame:
     """One row per series: ``first_week``, ``n_weeks``, ``n_train`` and the ``demand`` array."""
     in_order = F.sort_array(F.collect_list(F.struct("week", "total_demand")))
-    return weekly.groupBy(*SERIES_KEY).agg(
+    series = by_series(weekly).groupBy(*SERIES_KEY)
+    return series.agg(
         F.min("week").alias("first_week"),
         F.count("*").cast("int").alias("n_weeks"),
         F.count_if(F.col("split") == "train").cast("int").alias("n_train"),
@@ -74,11 +84,6 @@ def week_at(offset: Column) -> Column:
     return F.date_add("first_week", 7 * offset)
 
 
-def spread_over_cores(arrays: DataFrame) -> DataFrame:
-    """Deal series out evenly. They are small but costly to fit, which Spark's sizing cannot see."""
-    return arrays.repartition(core_count(arrays.sparkSession))
-
-
 def fit_each(arrays: DataFrame, fit: Callable[[np.ndarray], tuple], adds: str) -> DataFrame:
     """Add the columns declared in ``adds``, which ``fit`` returns for each ``demand`` array."""
     added = StructType.fromDDL(adds)
@@ -89,4 +94,4 @@ def fit_each(arrays: DataFrame, fit: Callable[[np.ndarray], tuple], adds: str) -
             fits = [fit(demand.astype(float)) for demand in batch["demand"]]
             yield batch.join(pd.DataFrame(fits, columns=names, index=batch.index))
 
-    return spread_over_cores(arrays).mapInPandas(fit_batches, StructType([*arrays.schema, *added]))
+    return arrays.mapInPandas(fit_batches, StructType([*arrays.schema, *added]))

@@ -15,7 +15,7 @@ SELECT
     count(DISTINCT obs_id) FILTER (no_product) AS n_unknown_product,
     count(DISTINCT obs_id) FILTER (no_supplier) AS n_unknown_supplier,
     count(DISTINCT obs_id) FILTER (no_product OR no_supplier) AS n_rejected,
-    count(DISTINCT obs_id) FILTER (list_bool_or([x IS NULL OR isnan(x) FOR x IN measures]))
+    count(DISTINCT obs_id) FILTER (list_bool_or([x IS NULL OR x::TEXT LIKE '%nan' FOR x IN measures]))
         AS n_incomplete,
     count(DISTINCT obs_id) FILTER (list_min(measures) < 0) AS n_negative,
     max(timezone('UTC', received_at)::DATE - date)::INT AS max_delay_days

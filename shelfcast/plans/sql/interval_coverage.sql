@@ -10,7 +10,7 @@ SELECT
 FROM (
     SELECT
         *,
-        NOT isnan(lo95 + lo80 + hi80 + hi95) AND lo95 <= lo80 AND lo80 <= hi80 AND hi80 <= hi95
+        (lo95 + lo80 + hi80 + hi95)::TEXT NOT LIKE '%nan' AND lo95 <= lo80 AND lo80 <= hi80 AND hi80 <= hi95
             AS is_usable
     FROM plan_pairs
 )

@@ -1,4 +1,4 @@
 SELECT
-    product_id, obs_id, category, if(isnan(unit_cost), NULL, unit_cost) AS unit_cost, lead_time_days,
+    product_id, obs_id, category, if(unit_cost::TEXT LIKE '%nan', NULL, unit_cost) AS unit_cost, lead_time_days,
     reorder_point, safety_stock
 FROM observations JOIN products USING (product_id)

@@ -1,2 +1,2 @@
-SELECT supplier_id, obs_id, if(isnan(reliability_score), NULL, reliability_score) AS reliability_score
+SELECT supplier_id, obs_id, if(reliability_score::TEXT LIKE '%nan', NULL, reliability_score) AS reliability_score
 FROM observations JOIN suppliers USING (supplier_id)

@@ -5,4 +5,4 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY obs_id, model ORDER BY prediction_id DESC) = 1
 )
 JOIN unique_observations USING (obs_id)
-WHERE NOT isnan(prediction) AND demand IS NOT NULL
+WHERE prediction::TEXT NOT LIKE '%nan' AND demand IS NOT NULL

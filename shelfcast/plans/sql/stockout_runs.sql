@@ -12,6 +12,6 @@ SELECT
     product_id, warehouse_id, min(date) AS start_date, max(date) AS end_date,
     count(*)::INT AS n_days,
     sum(demand - inventory_level)::BIGINT AS lost_units,
-    lost_units * if(isnan(unit_cost), NULL, unit_cost) * 1.5 AS stockout_cost
+    lost_units * if(unit_cost::TEXT LIKE '%nan', NULL, unit_cost) * 1.5 AS stockout_cost
 FROM numbered LEFT JOIN products USING (product_id)
 GROUP BY product_id, warehouse_id, run, unit_cost

@@ -3,7 +3,7 @@ SELECT *, on_time_pct / 100 - reliability_score AS reliability_gap
 FROM (
     SELECT
         supplier_id,
-        if(isnan(s.reliability_score), NULL, s.reliability_score) AS reliability_score,
+        if(s.reliability_score::TEXT LIKE '%nan', NULL, s.reliability_score) AS reliability_score,
         count(obs_id) AS n_rows,
         count(DISTINCT product_id) AS n_products,
         100 * (1 - avg(late_delivery)) AS on_time_pct,

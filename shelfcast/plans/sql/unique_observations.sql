@@ -1,4 +1,4 @@
 SELECT DISTINCT * REPLACE (
-    if(isnan(defect_rate), NULL, defect_rate) AS defect_rate, if(isnan(shipping_cost), NULL, shipping_cost) AS shipping_cost
+    if(defect_rate::TEXT LIKE '%nan', NULL, defect_rate) AS defect_rate, if(shipping_cost::TEXT LIKE '%nan', NULL, shipping_cost) AS shipping_cost
 )
 FROM observations

@@ -1 +1 @@
-SELECT * REPLACE (if(isnan(unit_cost), NULL, unit_cost) AS unit_cost) FROM products
+SELECT * REPLACE (if(unit_cost::TEXT LIKE '%nan', NULL, unit_cost) AS unit_cost) FROM products

@@ -24,6 +24,9 @@ def create_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            # The jobs build wide expressions and repeat them from one pass to the next.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

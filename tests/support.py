@@ -1,18 +1,22 @@
 """Helpers for building small input tables and for comparing results."""
 
 import datetime
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.sources.schemas import INPUT_TABLES
 from shelfcast.sources.small_tables import small_table
+from shelfcast.sources.stored_table import StoredTable
 
 SUNDAY = datetime.date(2021, 1, 3)
 
@@ -83,7 +87,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 def weekly_table(spark: SparkSession, **series: Sequence[float]) -> DataFrame:
     """Weekly product series with the given demand, laid out as ``build_series`` does."""
     rows = [
-        ("product", name, day(7 * at), at + 1, round(value), split)
+        ("product", name, day(7 * at), at + 1, round(float(value)), split)
         for name, values in series.items()
         for at, value in enumerate(values)
         for split in ["train" if at < 4 * len(values) // 5 else "test"]
@@ -105,6 +109,25 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     return keyed
 
 
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at_write(number: int) -> Iterator[None]:
+    """Raise ``Stop`` in place of the ``number``-th write to a stored table."""
+    writes, replace_parts = count(1), StoredTable.replace_parts
+
+    def write_or_stop(*arguments: object) -> None:
+        if next(writes) == number:
+            raise Stop
+        replace_parts(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "replace_parts", write_or_stop)
+        yield
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     connection = duckdb.connect()
