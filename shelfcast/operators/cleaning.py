@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arithmetic import clamp
-from shelfcast.operators.dedup import distinct_observations
 from shelfcast.operators.groups import with_group_aggregates
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.quantiles import column_quantiles
@@ -50,14 +49,23 @@ def fill_missing(facts: DataFrame, spread_like: DataFrame | None = None) -> Orde
     have nothing to take, so medians are computed just for the columns that start with one.
     """
     columns = [name for name in FILLED_COLUMNS if name in facts.columns]
-    numbers = facts.withColumns({name: F.col(name).cast("double") for name in columns})
+    # One bit per column remembers what was missing, so the filled rows can give the medians too.
+    missing = " + ".join(f"if({name} IS NULL, {2**bit}, 0)" for bit, name in enumerate(columns))
+    numbers = facts.selectExpr(
+        *(f"double({name}) AS {name}" if name in columns else name for name in facts.columns),
+        f"{missing} AS missing",
+    )
     ordered = OrderedRows.by(numbers, FACT_ORDER, drop_copies=True, spread_like=spread_like)
     filled = ordered.forward_fill(columns)
 
-    has_null = filled.rows.agg(*(F.bool_or(F.isnull(name)).alias(name) for name in columns)).first()
-    unfilled = [name for name in columns if has_null[name]]
-    medians = column_medians(distinct_observations(facts, *unfilled), unfilled)
-    return filled.transform(fill_with, medians)
+    first = filled.first()
+    reported = {
+        name: F.when(F.getbit("missing", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(columns)
+        if first and first[name] is None
+    }
+    medians = column_medians(filled.rows.withColumns(reported), list(reported))
+    return filled.transform(lambda rows: fill_with(rows, medians).drop("missing"))
 
 
 def fill_within_products(observations: DataFrame) -> DataFrame:

@@ -25,14 +25,8 @@ _FILL_RATE_GUARD = 1e-9
 
 def build_features(cleaned: OrderedRows) -> DataFrame:
     """The cleaned facts with all numeric features and the codes of their text columns."""
-    return with_codes(with_numeric_features(cleaned).rows, label_codes(cleaned.rows))
-
-
-def with_numeric_features(cleaned: OrderedRows) -> OrderedRows:
-    """Add demand history, cyclical calendar terms and stock ratios."""
-    return with_demand_history(cleaned).transform(
-        DataFrame.withColumns, {**cyclical_terms("date"), **stock_ratios()}
-    )
+    rows = with_demand_history(cleaned).rows.withColumns(cyclical_terms("date") | stock_ratios())
+    return with_codes(rows, label_codes(cleaned.rows))
 
 
 def with_demand_history(cleaned: OrderedRows) -> OrderedRows:

@@ -2,7 +2,7 @@
 
 ``Window.orderBy(...)`` sends a whole table to one task, and ``Window.partitionBy("product_id")``
 does the same to a staple product. ``OrderedRows`` instead cuts the order into blocks of similar
-size, runs each window inside the blocks, and hands one small summary from each block to the next.
+size, runs each window inside the blocks, and hands the end of each block on to the next.
 
 A row's block depends only on its key and on the fixed cuts, so a recomputed task gives the same
 rows. The cuts decide how evenly the work is spread, never the result. Whatever is collected or
@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -30,8 +30,9 @@ from shelfcast.sources.storage import materialize
 
 MAX_BLOCKS = 32_768
 MIN_BLOCK_ROWS = 5_000
-_BLOCKS_PER_TASK = 16
-_SAMPLES_PER_BLOCK = 30
+_BLOCKS_PER_TASK = 4
+_SAMPLES_PER_BLOCK = 100
+_MAX_SAMPLES = 1_000_000
 
 _BLOCK = "_block"
 _CARRIED = "_carried"
@@ -45,14 +46,15 @@ class OrderedRows:
     """Rows in ascending order of a unique key, nulls first.
 
     The methods take ``within``, leading columns of the order, to work on each group of rows
-    separately as ``Window.partitionBy`` would. Choosing the cuts and summarising the blocks are
-    passes of their own, so start from a stored table when the rows are costly to compute.
+    separately as ``Window.partitionBy`` would. Those that look back without limit store their
+    result on shared storage, where it is cheap to read again.
     """
 
     labelled: DataFrame
     order: tuple[str, ...]
     cuts: list[Cut]
     cut_array: Column
+    is_partitioned: bool = False
 
     @classmethod
     def by(
@@ -68,12 +70,13 @@ class OrderedRows:
             rows: The rows to order.
             order: The columns of the key.
             drop_copies: Keep one of the rows that share a key. Copies meet in their block, so
-                this takes a shuffle of its own only if one row's copies would overload a block.
-            spread_like: A cheaper table to sample, whose keys are spread like those of ``rows``.
+                this takes a shuffle of its own only if they are enough to overload a block.
+            spread_like: A table whose keys are spread like those of ``rows`` and are cheaper to
+                count and sample.
         """
-        keys = rows.select(*order)
-        cuts, has_hot_key = _choose_cuts(keys if spread_like is None else spread_like.select(*order))
-        if drop_copies and has_hot_key:
+        keys = (rows if spread_like is None else spread_like).select(*order)
+        cuts, has_many_copies = _choose_cuts(keys)
+        if drop_copies and has_many_copies:
             rows = rows.distinct()
         cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema))
         labelled = _with_block_numbers(rows, order, cut_array, len(cuts))
@@ -85,39 +88,39 @@ class OrderedRows:
         """The rows as a plain DataFrame."""
         return self.labelled.drop(_BLOCK)
 
+    def first(self) -> Row | None:
+        """The first row in order. Unless the first block is empty, only that block is read."""
+        in_first_block = self.labelled.where(F.col(_BLOCK) == 0).drop(_BLOCK)
+        return in_first_block.orderBy(*self.order).first() or self.rows.orderBy(*self.order).first()
+
     def transform(self, step: Callable[..., DataFrame], *arguments: Any) -> OrderedRows:
         """Apply a step that leaves the keys alone and passes on columns it does not know."""
         return replace(self, labelled=step(self.labelled, *arguments))
 
     def with_position(self, name: str, within: Sequence[str] = ()) -> OrderedRows:
         """Number the rows from 0."""
-        rows = self._with_carried_sum(F.count("*"), within)
-        position = F.coalesce(_CARRIED, F.lit(0)) + F.row_number().over(self._window(within)) - 1
-        return replace(self, labelled=rows.withColumn(name, position).drop(_CARRIED))
+        counted = self.with_running_totals({name: F.lit(1)}, within)
+        return counted.transform(lambda rows: rows.withColumn(name, F.col(name) - 1))
 
-    def with_running_total(self, name: str, column: str, within: Sequence[str] = ()) -> OrderedRows:
-        """Add the sum of a never-null ``column`` up to and including each row."""
-        rows = self._with_carried_sum(F.sum(column), within)
-        total = F.coalesce(_CARRIED, F.lit(0)) + F.sum(column).over(self._so_far(within))
-        return replace(self, labelled=rows.withColumn(name, total).drop(_CARRIED))
+    def with_running_totals(
+        self, amounts: Mapping[str, Column | str], within: Sequence[str] = ()
+    ) -> OrderedRows:
+        """Add, under each name, the sum of a never-null amount up to and including each row."""
+        return self._accumulate(
+            {name: F.sum(amount) for name, amount in amounts.items()},
+            within,
+            combine=operator.add,
+            combine_sql="coalesce({earlier}, 0) + {own}",
+        )
 
     def forward_fill(self, columns: Sequence[str], within: Sequence[str] = ()) -> OrderedRows:
-        """Replace each null by the nearest earlier value of its column, however far back.
-
-        The blocks are filled on their own and stored. A block's last row then holds all that the
-        next block lacks, and the result is cheap to read more than once.
-        """
-        so_far = self._so_far(within)
-        in_block = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
-        is_last = F.lead(F.lit(False), 1, True).over(self._window(within))
-        stored = materialize(self.labelled.withColumns({**in_block, "_is_last": is_last}))
-
-        last_rows = stored.where("_is_last")
-        carried = self._carried(last_rows, F.first(F.struct(*columns)), _newest_values, within)
-        filled = self._join_carried(stored, carried, within).withColumns(
-            {name: F.coalesce(name, f"{_CARRIED}.{name}") for name in columns}
+        """Replace each null by the nearest earlier value of its column, however far back."""
+        return self._accumulate(
+            {name: F.last(name, ignorenulls=True) for name in columns},
+            within,
+            combine=lambda earlier, own: earlier if own is None else own,
+            combine_sql="coalesce({own}, {earlier})",
         )
-        return replace(self, labelled=filled.drop(_CARRIED, "_is_last"))
 
     def with_trailing(
         self,
@@ -135,93 +138,115 @@ class OrderedRows:
             self.labelled.where(self._group_crosses_cut(F.col(_BLOCK), within))
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") <= reach)
+            .groupBy(_BLOCK)
+            .agg(F.sort_array(F.collect_list(F.struct(*self.order, *reads))).alias(_CARRIED))
         )
-        tail = F.sort_array(F.collect_list(F.struct(*self.order, *reads)))
-        carried = self._carried(tails, tail, lambda old, new: (old + new)[-reach:], within)
+        carried = self._hand_on(tails, lambda earlier, own: (earlier + own)[-reach:], within)
         borrowed = carried.select(_BLOCK, F.inline(_CARRIED), F.lit(True).alias("_borrowed"))
         extended = (
-            self.labelled.unionByName(borrowed, allowMissingColumns=True)
-            .repartition(_BLOCK)
+            self._partition(self.labelled.unionByName(borrowed, allowMissingColumns=True))
             .withColumns(dict(columns(self._window(within))))
             .where(F.isnull("_borrowed"))
         )
-        return replace(self, labelled=extended.drop("_borrowed"))
+        return replace(self, labelled=extended.drop("_borrowed"), is_partitioned=True)
 
-    def _without_copies(self) -> OrderedRows:
-        is_first = F.row_number().over(self._window(())) == F.rank().over(self._window(()))
-        rows = self.labelled.withColumn("_is_first", is_first).where("_is_first")
-        return replace(self, labelled=rows.drop("_is_first"))
+    def _accumulate(
+        self,
+        aggregates: Mapping[str, Column],
+        within: Sequence[str],
+        combine: Callable[[Any, Any], Any],
+        combine_sql: str,
+    ) -> OrderedRows:
+        """Run aggregates over all rows so far: first inside each block, then across the blocks.
 
-    def _window(self, within: Sequence[str]) -> WindowSpec:
-        if tuple(within) != self.order[: len(within)]:
-            raise ValueError(f"{within} must be leading columns of the order {self.order}")
-        return Window.partitionBy(_BLOCK, *within).orderBy(*self.order[len(within) :])
+        ``combine`` and ``combine_sql`` both say how the value reached in earlier blocks and a
+        block's own value make up the whole one.
+        """
+        window = self._window(within)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        columns = {name: aggregate.over(so_far) for name, aggregate in aggregates.items()}
+        columns["_is_last"] = F.lead(F.lit(False), 1, True).over(window)
+        rows = self.labelled if self.is_partitioned else self._partition(self.labelled)
+        stored = materialize(rows.withColumns(columns))
+
+        ends = stored.where(F.col("_is_last") & self._group_crosses_cut(F.col(_BLOCK), within))
+        carried = self._hand_on(
+            ends.select(_BLOCK, F.struct(*aggregates).alias(_CARRIED)),
+            lambda earlier, own: {name: combine(earlier[name], own[name]) for name in own},
+            within,
+        )
+        continues = self._group_crosses_cut(F.col(_BLOCK) - 1, within)
+        whole = {
+            name: combine_sql.format(earlier=f"{_CARRIED}.`{name}`", own=f"`{name}`")
+            for name in aggregates
+        }
+        completed = (
+            stored.join(F.broadcast(carried), _BLOCK, "left")
+            .withColumn(_CARRIED, F.when(continues, F.col(_CARRIED)))
+            .selectExpr(*(f"{whole.get(name, f'`{name}`')} AS `{name}`" for name in stored.columns))
+        )
+        return replace(self, labelled=completed.drop("_is_last"), is_partitioned=False)
 
-    def _so_far(self, within: Sequence[str]) -> WindowSpec:
-        return self._window(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def _hand_on(
+        self, ends: DataFrame, combine: Callable[[Any, Any], Any], within: Sequence[str]
+    ) -> DataFrame:
+        """From what each block ends with, one row per block, work out what each starts with."""
+        end_of = {row[_BLOCK]: row.asDict(recursive=True)[_CARRIED] for row in ends.collect()}
+        so_far: dict[tuple, Any] = {}
+        starts = []
+        for block, cut in enumerate(self.cuts):
+            group = tuple(cut.get(name) for name in within)
+            if block in end_of:
+                own = end_of[block]
+                so_far[group] = combine(so_far[group], own) if group in so_far else own
+            if group in so_far:
+                starts.append((block + 1, so_far[group]))
+        return small_table(ends.sparkSession, starts, ends.schema)
 
     def _group_crosses_cut(self, index: Column, within: Sequence[str]) -> Column:
         """Whether the cut after block ``index`` runs through a row's group."""
         if not within:
             return F.lit(True)
-        cut = F.get(self.cut_array, index)
-        split_leads = {cut.get(within[0]) for cut in self.cuts if cut.keys() - {within[0]}}
+        lead = within[0]
+        split_leads = {cut.get(lead) for cut in self.cuts if cut.keys() - {lead}}
         # Implied by the rest, but this part reaches the scan and spares it most rows.
-        may_be_split = F.col(within[0]).isin(list(split_leads - {None})) | F.isnull(within[0])
-        same_group = (F.col(name).eqNullSafe(cut[name]) for name in within)
+        may_be_split = F.col(lead).isin(list(split_leads - {None})) | F.isnull(lead)
+        key = F.get(self.cut_array, index)
+        same_group = (F.col(name).eqNullSafe(key[name]) for name in within)
         return reduce(operator.and_, same_group, may_be_split)
 
-    def _carried(
-        self,
-        rows: DataFrame,
-        summary: Column,
-        combine: Callable[[Any, Any], Any],
-        within: Sequence[str],
-    ) -> DataFrame:
-        """For each block, the combined ``summary`` of its first group's rows in earlier blocks."""
-        per_block = (
-            rows.where(self._group_crosses_cut(F.col(_BLOCK), within))
-            .groupBy(_BLOCK)
-            .agg(summary.alias(_CARRIED))
-        )
-        summaries = {row[_BLOCK]: row.asDict(True)[_CARRIED] for row in per_block.collect()}
-        so_far: dict[tuple, Any] = {}
-        carried = []
-        for block, cut in enumerate(self.cuts):
-            group = tuple(cut.get(name) for name in within)
-            if block in summaries:
-                new = summaries[block]
-                so_far[group] = combine(so_far[group], new) if group in so_far else new
-            if group in so_far:
-                carried.append((block + 1, so_far[group]))
-        return small_table(rows.sparkSession, carried, per_block.schema)
-
-    def _join_carried(self, rows: DataFrame, carried: DataFrame, within: Sequence[str]) -> DataFrame:
-        continues = self._group_crosses_cut(F.col(_BLOCK) - 1, within)
-        joined = rows.join(F.broadcast(carried), _BLOCK, "left")
-        return joined.withColumn(_CARRIED, F.when(continues, F.col(_CARRIED)))
-
-    def _with_carried_sum(self, subtotal: Column, within: Sequence[str]) -> DataFrame:
-        carried = self._carried(self.labelled, subtotal, operator.add, within)
-        return self._join_carried(self.labelled, carried, within)
+    def _without_copies(self) -> OrderedRows:
+        window = self._window(())
+        is_first = F.row_number().over(window) == F.rank().over(window)
+        rows = self._partition(self.labelled).withColumn("_is_first", is_first).where("_is_first")
+        return replace(self, labelled=rows.drop("_is_first"), is_partitioned=True)
 
+    def _partition(self, rows: DataFrame) -> DataFrame:
+        """Deal the blocks out to the tasks in turn; hashing them would leave some with more."""
+        n_tasks = min(len(self.cuts) + 1, shuffle_width(rows.sparkSession))
+        return rows.repartitionById(n_tasks, _BLOCK)
 
-def _block_count(spark: SparkSession, n_rows: int) -> int:
-    """Many blocks for each task of a shuffle, so that hashing spreads them evenly."""
-    wanted = _BLOCKS_PER_TASK * shuffle_width(spark)
-    return max(2, min(wanted, MAX_BLOCKS, math.ceil(n_rows / MIN_BLOCK_ROWS)))
+    def _window(self, within: Sequence[str]) -> WindowSpec:
+        if tuple(within) != self.order[: len(within)]:
+            raise ValueError(f"{within} must be leading columns of the order {self.order}")
+        return Window.partitionBy(_BLOCK, *within).orderBy(*self.order[len(within) :])
 
 
 def _choose_cuts(keys: DataFrame) -> tuple[list[Cut], bool]:
     """Evenly spaced keys of a bounded sample, and whether repeats in it would fill a block."""
     n_rows = keys.count()
-    n_blocks = _block_count(keys.sparkSession, n_rows)
-    sample = keys.sample(min(1.0, _SAMPLES_PER_BLOCK * n_blocks / max(n_rows, 1)), seed=0)
+    most = min(_BLOCKS_PER_TASK * shuffle_width(keys.sparkSession), MAX_BLOCKS)
+    n_blocks = min(math.ceil(n_rows / MIN_BLOCK_ROWS), most)
+    if n_blocks < 2:
+        return [], False
+
+    n_samples = min(_SAMPLES_PER_BLOCK * n_blocks, _MAX_SAMPLES, n_rows)
     distinct = F.sort_array(F.collect_set(F.struct(*keys.columns)))
     spacing = F.ceil(F.size("keys") / n_blocks)
     spaced = F.filter("keys", lambda _, index: (index > 0) & (index % spacing == 0))
     as_json, n_repeats = (
-        sample.agg(distinct.alias("keys"), F.count("*").alias("n_sampled"))
+        keys.sample(n_samples / n_rows, seed=0)
+        .agg(distinct.alias("keys"), F.count("*").alias("n_sampled"))
         .select(F.to_json(spaced), F.col("n_sampled") - F.size("keys"))
         .first()
     )
@@ -230,7 +255,7 @@ def _choose_cuts(keys: DataFrame) -> tuple[list[Cut], bool]:
     lead, cuts = keys.columns[0], json.loads(as_json)
     times_cut = Counter(cut.get(lead) for cut in cuts)
     cuts = [cut if times_cut[cut.get(lead)] > 1 else {lead: cut.get(lead)} for cut in cuts]
-    return cuts, n_repeats >= _SAMPLES_PER_BLOCK
+    return cuts, n_repeats >= n_samples / n_blocks
 
 
 def _with_block_numbers(
@@ -238,14 +263,10 @@ def _with_block_numbers(
 ) -> DataFrame:
     """Count the cuts at or before each row's key, by bisection."""
     rows = rows.withColumns({"_key": F.struct(*order), "_passed": F.lit(0)})
-    passed = F.col("_passed")
+    key, passed = F.col("_key"), F.col("_passed")
     for bit in reversed(range(n_cuts.bit_length())):
         further = passed + 2**bit
-        reached = F.col("_key") >= F.get(cut_array, further - 1)
+        reached = key >= F.get(cut_array, further - 1)
         rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
     # Filters on the block stop at this generator. Pushed further, they would triple at each step.
     return rows.withColumn(_BLOCK, F.explode(F.array(passed))).drop("_key", "_passed")
-
-
-def _newest_values(older: dict[str, Any], newer: dict[str, Any]) -> dict[str, Any]:
-    return {name: older[name] if value is None else value for name, value in newer.items()}

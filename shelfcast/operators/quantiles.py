@@ -47,7 +47,7 @@ def quantiles_of_counts(
     sized = with_group_aggregates(counts, by, n=F.sum("frequency"))
     ordered = OrderedRows.by(sized, [*by, "value"], spread_like=counts)
     return (
-        ordered.with_running_total("n_so_far", "frequency", within=by)
+        ordered.with_running_totals({"n_so_far": "frequency"}, within=by)
         .rows.groupBy(*by)
         .agg(*(_quantile(probability).alias(name) for name, probability in probabilities.items()))
     )

@@ -166,14 +166,13 @@ def classify_by_revenue(report: DataFrame) -> DataFrame:
     )
     ranked = (
         OrderedRows.by(earners, ["descending", "product_id"])
-        .with_position("position")
-        .with_running_total("revenue_so_far", "total_revenue")
+        .with_running_totals({"rank": F.lit(1), "revenue_so_far": revenue})
         .rows.withColumn("all_revenue", earners.agg(F.sum(revenue)).scalar())
     )
     share_before = (F.col("revenue_so_far") - revenue) / F.col("all_revenue")
     return ranked.select(
         "product_id",
-        (F.col("position") + 1).alias("rank"),
+        "rank",
         revenue,
         (revenue / F.col("all_revenue")).alias("revenue_share"),
         (F.col("revenue_so_far") / F.col("all_revenue")).alias("cumulative_share"),

@@ -21,10 +21,16 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 
 def with_sort_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number the rows from 0 in ascending order of a unique key, nulls last."""
+    """Number the rows from 0 in ascending ``order``, nulls last; ties take consecutive numbers.
+
+    An arbitrary id breaks the ties, so that even a row's countless copies can be cut into blocks.
+    It is stored first, since a recomputed task might hand it out differently.
+    """
     flags = {f"_no_{column}": F.isnull(column) for column in order}
-    nulls_last = [part for column in order for part in (f"_no_{column}", column)]
-    return OrderedRows.by(rows.withColumns(flags), nulls_last).with_position(name).rows.drop(*flags)
+    key = [*(part for column in order for part in (f"_no_{column}", column)), "_id"]
+    unique = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+    numbered = OrderedRows.by(unique.withColumns(flags), key).with_position(name)
+    return numbered.rows.select(*rows.columns, name)
 
 
 def leading_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -47,8 +53,8 @@ def split_label(position: Column, n_rows: Column | int, test_share: Fraction = T
 
 
 def split_in_order(ordered: OrderedRows, test_share: Fraction = TEST_SHARE) -> DataFrame:
-    """The rows as a stored table with their ``position`` and ``split``; the last ones test."""
-    numbered = materialize(ordered.with_position("position").rows)
+    """Add each row's ``position`` and ``split``; the last rows are the test."""
+    numbered = ordered.with_position("position").rows
     return numbered.withColumn("split", split_label(F.col("position"), numbered.count(), test_share))
 
 

@@ -65,36 +65,37 @@ def merge_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 class MonthlyTotals:
-    """Stored monthly totals per product, and the current reports that they add up.
+    """Stored monthly totals per product, and a log by month of the reports behind them.
 
     A restatement replaces a row that an earlier batch counted, so totals cannot just be added to.
-    The months that a batch touches are summed again from the reports instead.
+    The products and months that a batch touches are summed again from the log instead.
     """
 
-    _COLUMNS = ("received_at", "obs_id", "demand", "inventory_level")
+    _MEASURES = ("demand", "inventory_level")
+    _KEY = ("product_id", "month_end")
 
     def __init__(self, observations: DataFrame, folder: str) -> None:
         spark = observations.sparkSession
-        reports = current_reports(observations, *self._COLUMNS)
+        reports = observations.select(*REPORT_KEY, "received_at", "obs_id", *self._MEASURES)
         totals = totals_by_product_and_month(reports)
-        self.reports = StoredTable(
-            spark, f"{folder}/counted_reports", reports.schema, REPORT_KEY, "date"
-        )
+        self.log = StoredTable(spark, f"{folder}/report_log", reports.schema, ["obs_id"], "date")
         self.totals = StoredTable(
-            spark, f"{folder}/monthly_totals", totals.schema, ["product_id", "month_end"], "month_end"
+            spark, f"{folder}/monthly_totals", totals.schema, self._KEY, "month_end"
         )
 
     def load(self, name: str, batch: DataFrame) -> None:
         """Take in a batch of observations, or whatever of it an earlier attempt left undone."""
         if name in self.totals.batches():
             return
-        self.reports.merge(
-            name,
-            batch.select(*self.reports.schema.names),
-            lambda stored, new: current_reports(stored.unionByName(new), *self._COLUMNS),
-        )
-        touched = self.reports.read(self.reports.parts_changed_by(name))
-        self.totals.replace_parts(name, totals_by_product_and_month(touched))
+        if name not in self.log.batches():
+            self.log.replace_parts(name, batch)
+
+        months, key, month_end = self.log.parts_changed_by(name), list(self._KEY), F.last_day("date")
+        touched = materialize(batch.withColumn("month_end", month_end).select(*key).distinct())
+        reports = self.log.read_history(months).withColumn("month_end", month_end)
+        counted = current_reports(reports.join(touched, key, "semi"), *self._MEASURES)
+        untouched = self.totals.read(months).join(touched, key, "anti")
+        self.totals.replace_parts(name, untouched.unionByName(totals_by_product_and_month(counted)))
 
 
 def incremental_monthly_totals(

@@ -43,12 +43,12 @@ class StoredTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all parts or just of ``parts``."""
-        folders = [
-            folder for part, folder in self._current().items() if parts is None or part in parts
-        ]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        current = self._current().items()
+        return self._read([folder for part, folder in current if parts is None or part in parts])
+
+    def read_history(self, parts: Collection[str]) -> DataFrame:
+        """The rows that all batches together wrote to ``parts``, for a table kept as a log."""
+        return self._read([folder for _, part, folder in self._written() if part in parts])
 
     def parts_changed_by(self, batch: str) -> set[str]:
         """The parts that ``batch`` wrote."""
@@ -87,6 +87,11 @@ class StoredTable:
         current = set(self._current().values())
         return [folder for _, _, folder in self._written() if folder not in current]
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def _versions(self) -> list[str]:
         names = list_folder(self.spark, self.path)
         return [name for name in names if is_complete(self.spark, f"{self.path}/{name}")]

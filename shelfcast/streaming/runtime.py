@@ -55,7 +55,8 @@ class StreamRun:
         if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
             whole, path = reader.parquet(path), f"{self.folder}/arrivals/{name}"
             if not is_complete(self.spark, path):
-                whole.repartition(2 * MIN_BATCHES).write.parquet(path, mode="overwrite")
+                rows_per_file = math.ceil(whole.count() / (MIN_BATCHES * core_count(self.spark)))
+                whole.write.option("maxRecordsPerFile", rows_per_file).parquet(path, "overwrite")
             files = reader.parquet(path).inputFiles()
 
         per_batch = min(len(files) / MIN_BATCHES, _MAX_FILES_PER_CORE * core_count(self.spark))

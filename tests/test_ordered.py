@@ -40,7 +40,7 @@ def whole(within):
 @SCOPES
 def test_positions_and_running_totals(rows, within):
     actual = OrderedRows.by(rows, ORDER).with_position("at", within)
-    actual = actual.with_running_total("total", "amount", within)
+    actual = actual.with_running_totals({"total": "amount"}, within)
     expected = rows.select(
         "*",
         (F.row_number().over(whole(within)) - 1).cast("bigint").alias("at"),
@@ -87,8 +87,9 @@ def test_result_does_not_depend_on_the_cuts(rows):
 def test_a_group_with_half_of_all_rows_on_one_day_is_spread_over_blocks(spark):
     group = F.when(F.col("id") % 2 == 0, "staple").otherwise((F.col("id") % 999).cast("string"))
     rows = spark.range(60_000).select(group.alias("group"), F.lit(day(0)).alias("date"), "id")
-    sizes = OrderedRows.by(rows, ORDER).labelled.groupBy("_block").count()
-    assert sizes.agg(F.max("count")).first()[0] < 60_000 / 40
+    blocks = OrderedRows.by(rows, ORDER).labelled.groupBy("_block").count()
+    sizes = [row["count"] for row in blocks.collect()]
+    assert len(sizes) > 30 and max(sizes) < 1.5 * 60_000 / len(sizes)
 
 
 def test_groups_must_lead_the_order(rows):
