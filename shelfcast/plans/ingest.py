@@ -11,7 +11,7 @@ from shelfcast.plans.inputs import FACT_INPUTS, load_observations
 from shelfcast.sources.feed import parse_feed
 from shelfcast.sources.schemas import DAILY_REPORT, REPORT_KEY
 from shelfcast.sources.storage import materialize, output_folder, publish_parquet
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.stored_table import BatchLog, StoredTable
 from shelfcast.sources.tables import check_tables, read_table
 
 
@@ -55,8 +55,7 @@ def merge_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None
     start = start.withColumn("origin", F.lit("stored"))
     path = f"{output_folder(spark, output_dir)}/current_reports"
     table = StoredTable(spark, path, start.schema, REPORT_KEY, by_month_of="date")
-    if not table.batches():
-        table.replace_parts("observations", start)
+    table.write("observations", start)
 
     valid = materialize(parse_feed(read_table(spark, data_dir, "feed_lines"))).where("is_valid")
     changes = latest_per_key(valid, REPORT_KEY, ["line_id"], values)
@@ -78,7 +77,7 @@ class MonthlyTotals:
         spark = observations.sparkSession
         reports = observations.select(*REPORT_KEY, "received_at", "obs_id", *self._MEASURES)
         totals = totals_by_product_and_month(reports)
-        self.log = StoredTable(spark, f"{folder}/report_log", reports.schema, ["obs_id"], "date")
+        self.log = BatchLog(spark, f"{folder}/report_log", reports.schema, by_month_of="date")
         self.totals = StoredTable(
             spark, f"{folder}/monthly_totals", totals.schema, self._KEY, "month_end"
         )
@@ -87,15 +86,14 @@ class MonthlyTotals:
         """Take in a batch of observations, or whatever of it an earlier attempt left undone."""
         if name in self.totals.batches():
             return
-        if name not in self.log.batches():
-            self.log.replace_parts(name, batch)
+        self.log.write(name, batch.select(*self.log.schema.names).distinct())
 
-        months, key, month_end = self.log.parts_changed_by(name), list(self._KEY), F.last_day("date")
+        months, key, month_end = self.log.months_of(name), self.totals.key, F.last_day("date")
         touched = materialize(batch.withColumn("month_end", month_end).select(*key).distinct())
-        reports = self.log.read_history(months).withColumn("month_end", month_end)
+        reports = self.log.read(months).withColumn("month_end", month_end)
         counted = current_reports(reports.join(touched, key, "semi"), *self._MEASURES)
         untouched = self.totals.read(months).join(touched, key, "anti")
-        self.totals.replace_parts(name, untouched.unionByName(totals_by_product_and_month(counted)))
+        self.totals.write(name, untouched.unionByName(totals_by_product_and_month(counted)))
 
 
 def incremental_monthly_totals(

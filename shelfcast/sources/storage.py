@@ -38,14 +38,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table on shared storage.
 
     Unlike a cache the table outlives lost executors, and unlike ``checkpoint()`` it lets later
-    passes read only the columns they need and tells the optimizer its true size. It is read back
-    in ``spark``, by default the session of ``rows``.
+    passes read only the columns they need and tells the optimizer its true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

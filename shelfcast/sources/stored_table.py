@@ -1,9 +1,14 @@
-"""A keyed Parquet table that batches can be merged into safely."""
+"""Parquet tables that take in named batches, each exactly once.
+
+A batch writes to a folder of its own, ``<path>/<number>-<batch>/part=<month>/``, and counts once
+Spark has marked that folder complete. Nothing is changed in place, so a stop at any moment leaves a
+table as it was before the batch or after it, and the folder names record which batches are done.
+One job at a time may write to a table.
+"""
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,109 +16,104 @@ from shelfcast.sources.small_tables import small_table
 from shelfcast.sources.storage import is_complete, list_folder, materialize
 
 _PART = "part"
-_WHOLE_TABLE = "all"
-
 
-@dataclass(frozen=True)
-class StoredTable:
-    """Rows under ``<path>/<number>-<batch>/part=<month>/``.
 
-    A batch writes the months it changes into a folder of its own, and counts once Spark has marked
-    that folder complete. Each month is read from the last batch that wrote it. Nothing is changed
-    in place, so a stop at any moment leaves the table as it was before the batch or after it, and
-    the folder names record which batches are done. One job at a time may write.
-
-    Attributes:
-        spark: The session to read with.
-        path: The table's folder.
-        schema: The table's columns.
-        key: The columns that identify a row.
-        by_month_of: A date column of the key to partition by; without it the table is one part.
-    """
+class BatchLog:
+    """The rows of all batches so far, partitioned by the month of a date column if one is named."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    key: Sequence[str]
-    by_month_of: str | None = None
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, by_month_of: str | None = None
+    ) -> None:
+        self.spark, self.path, self.schema, self.by_month_of = spark, path, schema, by_month_of
+        self._folders: dict[str, dict[str, str]] = {}
+        for name in list_folder(spark, path):
+            if is_complete(spark, f"{path}/{name}"):
+                self._record(name)
 
     def batches(self) -> list[str]:
         """The names of the batches that are done, oldest first."""
-        return [version.partition("-")[2] for version in self._versions()]
+        return list(self._folders)
+
+    def months_of(self, batch: str) -> set[str]:
+        """The months that ``batch`` wrote to, as ``yyyy-MM``."""
+        return set(self._folders[batch])
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or just those of ``months``."""
+        folders = [folder for month, folder in self._live() if months is None or month in months]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def write(self, batch: str, rows: DataFrame) -> None:
+        """Store ``rows`` as ``batch``, unless that batch is done."""
+        if batch in self._folders:
+            return
+        placed = rows.select(*self.schema.names, self._month().alias(_PART))
+        if self.by_month_of:
+            # Few files per month, yet a large month is still written by many tasks.
+            placed = placed.hint("rebalance", _PART)
+        name = f"{len(self._folders):09d}-{batch}"
+        writer = placed.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{name}", mode="overwrite")
+        self._record(name)
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or just of ``parts``."""
-        current = self._current().items()
-        return self._read([folder for part, folder in current if parts is None or part in parts])
+    def _live(self) -> list[tuple[str, str]]:
+        """The month and folder of everything that counts, oldest first."""
+        return [entry for written in self._folders.values() for entry in written.items()]
 
-    def read_history(self, parts: Collection[str]) -> DataFrame:
-        """The rows that all batches together wrote to ``parts``, for a table kept as a log."""
-        return self._read([folder for _, part, folder in self._written() if part in parts])
+    def _month(self) -> Column:
+        return F.date_format(self.by_month_of, "yyyy-MM") if self.by_month_of else F.lit("all")
 
-    def parts_changed_by(self, batch: str) -> set[str]:
-        """The parts that ``batch`` wrote."""
-        return {part for name, part, _ in self._written() if name == batch}
+    def _record(self, name: str) -> None:
+        folder = f"{self.path}/{name}"
+        self._folders[name.partition("-")[2]] = {
+            part.partition("=")[2]: f"{folder}/{part}" for part in list_folder(self.spark, folder)
+        }
+
+
+class StoredTable(BatchLog):
+    """One row per ``key``. A batch rewrites the months it changes, and only their last copy counts.
+
+    ``by_month_of`` must be part of the key, so that a row never moves from one month to another.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        by_month_of: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, by_month_of)
+        self.key = list(key)
 
     def merge(
         self, batch: str, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Store ``resolve(stored, changes)`` for the touched parts, unless ``batch`` is done."""
-        # Computed even for a batch that is done: a restarted stream rebuilds its state on the way.
-        changes = materialize(changes, self.spark)
-        if batch not in self.batches():
-            self.replace_parts(batch, resolve(self.read(self._parts_of(changes)), changes))
+        """Store ``resolve(stored rows, changes)`` for the months that the changes fall into."""
+        months = None
+        if self.by_month_of:
+            changes = materialize(changes)
+            months = {month for (month,) in changes.select(self._month()).distinct().collect()}
+        self.write(batch, resolve(self.read(months), changes))
 
     def upsert(self, batch: str, changes: DataFrame) -> None:
         """Let ``changes``, one row per key, replace the stored rows of their keys or add new ones."""
+        values = F.struct(*(name for name in self.schema.names if name not in self.key))
 
         def replace_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(self.key), "anti").unionByName(new)
+            both = stored.select(*self.key, values.alias("old")).join(
+                new.select(*self.key, values.alias("new")), self.key, "full"
+            )
+            return both.withColumn("row", F.coalesce("new", "old")).select(*self.key, "row.*")
 
         self.merge(batch, changes, replace_rows)
 
-    def replace_parts(self, batch: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the parts they fall into, and mark ``batch`` done."""
-        placed = self._with_part(rows.select(*self.schema.names))
-        if self.by_month_of is not None:
-            # Few files per month, yet a large month is still written by many tasks.
-            placed = placed.hint("rebalance", _PART)
-        version = f"{self.path}/{len(self._versions()):09d}-{batch}"
-        placed.write.partitionBy(_PART).option("partitionOverwriteMode", "static").parquet(
-            version, mode="overwrite"
-        )
-
     def superseded(self) -> list[str]:
         """The folders that no longer count. A retention job may delete them; this class never does."""
-        current = set(self._current().values())
-        return [folder for _, _, folder in self._written() if folder not in current]
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return sorted(folder for _, folder in set(super()._live()) - set(self._live()))
 
-    def _versions(self) -> list[str]:
-        names = list_folder(self.spark, self.path)
-        return [name for name in names if is_complete(self.spark, f"{self.path}/{name}")]
-
-    def _written(self) -> list[tuple[str, str, str]]:
-        """The batch, part and folder of everything stored, oldest first."""
-        return [
-            (version.partition("-")[2], name.partition("=")[2], f"{self.path}/{version}/{name}")
-            for version in self._versions()
-            for name in list_folder(self.spark, f"{self.path}/{version}")
-        ]
-
-    def _current(self) -> dict[str, str]:
-        return {part: folder for _, part, folder in self._written()}
-
-    def _parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that ``rows`` fall into: at most one per calendar month."""
-        if self.by_month_of is None:
-            return {_WHOLE_TABLE}
-        return {part for (part,) in self._with_part(rows).select(_PART).distinct().collect()}
-
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        if self.by_month_of is None:
-            return rows.withColumn(_PART, F.lit(_WHOLE_TABLE))
-        return rows.withColumn(_PART, F.date_format(self.by_month_of, "yyyy-MM"))
+    def _live(self) -> list[tuple[str, str]]:
+        return list(dict(super()._live()).items())

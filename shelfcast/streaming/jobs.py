@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
 from shelfcast.operators.dedup import latest_stock
 from shelfcast.operators.enrichment import build_facts
-from shelfcast.operators.ml.anomalies import AlertModel
-from shelfcast.sources.schemas import FACTS
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.operators.ml.anomalies import ANOMALY_FEATURES, AlertModel
+from shelfcast.sources.schemas import DAILY_REPORT, FACTS
+from shelfcast.sources.stored_table import BatchLog, StoredTable
 from shelfcast.streaming import updates
-from shelfcast.streaming.runtime import StreamRun
+from shelfcast.streaming.runtime import StreamRun, first_arrivals
 
 
 def stream_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich observations as they arrive, and append each exactly once to ``facts``."""
     run = StreamRun(spark, data_dir, output_dir)
-    facts = build_facts(_new_observations(run), run.table("products"), run.table("suppliers"))
-    run.append(facts, "facts")
+    products, suppliers = run.table("products"), run.table("suppliers")
+    table = BatchLog(spark, run.path("facts"), FACTS)
+    run.for_each_batch(
+        _new_observations(run, *DAILY_REPORT.names),
+        table,
+        lambda batch, rows: table.write(batch, build_facts(rows, products, suppliers)),
+    )
     run.finish()
-    return spark.read.schema(FACTS).parquet(run.path("facts"))
+    return table.read()
 
 
 def stream_weekly_demand(
@@ -31,11 +36,13 @@ def stream_weekly_demand(
 ) -> DataFrame:
     """Keep ``weekly_demand`` per warehouse; reports on a closed week go to ``late_observations``."""
     run = StreamRun(spark, data_dir, output_dir)
-    late = run.stream("observations").where(updates.is_too_late()).dropDuplicates(["obs_id"])
-    run.append(late, "late_observations")
-    totals = updates.weekly_totals(_new_observations(run))
+    late = run.stream("observations").where(updates.is_too_late())
+    run.append(first_arrivals(late, "obs_id"), "late_observations")
+    totals = updates.weekly_totals(
+        _new_observations(run, "warehouse_id", "date", "received_at", "demand", "inventory_level")
+    )
     table = StoredTable(spark, run.path("weekly_demand"), totals.schema, ["warehouse_id", "week"])
-    run.for_each_batch(totals, "weekly_demand", table.upsert, "update")
+    run.for_each_batch(totals, table, table.upsert, "update")
     run.finish()
     return table.read()
 
@@ -47,7 +54,7 @@ def stream_latest_stock(
     run = StreamRun(spark, data_dir, output_dir)
     stock = updates.with_reorder_flag(latest_stock(run.stream("observations")), run.table("products"))
     table = StoredTable(spark, run.path("current_stock"), stock.schema, ["product_id", "warehouse_id"])
-    run.for_each_batch(stock, "current_stock", table.upsert, "update")
+    run.for_each_batch(stock, table, table.upsert, "update")
     run.finish()
     return table.read()
 
@@ -60,9 +67,10 @@ def stream_inventory_policy(
 ) -> DataFrame:
     """Keep each product's demand statistics and the ``inventory_policy`` they imply."""
     run = StreamRun(spark, data_dir, output_dir)
-    policies = updates.running_policy(_new_observations(run), run.table("products"), policy)
+    demands = _new_observations(run, "product_id", "demand")
+    policies = updates.running_policy(demands, run.table("products"), policy)
     table = StoredTable(spark, run.path("inventory_policy"), policies.schema, ["product_id"])
-    run.for_each_batch(policies, "inventory_policy", table.upsert, "update")
+    run.for_each_batch(policies, table, table.upsert, "update")
     run.finish()
     return table.read()
 
@@ -79,7 +87,7 @@ def stream_rolling_features(
     table = StoredTable(spark, run.path("rolling_features"), schema, ["product_id"])
     run.for_each_batch(
         updates.demand_rows(run.stream("observations")),
-        "rolling_features",
+        table,
         lambda batch, rows: table.merge(batch, rows, updates.refresh_features),
         "append",
     )
@@ -92,13 +100,13 @@ def stream_prediction_errors(
 ) -> DataFrame:
     """Match predictions with actual demand, whichever comes first, and keep ``daily_errors``."""
     run = StreamRun(spark, data_dir, output_dir)
-    predictions = run.stream("outside_predictions").dropDuplicates(["prediction_id"])
-    errors = updates.prediction_errors(predictions, _new_observations(run))
+    predictions = first_arrivals(run.stream("outside_predictions"), "prediction_id")
+    errors = updates.prediction_errors(predictions, _new_observations(run, "date", "demand"))
     schema = updates.daily_errors(errors).schema
     table = StoredTable(spark, run.path("daily_errors"), schema, ["model", "date"])
     run.for_each_batch(
         errors,
-        "daily_errors",
+        table,
         lambda batch, rows: table.merge(batch, updates.daily_errors(rows), updates.pool_errors),
         "append",
     )
@@ -119,7 +127,7 @@ def stream_anomaly_alerts(
         AlertModel.fit(run.table("observations")).save(spark, model_path)
     scored = (
         AlertModel.load(spark, model_path)
-        .transform(_new_observations(run))
+        .transform(_new_observations(run, "product_id", "date", *ANOMALY_FEATURES))
         .select("obs_id", "product_id", "date", "isolation_score", "threshold", "is_anomaly")
     )
     run.append(scored, "scored_observations")
@@ -127,5 +135,5 @@ def stream_anomaly_alerts(
     return spark.read.schema(scored.schema).parquet(run.path("scored_observations"))
 
 
-def _new_observations(run: StreamRun) -> DataFrame:
-    return run.stream("observations").dropDuplicates(["obs_id"])
+def _new_observations(run: StreamRun, *columns: str) -> DataFrame:
+    return first_arrivals(run.stream("observations").select("obs_id", *columns), "obs_id")

@@ -1,14 +1,18 @@
 """Sources, sinks and settings that all streaming jobs share."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.session import core_count, default_settings
 from shelfcast.sources.schemas import INPUT_TABLES
+from shelfcast.sources.small_tables import small_table
 from shelfcast.sources.storage import is_complete, output_folder
+from shelfcast.sources.stored_table import BatchLog
 from shelfcast.sources.tables import nan_to_null, read_table, table_path
 
 # A backlog is worked off in at least this many micro-batches, and in no batch more files per core.
@@ -72,11 +76,25 @@ class StreamRun:
         self._start(rows.writeStream.format("parquet").option("path", self.path(name)), name)
 
     def for_each_batch(
-        self, rows: DataFrame, name: str, store: Callable[[str, DataFrame], None], mode: str
+        self,
+        rows: DataFrame,
+        table: BatchLog,
+        store: Callable[[str, DataFrame], None],
+        mode: str = "append",
     ) -> None:
-        """Start calling ``store(batch name, rows)``. A batch repeated after a stop keeps its name."""
-        writer = rows.writeStream.outputMode(mode)
-        self._start(writer.foreachBatch(lambda batch, number: store(f"batch-{number}", batch)), name)
+        """Start calling ``store(batch name, rows)`` for each batch that ``table`` does not have."""
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            if f"batch-{number}" in table.batches():
+                # Stored just before a stop. Spark still has to compute it to rebuild its state.
+                batch.write.format("noop").mode("append").save()
+                return
+            # A stream's own session has adaptive execution turned off, and with it the splitting of
+            # skewed joins. A union belongs to the session of its first part.
+            store(f"batch-{number}", small_table(self.spark, [], batch.schema).union(batch))
+
+        name = table.path.rpartition("/")[2]
+        self._start(rows.writeStream.outputMode(mode).foreachBatch(take_in), name)
 
     def finish(self) -> None:
         """Wait until the input is exhausted. If one query fails, the others are stopped."""
@@ -93,3 +111,18 @@ class StreamRun:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         with default_settings(self.spark, _STATE_SETTINGS | partitions):
             self._queries.append(writer.trigger(availableNow=True).start())
+
+
+def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's row once, however much later its copies come.
+
+    Spark's streaming de-duplication shuffles every row, so one task would get all the copies of a
+    much repeated one. Those that were read together are therefore dropped beforehand.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])

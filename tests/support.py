@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.sources.schemas import INPUT_TABLES
 from shelfcast.sources.small_tables import small_table
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.stored_table import BatchLog
 
 SUNDAY = datetime.date(2021, 1, 3)
 
@@ -116,15 +116,15 @@ class Stop(Exception):
 @contextmanager
 def stopping_at_write(number: int) -> Iterator[None]:
     """Raise ``Stop`` in place of the ``number``-th write to a stored table."""
-    writes, replace_parts = count(1), StoredTable.replace_parts
+    writes, write = count(1), BatchLog.write
 
     def write_or_stop(*arguments: object) -> None:
         if next(writes) == number:
             raise Stop
-        replace_parts(*arguments)
+        write(*arguments)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "replace_parts", write_or_stop)
+        patch.setattr(BatchLog, "write", write_or_stop)
         yield
 
 

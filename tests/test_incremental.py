@@ -34,7 +34,7 @@ def table(spark, tmp_path, rows):
 def test_an_upsert_rewrites_only_the_months_it_touches(table, rows):
     table.upsert("second", rows((1, None), (70, 4)))
     assert column(table.read(), "x", ["date"]) == [1, None, 3, 4]
-    assert table.parts_changed_by("second") == {"2021-01", "2021-03"}
+    assert table.months_of("second") == {"2021-01", "2021-03"}
     assert table.superseded() == [f"{table.path}/000000000-first/part=2021-01"]
 
 
@@ -46,6 +46,7 @@ def test_a_batch_that_is_done_is_not_applied_again(table, rows):
 def test_a_half_written_batch_does_not_count(table, rows, tmp_path):
     table.upsert("second", rows((0, 99), (100, 99)))
     (tmp_path / "000000001-second" / "_SUCCESS").unlink()
+    table = StoredTable(table.spark, table.path, table.schema, table.key, table.by_month_of)
     assert column(table.read(), "x", ["date"]) == [1, 2, 3]
 
     table.upsert("second", rows((0, 7)))
