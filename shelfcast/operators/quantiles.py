@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arithmetic import clamp
 from shelfcast.operators.groups import with_group_aggregates
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.sources.storage import materialize
@@ -19,6 +20,8 @@ QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 # Up to this many distinct values in all, the built-in aggregate is safe and takes fewer passes.
 MAX_VALUES_IN_MEMORY = 250_000
 
+_BRACKET_ERROR = 1e-4
+
 
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null value of ``columns``, as ``variable`` and ``value``."""
@@ -63,6 +66,22 @@ def column_quantiles(
     return dict(quantiles_of_counts(counts, ["variable"], {"quantile": probability}).collect())
 
 
+def quantile_of_varied_column(rows: DataFrame, column: str, probability: float) -> float | None:
+    """The exact quantile of a column whose values hardly repeat, so that counting saves nothing.
+
+    A sketch with a guaranteed rank error brackets the quantile first. Clamping the values to that
+    bracket leaves the quantile where it is and only a sliver of the distinct values to sort.
+    """
+    (n_values,) = rows.agg(F.count(column)).first()
+    if not n_values:
+        return None
+    margin = 2 * _BRACKET_ERROR + 2 / n_values
+    shares = [max(probability - margin, 0.0), min(probability + margin, 1.0)]
+    low, high = map(F.lit, rows.approxQuantile(column, shares, _BRACKET_ERROR))
+    clamped = rows.select(clamp(F.col(column), low, high).alias(column))
+    return column_quantiles(clamped, [column], probability)[column]
+
+
 def _quantile(probability: float) -> Column:
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("n_so_far") > rank, F.col("value")))

@@ -24,13 +24,14 @@ log = logging.getLogger(__name__)
 def statistics_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the statistical study, write its tables and return its one row of headline figures."""
     folder = output_folder(spark, output_dir)
-    return _statistical_study(_published_facts(spark, data_dir, folder), folder)["statistics_summary"]
+    facts = build_fact_table(spark, data_dir, folder)
+    return _statistical_study(facts, folder)["statistics_summary"]
 
 
 def time_series_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the weekly study of total demand, write its tables and return both models' accuracy."""
     folder = output_folder(spark, output_dir)
-    return _weekly_study(_published_facts(spark, data_dir, folder), folder)["model_accuracy"]
+    return _weekly_study(build_fact_table(spark, data_dir, folder), folder)["model_accuracy"]
 
 
 def analysis_suite_run(
@@ -48,7 +49,7 @@ def analysis_suite_run(
     facts, outcomes = None, []
     for position, (job, (study, main_results)) in enumerate(studies.items(), start=1):
         try:
-            facts = _published_facts(spark, data_dir, folder) if facts is None else facts
+            facts = build_fact_table(spark, data_dir, folder) if facts is None else facts
             written = study(facts, folder)
             outcome = ("ok", sum(written[name].count() for name in main_results), None)
         except Exception as error:
@@ -59,12 +60,10 @@ def analysis_suite_run(
     return small_table(spark, outcomes, schema)
 
 
-def _published_facts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The fact CSV, parsed once for the many passes of a study."""
-    return materialize(build_fact_table(spark, data_dir, folder))
-
-
-def _statistical_study(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
+def _statistical_study(fact_files: DataFrame, folder: str) -> dict[str, DataFrame]:
+    # CSV is slow to parse, so each study parses the columns it needs once for all its passes.
+    needed = ("obs_id", "category", "reorder_point", "is_weekend", "month")
+    facts = materialize(fact_files.select(*needed, *describe.CORRELATED_COLUMNS))
     steps = {
         "fit": fit_log_demand,
         "categories": GroupComparison.of,
@@ -91,7 +90,9 @@ def _statistical_study(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
     return publish_tables(tables, folder)
 
 
-def _weekly_study(facts: DataFrame, folder: str) -> dict[str, DataFrame]:
+def _weekly_study(fact_files: DataFrame, folder: str) -> dict[str, DataFrame]:
+    needed = ("date", "year", "demand", "revenue", "inventory_level", "stockout")
+    facts = materialize(fact_files.select(*needed))
     weekly = materialize(build_series(facts, ["total"]))
     fits = run_together(
         facts.sparkSession,

@@ -36,3 +36,11 @@ def test_quantiles_of_each_group(spark):
 def test_column_quantiles_interpolate_and_skip_a_null_column(spark):
     rows = small_table(spark, [(x, None) for x in (1, 2, 3, 10)], "whole bigint, void double")
     assert quantiles.column_quantiles(rows, ["whole", "void"], 0.75) == {"whole": 4.75}
+
+
+@pytest.mark.parametrize("size", [1, 2, 21, 30_000])
+def test_bracketing_leaves_the_quantile_exact(spark, size):
+    values = np.random.default_rng(size).lognormal(size=size)
+    rows = small_table(spark, [(None,), *zip(values)], "x double")
+    found = quantiles.quantile_of_varied_column(rows, "x", 0.95)
+    assert found == pytest.approx(np.quantile(values, 0.95), rel=1e-12)
