@@ -37,6 +37,11 @@ def root_mean_square(value: Column) -> Column:
     return F.sqrt(F.avg(value * value))
 
 
+def array_mean(values: Column | str) -> Column:
+    """The mean of a non-empty array; null if any element is."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+
+
 def interpolate(x: Column, xs: Sequence[Column | float], ys: Sequence[float]) -> Column:
     """Piecewise linear interpolation through rising ``xs``, constant beyond both ends."""
     curve = F.when(x <= xs[0], ys[0])

@@ -19,6 +19,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a calendar day begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+
+
 def calendar_terms(day: Column | str) -> dict[str, Column]:
     """Weekday (Monday is 0), month, quarter, year and a 0/1 weekend flag."""
     return {

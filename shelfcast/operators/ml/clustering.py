@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arithmetic import array_mean
 from shelfcast.operators.periods import MONTH_NAMES, mean_demand_per_calendar_month
 from shelfcast.operators.selection import SEED
 from shelfcast.sources.storage import materialize
@@ -18,7 +19,7 @@ def seasonal_profiles(demands: DataFrame) -> DataFrame:
     months = demands.groupBy("product_id").agg(
         F.array(*mean_demand_per_calendar_month()).alias("means")
     )
-    level = F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean) / len(MONTH_NAMES)
+    level = array_mean("means")
     return months.where(level > 0).select(
         "product_id", F.transform("means", lambda mean: mean / level).alias("profile")
     )

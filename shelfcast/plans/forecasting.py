@@ -43,7 +43,7 @@ def auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
 def arima_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """ARIMA forecasts through each series' test weeks and 26 more. Writes ``series_too_short``."""
     weekly = _series_to_forecast(spark, data_dir, output_dir)
-    return forecasts.forecast_rows(arima.fit_arima(weekly, arima.choose_models(weekly)))
+    return forecasts.forecast_rows(arima.fit_arima(weekly))
 
 
 def ets_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def ets_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of ARIMA and of exponential smoothing on each series' training and test weeks."""
     weekly = materialize(load_weekly_series(spark, data_dir))
-    fits = {"ARIMA": arima.fit_arima(weekly, arima.choose_models(weekly)), "ETS": ets.fit_ets(weekly)}
+    fits = {"ARIMA": arima.fit_arima(weekly), "ETS": ets.fit_ets(weekly)}
     return forecasts.compare_fits(weekly, fits)
 
 

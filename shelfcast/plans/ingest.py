@@ -3,16 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import utc_day
+from shelfcast.functions.dates import utc_day, utc_midnight
 from shelfcast.operators import quality
 from shelfcast.operators.dedup import current_reports, latest_per_key
 from shelfcast.operators.periods import totals_by_product_and_month
 from shelfcast.plans.inputs import FACT_INPUTS, load_observations
+from shelfcast.sources.csv_files import read_foreign_csv
 from shelfcast.sources.feed import parse_feed
-from shelfcast.sources.schemas import DAILY_REPORT, REPORT_KEY
+from shelfcast.sources.schemas import DAILY_REPORT, INPUT_TABLES, REPORT_KEY
 from shelfcast.sources.storage import materialize, output_folder, publish_parquet
 from shelfcast.sources.stored_table import BatchLog, StoredTable
-from shelfcast.sources.tables import check_tables, read_table
+from shelfcast.sources.tables import check_tables, read_table, table_path
+
+
+def import_csv_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn ``observations.csv``, ``products.csv`` and ``suppliers.csv`` into the input tables.
+
+    ``observations.csv`` may be a whole fact table, since only its daily reports are taken. Each
+    distinct one gets an id and counts as received the next day. Returns the observations.
+    """
+    folder = output_folder(spark, output_dir)
+    for name in ("products", "suppliers"):
+        rows = read_foreign_csv(spark, f"{data_dir}/{name}.csv", INPUT_TABLES[name])
+        publish_parquet(rows, table_path(folder, name))
+
+    reports = read_foreign_csv(spark, f"{data_dir}/observations.csv", DAILY_REPORT).distinct()
+    # Ids follow the order of rows, which only a stored table repeats when a task is run again.
+    observations = materialize(reports).select(
+        F.monotonically_increasing_id().alias("obs_id"),
+        "*",
+        utc_midnight(F.date_add("date", 1)).alias("received_at"),
+    )
+    return publish_parquet(observations, table_path(folder, "observations"))
 
 
 def load_csv_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,7 +131,7 @@ def incremental_monthly_totals(
     monthly = MonthlyTotals(observations, output_folder(spark, output_dir))
     arrival_year = F.year(utc_day("received_at"))
     for year, n_rows in sorted(observations.groupBy(arrival_year).count().collect()):
-        start, end = (F.lit(f"{y:04d}-01-01T00:00:00Z").cast("timestamp") for y in (year, year + 1))
+        start, end = (utc_midnight(F.expr(f"make_date({y}, 1, 1)")) for y in (year, year + 1))
         batch = observations.where((F.col("received_at") >= start) & (F.col("received_at") < end))
         monthly.load(f"{year}-with-{n_rows}-rows", batch)
     return monthly.totals.read()

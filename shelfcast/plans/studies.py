@@ -97,7 +97,7 @@ def _weekly_study(fact_files: DataFrame, folder: str) -> dict[str, DataFrame]:
     fits = run_together(
         facts.sparkSession,
         {
-            "ARIMA": lambda: materialize(arima.fit_arima(weekly, arima.choose_models(weekly))),
+            "ARIMA": lambda: materialize(arima.fit_arima(weekly)),
             "ETS": lambda: materialize(ets.fit_ets(weekly)),
         },
     )

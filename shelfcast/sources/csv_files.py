@@ -4,8 +4,9 @@ import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfcast.session import run_together
 
@@ -21,6 +22,8 @@ _DIALECT = {
 # Fields may hold line breaks, so a file cannot be split between readers and has to stay modest.
 _ROWS_PER_FILE = 1_000_000
 
+MISSING_MARKERS = ("", "NA", "NaN")
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers in place of an earlier one."""
@@ -38,6 +41,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def read_foreign_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from another tool's headed CSV, which may hold more, in any order."""
+    text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+
+    def typed(field: StructField) -> Column:
+        value = unless_missing(F.col(field.name))
+        if field.dataType == LongType():
+            # Tools write whole numbers as 12.0 once their column has a gap.
+            value = F.regexp_replace(value, r"\.0$", "")
+        return value.cast(field.dataType).alias(field.name)
+
+    return text.select(*map(typed, schema))
+
+
+def unless_missing(text: Column) -> Column:
+    """Null for any of the ways in which other tools spell a missing value."""
+    return F.when(~text.isin(*MISSING_MARKERS), text)
+
+
 def publish_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as CSV and return them as read back."""
     write_csv(rows, path)

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.plans import evaluation, ingest
+from shelfcast.plans.inputs import load_facts
 from shelfcast.sources import csv_files, metric_documents, storage
 from shelfcast.sources.feed import HEADER, parse_feed
-from shelfcast.sources.schemas import DAILY_REPORT, FACTS
+from shelfcast.sources.schemas import DAILY_REPORT, FACTS, INPUT_TABLES
 from shelfcast.sources.small_tables import small_table
 from shelfcast.sources.tables import SchemaError
 from tests.support import by_key, column, write_tables
@@ -45,6 +46,21 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path), FACTS).collect()
 
 
+def test_another_tools_csv_files_become_input_tables(spark, tmp_path):
+    reports = [line_with(demand="12.0", region="NA"), line_with(date="2024-03-01", demand="")]
+    files = {
+        "observations": [f"revenue,{HEADER}", *(f"9.5,{line}" for line in [*reports, reports[0]])],
+        "products": [",".join(INPUT_TABLES["products"].names), 'A,"Nut, 5""",Tools,2.5,3,4,5'],
+        "suppliers": [",".join(INPUT_TABLES["suppliers"].names), "S,Works,0.9,3,North"],
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\r\n".join(lines) + "\r\n")
+
+    assert len(by_key(ingest.import_csv_tables(spark, str(tmp_path), str(tmp_path)), "obs_id")) == 2
+    facts = load_facts(spark, str(tmp_path)).orderBy("date").select("region", "demand", "revenue")
+    assert list(map(tuple, facts.collect())) == [(None, 12, 5), ("North", None, None)]
+
+
 def test_each_broken_feed_line_gets_its_reason(spark):
     reasons = {
         line_with(): None,
