@@ -65,7 +65,9 @@ def sql_definitions() -> dict[str, str]:
         return [*(earlier for other in used for earlier in needed_for(other)), name]
 
     def self_contained(name: str) -> str:
-        steps = (f"{step} AS MATERIALIZED (\n{texts[step]})" for step in dict.fromkeys(needed_for(name)))
+        steps = (
+            f"{step} AS MATERIALIZED (\n{texts[step]})" for step in dict.fromkeys(needed_for(name))
+        )
         return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
     return {name: self_contained(name) for name in JOBS if name in texts}

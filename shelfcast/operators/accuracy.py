@@ -128,7 +128,9 @@ def measure_forecasts(pairs: DataFrame, key: Sequence[str], forecast: str) -> Da
 
 def pair_plans(plans: DataFrame, weekly: DataFrame) -> DataFrame:
     """The latest revision of each plan, beside the week of its product's series."""
-    latest = latest_per_key(plans, ["product_id", "model", "week"], ["plan_id"], ["planned", *_BOUNDS])
+    latest = latest_per_key(
+        plans, ["product_id", "model", "week"], ["plan_id"], ["planned", *_BOUNDS]
+    )
     products = weekly.where(F.col("level") == "product").withColumnRenamed("series", "product_id")
     return latest.join(products, ["product_id", "week"])
 
@@ -161,7 +163,7 @@ def choose_best_models(pairs: DataFrame) -> DataFrame:
 
 
 def measure_coverage(pairs: DataFrame) -> DataFrame:
-    """Per model and year, how often demand fell within the plans' bounds, and how wide they were."""
+    """Per model and year, how often the plans' bounds held, and how wide they were."""
     lo95, lo80, hi80, hi95 = map(F.col, _BOUNDS)
     is_usable = (lo95 <= lo80) & (lo80 <= hi80) & (hi80 <= hi95)
 

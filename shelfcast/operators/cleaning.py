@@ -86,7 +86,9 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
 def fill_with(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
     """Replace nulls by the given value per column; whole-number columns widen to double."""
-    return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
+    return rows.withColumns(
+        {name: F.coalesce(name, F.lit(value)) for name, value in values.items()}
+    )
 
 
 def impute_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

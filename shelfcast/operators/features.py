@@ -43,7 +43,9 @@ def with_demand_history(cleaned: OrderedRows) -> OrderedRows:
             deviation = F.stddev_samp("demand").over(recent)
             columns[f"demand_rolling_mean_{span}d"] = F.avg("demand").over(recent)
             columns[f"demand_rolling_std_{span}d"] = F.coalesce(deviation, F.lit(0.0))
-        return columns | {f"demand_lag_{lag}d": F.lag("demand", lag, 0).over(window) for lag in LAGS}
+        for lag in LAGS:
+            columns[f"demand_lag_{lag}d"] = F.lag("demand", lag, 0).over(window)
+        return columns
 
     reach = max(max(SPANS) - 1, *LAGS)
     return cleaned.with_trailing(history, reads=["demand"], reach=reach, within=["product_id"])

@@ -45,12 +45,11 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, seed: int = SEED)
 
 
 def _assign_clusters(profiles: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    """Run k-means until it settles, starting afresh in the rare case that a cluster ends up empty."""
+    """Run k-means until it settles, starting afresh if a cluster ends up empty."""
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    k_means = KMeans(k=n_clusters, predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=1e-6)
     for start in range(_MAX_STARTS):
-        model = KMeans(
-            k=n_clusters, predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=1e-6, seed=seed + start
-        ).fit(vectors)
+        model = k_means.setSeed(seed + start).fit(vectors)
         sizes = model.summary.clusterSizes
         if len(sizes) == n_clusters and all(sizes):
             break

@@ -48,7 +48,9 @@ def fit_demand_model(history: DataFrame) -> PipelineModel:
     teach one model the same weekly and yearly rhythm. The pipeline derives its own inputs and so
     carries their names when it is saved.
     """
-    ratios = {f"{name}_ratio": f"coalesce({name} / usual, {_MISSING})" for name in PAST_DAY_FEATURES}
+    ratios = {
+        f"{name}_ratio": f"coalesce({name} / usual, {_MISSING})" for name in PAST_DAY_FEATURES
+    }
     inputs = ratios | {"day_of_week": "weekday(date)", "month": "month(date)"}
     derive = SQLTransformer(
         statement=f"""
@@ -132,7 +134,7 @@ def validate_depths(
 
 
 def stockout_examples(reports: DataFrame) -> DataFrame:
-    """Days of ``current_reports`` whose next day is known, with what was known on the day itself."""
+    """Days of ``current_reports`` whose next day is known, with what was known by then."""
     days = by_calendar_day()
     demand, stock = F.col("demand"), F.col("inventory_level")
     stockout = inventory.is_stockout(demand, stock).cast("int")
@@ -166,7 +168,9 @@ def with_stockout_risk(history: DataFrame, examples: DataFrame) -> DataFrame:
         # History shows one outcome or none, and so nothing that would tell days apart.
         return examples.withColumn("risk", F.lit(0.5 if share is None else share))
 
-    forest = RandomForestClassifier(labelCol="stockout_next", numTrees=_N_TREES, maxDepth=7, seed=SEED)
+    forest = RandomForestClassifier(
+        labelCol="stockout_next", numTrees=_N_TREES, maxDepth=7, seed=SEED
+    )
     labelled = history.select("stockout_next", *_RISK_FEATURES)
     with training_set(labelled, similar_by=["days_of_cover"]) as rows:
         model = Pipeline(stages=[assembler(_RISK_FEATURES), forest]).fit(rows)

@@ -78,7 +78,9 @@ def with_stock_policy(products: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
         {
             "annual_demand": annual_demand,
             "holding_cost_pu": holding_cost,
-            "eoq": inventory.economic_order_quantity(annual_demand, policy.order_cost, holding_cost),
+            "eoq": inventory.economic_order_quantity(
+                annual_demand, policy.order_cost, holding_cost
+            ),
             "opt_safety_stock": buffer,
             "opt_reorder_point": inventory.reorder_point(daily_demand, lead_time, buffer),
         }

@@ -39,13 +39,18 @@ def leading_rows(rows: DataFrame, order: Sequence[Column | str], count: int) ->
     Each task passes on only its own first ``count`` rows, so nothing is fully sorted.
     """
     keyed = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
-    in_order = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(keyed)).alias("all"))
-    return in_order.select(F.posexplode("all.row").alias("position", "row")).select(
-        "row.*", "position"
+    return (
+        rows.orderBy(*order)
+        .limit(count)
+        .agg(F.sort_array(F.collect_list(keyed)).alias("in_order"))
+        .select(F.posexplode("in_order.row").alias("position", "row"))
+        .select("row.*", "position")
     )
 
 
-def split_label(position: Column, n_rows: Column | int, test_share: Fraction = TEST_SHARE) -> Column:
+def split_label(
+    position: Column, n_rows: Column | int, test_share: Fraction = TEST_SHARE
+) -> Column:
     """``test`` for the last ``test_share`` of 0-based positions, rounded up, else ``train``."""
     train_share = 1 - test_share
     is_train = (position + 1) * train_share.denominator <= n_rows * train_share.numerator
@@ -55,7 +60,8 @@ def split_label(position: Column, n_rows: Column | int, test_share: Fraction = T
 def split_in_order(ordered: OrderedRows, test_share: Fraction = TEST_SHARE) -> DataFrame:
     """Add each row's ``position`` and ``split``; the last rows are the test."""
     numbered = ordered.with_position("position").rows
-    return numbered.withColumn("split", split_label(F.col("position"), numbered.count(), test_share))
+    split = split_label(F.col("position"), numbered.count(), test_share)
+    return numbered.withColumn("split", split)
 
 
 def sample_exactly(rows: DataFrame, id_column: str, size: int, seed: int = SEED) -> DataFrame:

@@ -33,9 +33,10 @@ _TRIMMED = {
 def find_outliers(demands: DataFrame) -> DataFrame:
     """The rows outside their product's bounds, and what clipping would make of them."""
     demand = F.col("demand")
+    is_within = demand.between(F.col("lower_bound"), F.col("upper_bound"))
     return (
         with_outlier_bounds(materialize(demands))
-        .where((F.col("deviation") > 0) & ~demand.between(F.col("lower_bound"), F.col("upper_bound")))
+        .where((F.col("deviation") > 0) & ~is_within)
         .select(
             *demands.columns,
             "lower_bound",
@@ -83,7 +84,8 @@ def _trim(values: np.ndarray, frequencies: np.ndarray) -> tuple:
     n_rows, rounds = frequencies.sum(), 0
     while True:
         n_kept, mean = frequencies.sum(), np.average(values, weights=frequencies)
-        deviation = np.sqrt(frequencies @ (values - mean) ** 2 / (n_kept - 1)) if n_kept > 1 else None
+        squares = frequencies @ (values - mean) ** 2
+        deviation = np.sqrt(squares / (n_kept - 1)) if n_kept > 1 else None
         keep = np.abs(values - mean) <= OUTLIER_DEVIATIONS * (deviation or 0) + _TOLERANCE
         if keep.all():
             return rounds, n_kept, n_rows - n_kept, mean, deviation, values[0], values[-1]

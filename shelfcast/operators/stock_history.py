@@ -29,9 +29,10 @@ def find_stockout_runs(reports: DataFrame, products: DataFrame) -> DataFrame:
             F.sum(demand - stock).alias("lost_units"),
         )
     )
+    cost = inventory.stockout_cost(F.col("lost_units"), F.col("unit_cost"))
     return (
         runs.join(products.select("product_id", "unit_cost"), "product_id", "left")
-        .withColumn("stockout_cost", inventory.stockout_cost(F.col("lost_units"), F.col("unit_cost")))
+        .withColumn("stockout_cost", cost)
         .drop("run", "unit_cost")
     )
 
@@ -97,7 +98,9 @@ def fit_simple_smoothing(reports: DataFrame) -> DataFrame:
         )
         .where(F.col("n") >= 2)
     )
-    fits = F.transform(F.lit(list(SMOOTHING_WEIGHTS)), lambda alpha: _smooth(F.col("demand"), alpha))
+    fits = F.transform(
+        F.lit(list(SMOOTHING_WEIGHTS)), lambda alpha: _smooth(F.col("demand"), alpha)
+    )
     least = F.array_min("fits.squared_error")
     best = F.filter("fits", lambda fit: fit["squared_error"] <= least * (1 + _TIE_TOLERANCE))[0]
     return (

@@ -12,7 +12,7 @@ from shelfcast.sources.tables import read_table
 def regression_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """MAE, RMSE, MAPE and R² of each tool's daily predictions. Writes ``model_metrics`` as JSON."""
+    """MAE, RMSE, MAPE and R² of each tool's predictions. Writes ``model_metrics`` as JSON."""
     metrics = materialize(accuracy.measure_predictions(_prediction_pairs(spark, data_dir)))
     write_metrics(metrics, f"{output_folder(spark, output_dir)}/model_metrics")
     return metrics
@@ -26,7 +26,9 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight accuracy measures of the weekly plans, per product, tool and split."""
-    return accuracy.measure_forecasts(_plan_pairs(spark, data_dir), ["product_id", "model"], "planned")
+    return accuracy.measure_forecasts(
+        _plan_pairs(spark, data_dir), ["product_id", "model"], "planned"
+    )
 
 
 def best_model_per_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Studies and forecasts of the weekly demand of the total and each category, warehouse and product."""
+"""Studies and forecasts of weekly demand, in total and by category, warehouse and product."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +52,7 @@ def ets_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy of ARIMA and of exponential smoothing on each series' training and test weeks."""
+    """The accuracy of ARIMA and exponential smoothing on each series, in training and test."""
     weekly = materialize(load_weekly_series(spark, data_dir))
     fits = {"ARIMA": arima.fit_arima(weekly), "ETS": ets.fit_ets(weekly)}
     return forecasts.compare_fits(weekly, fits)

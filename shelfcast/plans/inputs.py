@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
 from shelfcast.operators.cleaning import clean
@@ -24,7 +25,7 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_demands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product, date and demand of each observation that reports a demand, without repeats."""
-    reported = load_observations(spark, data_dir).dropna(subset="demand")
+    reported = load_observations(spark, data_dir).where(F.isnotnull("demand"))
     return distinct_observations(reported, "product_id", "date", "demand")
 
 

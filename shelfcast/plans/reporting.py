@@ -16,7 +16,9 @@ from shelfcast.sources.storage import materialize, output_folder, publish_parque
 from shelfcast.sources.tables import read_optional_table, read_table
 
 
-def executive_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def executive_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the management report and return its one row of headline figures.
 
     Writes ``headline_figures``, ``category_summary``, ``product_scorecard`` and the latest run's
@@ -53,7 +55,7 @@ def model_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's stated reliability beside its punctuality, lead times, defects and freight."""
+    """Each supplier's stated reliability beside its punctuality, defects and freight."""
     suppliers = read_table(spark, data_dir, "suppliers")
     return reports.score_suppliers(load_facts(spark, data_dir), suppliers)
 
@@ -85,7 +87,7 @@ def service_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_demand(spark: SparkSession, data_dir: str, product_id: str | None = None) -> DataFrame:
-    """Cleaned demand by month, in total and per product or for one product, with empty months as 0."""
+    """Cleaned monthly demand, in total and per product or of just one; empty months are 0."""
     return periods.demand_by_month(load_cleaned_facts(spark, data_dir).rows, product_id)
 
 

@@ -11,8 +11,9 @@ errors AS (
     SELECT
         level, series, horizon,
         unnest(['naive', 'mean', 'seasonal_naive']) AS method,
-        y[t + horizon] - unnest([y[t], list_avg(y[:t]), if(t + horizon > 52, y[t + horizon - 52], NULL)])
-            AS e
+        y[t + horizon] - unnest([
+            y[t], list_avg(y[:t]), if(t + horizon > 52, y[t + horizon - 52], NULL)
+        ]) AS e
     FROM origins
 )
 SELECT

@@ -5,7 +5,9 @@ WITH common AS (
     QUALIFY count(*) OVER (PARTITION BY product_id, week) = n_models
 ),
 candidates AS MATERIALIZED (
-    SELECT product_id, model, n_models, count(*) AS n_weeks, sqrt(avg((actual - planned) ** 2)) AS rmse
+    SELECT
+        product_id, model, n_models, count(*) AS n_weeks,
+        sqrt(avg((actual - planned) ** 2)) AS rmse
     FROM common GROUP BY ALL
 ),
 tied AS (SELECT * FROM candidates QUALIFY rmse <= min(rmse) OVER (PARTITION BY product_id) + 1e-9)

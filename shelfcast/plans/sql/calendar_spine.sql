@@ -2,8 +2,8 @@
 WITH spine AS (
     SELECT
         product_id,
-        unnest((SELECT generate_series(min(date), max(date), INTERVAL 1 DAY) FROM observations))::DATE
-            AS date
+        unnest((SELECT generate_series(min(date), max(date), INTERVAL 1 DAY) FROM observations))
+            ::DATE AS date
     FROM products
 )
 SELECT

@@ -16,7 +16,8 @@ fits AS (
 ),
 tied AS (
     SELECT * FROM fits
-    QUALIFY fit.squares <= (1 + 1e-9) * min(fit.squares) OVER (PARTITION BY product_id, warehouse_id)
+    QUALIFY
+        fit.squares <= (1 + 1e-9) * min(fit.squares) OVER (PARTITION BY product_id, warehouse_id)
 )
 SELECT
     product_id, warehouse_id, n, last_date, alpha,

@@ -1,6 +1,7 @@
 -- uses: plan_pairs, weekly_series
 WITH weeks AS (
-    SELECT series AS product_id, week, split, total_demand AS y FROM weekly_series WHERE level = 'product'
+    SELECT series AS product_id, week, split, total_demand AS y
+    FROM weekly_series WHERE level = 'product'
 ),
 naive AS (
     SELECT now.product_id, avg(abs(now.y - before.y)) AS naive_mae

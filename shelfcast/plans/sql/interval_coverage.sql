@@ -10,8 +10,8 @@ SELECT
 FROM (
     SELECT
         *,
-        (lo95 + lo80 + hi80 + hi95)::TEXT NOT LIKE '%nan' AND lo95 <= lo80 AND lo80 <= hi80 AND hi80 <= hi95
-            AS is_usable
+        (lo95 + lo80 + hi80 + hi95)::TEXT NOT LIKE '%nan'
+            AND lo95 <= lo80 AND lo80 <= hi80 AND hi80 <= hi95 AS is_usable
     FROM plan_pairs
 )
 GROUP BY ALL

@@ -1,4 +1,3 @@
-SELECT
-    product_id, obs_id, category, if(unit_cost::TEXT LIKE '%nan', NULL, unit_cost) AS unit_cost, lead_time_days,
-    reorder_point, safety_stock
-FROM observations JOIN products USING (product_id)
+-- uses: listed_products
+SELECT product_id, obs_id, category, unit_cost, lead_time_days, reorder_point, safety_stock
+FROM observations JOIN listed_products USING (product_id)

@@ -1,2 +1,3 @@
-SELECT supplier_id, obs_id, if(reliability_score::TEXT LIKE '%nan', NULL, reliability_score) AS reliability_score
-FROM observations JOIN suppliers USING (supplier_id)
+-- uses: listed_suppliers
+SELECT supplier_id, obs_id, reliability_score
+FROM observations JOIN listed_suppliers USING (supplier_id)

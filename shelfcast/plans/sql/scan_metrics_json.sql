@@ -1,5 +1,7 @@
 WITH documents AS (
-    SELECT run_id, TRY_CAST(coalesce(body, '{"random_forest": {}, "boosted_trees": {}}') AS JSON) AS doc
+    SELECT
+        run_id,
+        TRY_CAST(coalesce(body, '{"random_forest": {}, "boosted_trees": {}}') AS JSON) AS doc
     FROM metric_files
 ),
 members AS (

@@ -7,7 +7,8 @@ WITH labelled AS (
     FROM build_fact_table
 ),
 weeks AS (
-    SELECT level, series, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week
+    SELECT
+        level, series, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week
     FROM labelled WHERE series IS NOT NULL GROUP BY level, series
 )
 SELECT

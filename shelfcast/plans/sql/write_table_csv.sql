@@ -1 +1,2 @@
-SELECT * REPLACE (if(unit_cost::TEXT LIKE '%nan', NULL, unit_cost) AS unit_cost) FROM products
+-- uses: listed_products
+SELECT * FROM listed_products

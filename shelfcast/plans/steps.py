@@ -99,7 +99,9 @@ def inventory_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's demand and stock on a logarithmic scale."""
-    return with_logs(load_observations(spark, data_dir).select("obs_id", "demand", "inventory_level"))
+    return with_logs(
+        load_observations(spark, data_dir).select("obs_id", "demand", "inventory_level")
+    )
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +216,9 @@ def service_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue, supply cost and margin."""
-    return _report_columns(spark, data_dir, "total_revenue", "total_supply_cost", "gross_margin_pct")
+    return _report_columns(
+        spark, data_dir, "total_revenue", "total_supply_cost", "gross_margin_pct"
+    )
 
 
 def kpi_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The statistical and the time-series study, each from the published fact table to its CSV results."""
+"""The statistical and the time-series study, from the published fact table to CSV results."""
 
 import logging
 from functools import partial
@@ -37,12 +37,14 @@ def time_series_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 def analysis_suite_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run both studies on the same facts and say how each ended; one failing does not stop the other.
+    """Run both studies on the same facts, even if one fails, and say how each ended.
 
     ``rows_written`` counts the rows of a study's main results, as read back from its files.
     """
     studies = {
-        "statistics_run": (_statistical_study, ["descriptive_stats", "ols_coefficients", "tukey_hsd"]),
+        "statistics_run": (
+            _statistical_study, ["descriptive_stats", "ols_coefficients", "tukey_hsd"]
+        ),
         "time_series_run": (_weekly_study, ["stl_decompose", "model_accuracy"]),
     }
     folder = output_folder(spark, output_dir)
@@ -71,7 +73,9 @@ def _statistical_study(fact_files: DataFrame, folder: str) -> dict[str, DataFram
         "correlation_matrix": describe.correlate,
         "category_box_stats": describe.box_statistics,
     }
-    tables = run_together(facts.sparkSession, {name: partial(f, facts) for name, f in steps.items()})
+    tables = run_together(
+        facts.sparkSession, {name: partial(f, facts) for name, f in steps.items()}
+    )
     fit, categories = tables.pop("fit"), tables.pop("categories")
     anova_f, anova_p_value = categories.f_test()
     summary = fit.summary().select(

@@ -42,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_foreign_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` from another tool's headed CSV, which may hold more, in any order."""
+    """The columns of ``schema`` from another tool's headed CSV, found by their names."""
     text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
 
     def typed(field: StructField) -> Column:

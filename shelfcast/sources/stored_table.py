@@ -100,7 +100,7 @@ class StoredTable(BatchLog):
         self.write(batch, resolve(self.read(months), changes))
 
     def upsert(self, batch: str, changes: DataFrame) -> None:
-        """Let ``changes``, one row per key, replace the stored rows of their keys or add new ones."""
+        """Let ``changes``, one row per key, replace the stored rows or add new ones."""
         values = F.struct(*(name for name in self.schema.names if name not in self.key))
 
         def replace_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ class StoredTable(BatchLog):
         self.merge(batch, changes, replace_rows)
 
     def superseded(self) -> list[str]:
-        """The folders that no longer count. A retention job may delete them; this class never does."""
+        """The folders that no longer count, for a retention job to delete."""
         return sorted(folder for _, folder in set(super()._live()) - set(self._live()))
 
     def _live(self) -> list[tuple[str, str]]:

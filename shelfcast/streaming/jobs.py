@@ -5,7 +5,6 @@ order of arrival, on where batches are cut or on restarts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
 from shelfcast.operators.dedup import latest_stock
@@ -17,7 +16,9 @@ from shelfcast.streaming import updates
 from shelfcast.streaming.runtime import StreamRun, first_arrivals
 
 
-def stream_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fact_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Enrich observations as they arrive, and append each exactly once to ``facts``."""
     run = StreamRun(spark, data_dir, output_dir)
     products, suppliers = run.table("products"), run.table("suppliers")
@@ -34,7 +35,7 @@ def stream_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_weekly_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``weekly_demand`` per warehouse; reports on a closed week go to ``late_observations``."""
+    """Keep ``weekly_demand`` per warehouse; rows of a closed week go to ``late_observations``."""
     run = StreamRun(spark, data_dir, output_dir)
     late = run.stream("observations").where(updates.is_too_late())
     run.append(first_arrivals(late, "obs_id"), "late_observations")
@@ -52,8 +53,12 @@ def stream_latest_stock(
 ) -> DataFrame:
     """Keep ``current_stock`` per product and warehouse, flagged where it is time to reorder."""
     run = StreamRun(spark, data_dir, output_dir)
-    stock = updates.with_reorder_flag(latest_stock(run.stream("observations")), run.table("products"))
-    table = StoredTable(spark, run.path("current_stock"), stock.schema, ["product_id", "warehouse_id"])
+    stock = updates.with_reorder_flag(
+        latest_stock(run.stream("observations")), run.table("products")
+    )
+    table = StoredTable(
+        spark, run.path("current_stock"), stock.schema, ["product_id", "warehouse_id"]
+    )
     run.for_each_batch(stock, table, table.upsert, "update")
     run.finish()
     return table.read()

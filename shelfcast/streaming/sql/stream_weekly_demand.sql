@@ -1,6 +1,9 @@
 -- uses: unique_observations
 WITH reports AS (
-    SELECT *, date - dayofweek(date)::INT AS week, timezone('UTC', received_at) < week + 21 AS is_timely
+    SELECT
+        *,
+        date - dayofweek(date)::INT AS week,
+        timezone('UTC', received_at) < week + 21 AS is_timely
     FROM unique_observations
 )
 SELECT

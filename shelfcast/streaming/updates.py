@@ -38,9 +38,8 @@ def weekly_totals(observations: DataFrame) -> DataFrame:
 
 def with_reorder_flag(stock: DataFrame, products: DataFrame) -> DataFrame:
     """Set the product's present reorder point beside its stock; null for an unlisted product."""
-    return stock.join(products.select("product_id", "reorder_point"), "product_id", "left").withColumn(
-        "needs_reorder", F.col("inventory_level") <= F.col("reorder_point")
-    )
+    joined = stock.join(products.select("product_id", "reorder_point"), "product_id", "left")
+    return joined.withColumn("needs_reorder", F.col("inventory_level") <= F.col("reorder_point"))
 
 
 def running_policy(observations: DataFrame, products: DataFrame, policy: Policy) -> DataFrame:
@@ -61,7 +60,9 @@ def running_policy(observations: DataFrame, products: DataFrame, policy: Policy)
 
 def demand_rows(observations: DataFrame) -> DataFrame:
     """The part of the observations that rolling features are made from."""
-    return observations.where(F.isnotnull("demand")).select("product_id", "obs_id", "date", "demand")
+    return observations.where(F.isnotnull("demand")).select(
+        "product_id", "obs_id", "date", "demand"
+    )
 
 
 def latest_features(demands: DataFrame) -> DataFrame:
@@ -79,7 +80,9 @@ def latest_features(demands: DataFrame) -> DataFrame:
             F.avg(in_span).alias(f"demand_rolling_mean_{span}d"),
             F.coalesce(F.stddev_samp(in_span), F.lit(0.0)).alias(f"demand_rolling_std_{span}d"),
         ]
-    features += [sum_or_zero(F.when(age == lag + 1, demand)).alias(f"demand_lag_{lag}d") for lag in LAGS]
+    features += [
+        sum_or_zero(F.when(age == lag + 1, demand)).alias(f"demand_lag_{lag}d") for lag in LAGS
+    ]
     return (
         demands.distinct()
         .withColumn("age", F.row_number().over(newest_first))
@@ -90,7 +93,7 @@ def latest_features(demands: DataFrame) -> DataFrame:
 
 
 def refresh_features(stored: DataFrame, demands: DataFrame) -> DataFrame:
-    """``latest_features`` after new rows. A repeated row is either still recent or too old to count."""
+    """``latest_features`` after new rows. A repeat is either still recent or too old to count."""
     return latest_features(stored.select("product_id", F.inline("recent")).unionByName(demands))
 
 
@@ -104,7 +107,9 @@ def prediction_errors(predictions: DataFrame, observations: DataFrame) -> DataFr
 
 def daily_errors(errors: DataFrame) -> DataFrame:
     """The number and the summary of ``prediction_errors`` per model and day."""
-    return errors.groupBy("model", "date").agg(F.count("*").alias("n"), *error_summary(F.col("error")))
+    return errors.groupBy("model", "date").agg(
+        F.count("*").alias("n"), *error_summary(F.col("error"))
+    )
 
 
 def pool_errors(stored: DataFrame, new: DataFrame) -> DataFrame:

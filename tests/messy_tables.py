@@ -68,7 +68,9 @@ def _observations(chance: random.Random) -> list[dict]:
     return rows
 
 
-def _report(chance: random.Random, obs_id: int, offset: int, product_id: str, warehouse: str) -> dict:
+def _report(
+    chance: random.Random, obs_id: int, offset: int, product_id: str, warehouse: str
+) -> dict:
     demand = chance.randint(-1, 40) * chance.choices([1, 10, 100], [200, 3, 1])[0]
     row = observation(
         obs_id,
@@ -83,7 +85,9 @@ def _report(chance: random.Random, obs_id: int, offset: int, product_id: str, wa
         lead_time_actual=chance.randint(1, 9),
         defect_rate=chance.choices([chance.random() / 10, math.nan], [20, 1])[0],
         shipping_cost=round(chance.uniform(5, 150), 2),
-        received_at=instant(offset + chance.choices([1, 1.6, 18, 20.99, 21, 400], [30, 9, 1, 1, 1, 1])[0]),
+        received_at=instant(
+            offset + chance.choices([1, 1.6, 18, 20.99, 21, 400], [30, 9, 1, 1, 1, 1])[0]
+        ),
     )
     return row | {name: None for name in MEASURES if chance.random() < 0.04}
 
@@ -130,7 +134,12 @@ def _plans(chance: random.Random) -> list[dict]:
                 if chance.random() < 0.1:
                     figures[chance.choice(list(figures))] = chance.choice([None, math.nan])
                 start = day(7 * week + (chance.random() < 0.03))
-                key = {"plan_id": next(ids), "product_id": product_id, "model": model, "week": start}
+                key = {
+                    "plan_id": next(ids),
+                    "product_id": product_id,
+                    "model": model,
+                    "week": start,
+                }
                 rows.append(key | figures)
     return rows
 
@@ -146,4 +155,6 @@ def _metric_files() -> list[dict]:
         '{"random_forest": {"MAE": 1',
         '{"random_forest": {}, "other": 3}',
     ]
-    return [{"run_id": at, "written_at": instant(-at), "body": body} for at, body in enumerate(bodies)]
+    return [
+        {"run_id": at, "written_at": instant(-at), "body": body} for at, body in enumerate(bodies)
+    ]

@@ -77,7 +77,7 @@ def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all input tables: the given rows, or else one product, one supplier and nothing more."""
+    """Write all input tables; by default they hold one product, one supplier and no more."""
     contents = {"products": [product()], "suppliers": [supplier()], **tables}
     for name in INPUT_TABLES:
         write_rows(folder / f"{name}.parquet", name, contents.get(name, []))
@@ -92,8 +92,8 @@ def weekly_table(spark: SparkSession, **series: Sequence[float]) -> DataFrame:
         for at, value in enumerate(values)
         for split in ["train" if at < 4 * len(values) // 5 else "test"]
     ]
-    columns = "level string, series string, week date, week_no int, total_demand bigint, split string"
-    return small_table(spark, rows, columns)
+    key = "level string, series string, week date"
+    return small_table(spark, rows, f"{key}, week_no int, total_demand bigint, split string")
 
 
 def column(rows: DataFrame, name: str, order: Sequence[str] = ("obs_id",)) -> list:
@@ -133,7 +133,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -156,7 +157,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls of {name} differ"
         found, wanted = (table[name].drop_null().to_numpy() for table in (actual, expected))
         differs = ~np.isclose(found, wanted, rtol=1e-9, atol=1e-7)
-        is_rounded = np.array_equal(wanted, wanted.round(2)) and np.array_equal(found, found.round(2))
+        is_rounded = np.array_equal(wanted, wanted.round(2)) and np.array_equal(
+            found, found.round(2)
+        )
         if is_rounded and differs.sum() <= 1 + len(found) // 100:
             differs &= ~np.isclose(np.abs(found - wanted), 0.01)
         assert not differs.any(), f"{name}: {found[differs][:5]} != {wanted[differs][:5]}"

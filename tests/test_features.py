@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.operators import encoding, selection
 from shelfcast.operators.ml.model_data import MODEL_FEATURES
 from shelfcast.plans import facts, models, preparation
+from shelfcast.plans.inputs import load_observations
 from shelfcast.sources.small_tables import small_table
-from shelfcast.sources.tables import read_table
 from tests.support import by_key, column, day, observation, write_tables
 
 
@@ -26,7 +26,9 @@ def test_past_day_features_ignore_the_day_itself_and_all_later_ones(spark, tmp_p
     def features(name, demand_on_day_9):
         demands = {0: 1, 2: 3, 8: 5, 9: demand_on_day_9, 10: 7}
         rows = [observation(at, at, demand=demand) for at, demand in demands.items()]
-        table = preparation.leak_free_features(spark, write_tables(tmp_path / name, observations=rows))
+        table = preparation.leak_free_features(
+            spark, write_tables(tmp_path / name, observations=rows)
+        )
         return by_key(table.drop("demand"), "date")
 
     before, after = features("before", 6), features("after", 600)
@@ -45,7 +47,9 @@ def test_codes_rank_labels_and_leave_unseen_ones_null(spark):
 
 def test_scaling_uses_train_rows_only_and_is_published(spark, tmp_path):
     rows = [observation(at, at, shipping_cost=cost) for at, cost in enumerate([1, 3, 1, 3, 100])]
-    matrix = models.prepare_model_data(spark, write_tables(tmp_path, observations=rows), str(tmp_path))
+    matrix = models.prepare_model_data(
+        spark, write_tables(tmp_path, observations=rows), str(tmp_path)
+    )
     assert column(matrix, "shipping_cost") == pytest.approx([-1, 1, -1, 1, 98])
     assert column(matrix, "reliability_score") == pytest.approx([0] * 5)
 
@@ -82,7 +86,7 @@ def test_a_sample_ignores_layout_and_repeats_but_not_the_seed(spark):
 
 def test_sampled_observations_mirror_the_table(spark, medium_dir):
     sample = preparation.sample_rows(spark, medium_dir).toPandas()
-    table = read_table(spark, medium_dir, "observations").select(*sample.columns).distinct().toPandas()
+    table = load_observations(spark, medium_dir).select(*sample.columns).distinct().toPandas()
     assert len(sample) == sample["obs_id"].nunique() == len(sample.merge(table)) == 20_000
     for name in ("product_id", "warehouse_id"):
         shares = table[name].value_counts(normalize=True).loc[lambda share: share >= 0.01]

@@ -46,7 +46,9 @@ def test_the_utc_day_ignores_the_session_zone(spark):
 def test_normal_quantiles(spark):
     shares = [1e-13, 1e-6, 0.02424, 0.02426, 0.3, 0.5, 0.975, 0.9759, 1 - 1e-9]
     expected = [NormalDist().inv_cdf(share) for share in shares]
-    assert evaluate(spark, distributions.normal_quantile, shares) == pytest.approx(expected, abs=1e-8)
+    assert evaluate(spark, distributions.normal_quantile, shares) == pytest.approx(
+        expected, abs=1e-8
+    )
 
 
 @settings(deadline=None, database=None)

@@ -43,7 +43,9 @@ def test_even_small_ensembles_halve_the_error_of_the_mean(spark, medium_dir):
 
 def test_test_rows_stay_out_of_the_fit_and_boosting_can_be_skipped(spark, tmp_path):
     rows = [observation(at, at, demand=10 if at < 16 else 500) for at in range(20)]
-    tables, settings = write_tables(tmp_path, observations=rows), ModelSettings(Forest(n_trees=3), None)
+    tables, settings = write_tables(tmp_path, observations=rows), ModelSettings(
+        Forest(n_trees=3), None
+    )
     predictions = models.train_demand_models(spark, tables, str(tmp_path), settings)
     assert {row[-3:] for row in predictions.collect()} == {(500, 10, None)}
 
@@ -97,7 +99,11 @@ def test_an_example_needs_both_days_complete(spark, tmp_path):
     stock = {**dict.fromkeys(range(30), 50), 25: 0, 27: None}
     rows = [observation(at, at, inventory_level=level) for at, level in stock.items()]
     scored = models.stockout_risk_model(spark, write_tables(tmp_path, observations=rows))
-    assert sorted(row[2:] for row in scored.collect()) == [(day(24), 1, 0), (day(25), 0, 0), (day(28), 0, 0)]
+    assert sorted(row[2:] for row in scored.collect()) == [
+        (day(24), 1, 0),
+        (day(25), 0, 0),
+        (day(28), 0, 0),
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -134,7 +140,8 @@ def test_scores_follow_the_path_lengths_and_survive_saving(spark, tmp_path):
 def test_the_anomaly_jobs_agree_with_each_other(spark, medium_dir, tmp_path):
     flagged = by_key(models.detect_anomalies(spark, medium_dir, str(tmp_path)), "obs_id")
     counts = (len(flagged), sum(row.is_anomaly for row in flagged.values()))
-    assert spark.read.csv(f"{tmp_path}/anomaly_counts", header=True, inferSchema=True).first() == counts
+    reported = spark.read.csv(f"{tmp_path}/anomaly_counts", header=True, inferSchema=True)
+    assert reported.first() == counts
 
     sample = by_key(models.anomaly_sample(spark, medium_dir), "obs_id")
     assert len(sample) == 5000

@@ -74,7 +74,9 @@ def test_trailing_windows_longer_than_a_block(rows, within):
 def test_copies_are_dropped_whether_few_or_very_many(rows, copies):
     times = F.when(F.col("id") == 2**62, copies).otherwise(1)
     repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).drop("copy")
-    assert_same_rows(OrderedRows.by(repeated, ORDER, drop_copies=True).rows.toArrow(), rows.toArrow())
+    assert_same_rows(
+        OrderedRows.by(repeated, ORDER, drop_copies=True).rows.toArrow(), rows.toArrow()
+    )
 
 
 def test_result_does_not_depend_on_the_cuts(rows):

@@ -121,7 +121,7 @@ def test_the_feed_is_stored_and_quarantined(spark, messy_dir, tmp_path):
 
 def test_metric_documents_are_read_strictly(spark):
     readable = {
-        '{"m": {"MAE": 1, "MAE": 2.5e1, "mae": 9, "RMSE": "3", "R2": true}}': (25, None, None, None),
+        '{"m": {"MAE": 1, "MAE": 2.5e1, "mae": 9, "RMSE": "3", "R2": true}}': (25, *[None] * 3),
         '{"m": 1, "m": {"R2": -0.5, "MAPE": [1]}}': (None, None, None, -0.5),
         ' {"m": {}}\n': (None, None, None, None),
     }
@@ -136,13 +136,17 @@ def test_metric_documents_are_read_strictly(spark):
         "null",
         "",
     ]
-    documents = small_table(spark, enumerate([*readable, *unreadable, "{}"]), "run_id int, body string")
+    documents = small_table(
+        spark, enumerate([*readable, *unreadable, "{}"]), "run_id int, body string"
+    )
     metrics, set_aside = metric_documents.parse_documents(documents)
     assert [row[2:] for row in metrics.orderBy("run_id").collect()] == list(readable.values())
     assert column(set_aside, "body", ["run_id"]) == unreadable
 
 
-def test_metrics_are_written_as_one_document_in_place_of_the_last(spark, messy_dir, small_dir, tmp_path):
+def test_metrics_are_written_as_one_document_in_place_of_the_last(
+    spark, messy_dir, small_dir, tmp_path
+):
     evaluation.regression_metrics(spark, small_dir, str(tmp_path))
     metrics = evaluation.regression_metrics(spark, messy_dir, str(tmp_path))
     (file,) = (tmp_path / "model_metrics").glob("part-*")

@@ -18,7 +18,7 @@ UPSERTING_JOBS = [
 
 
 def deliver(folder, number):
-    """Add one of two overlapping halves of the streamed tables, so that copies arrive runs apart."""
+    """Add one of two overlapping halves of the streamed tables: copies arrive runs apart."""
     for name, rows in messy_tables().items():
         if name in ("observations", "outside_predictions"):
             half = rows[: len(rows) * 3 // 5] if number == 0 else rows[len(rows) * 2 // 5 :]

@@ -64,7 +64,9 @@ def test_stl_recovers_season_and_trend_despite_spikes(spark):
     for parts in found.values():
         seasonal = parts["seasonal"].to_numpy()
         np.testing.assert_array_equal(seasonal[52:], seasonal[:-52])
-        np.testing.assert_allclose(parts.iloc[:, 4:].sum(axis=1, skipna=False), parts["original"], atol=1e-9)
+        np.testing.assert_allclose(
+            parts.iloc[:, 4:].sum(axis=1, skipna=False), parts["original"], atol=1e-9
+        )
 
 
 def test_dickey_fuller_matches_least_squares_and_tells_noise_from_a_walk(spark):
@@ -85,10 +87,12 @@ def test_dickey_fuller_matches_least_squares_and_tells_noise_from_a_walk(spark):
     estimates, (squares,), *_ = np.linalg.lstsq(design, changes[5:])
     error = np.sqrt(squares / (120 - 8) * np.linalg.inv(design.T @ design)[2, 2])
     critical = -3.45 + 0.02 * 25 / 150
-    assert found["steady"][2:] == pytest.approx((126, 5, estimates[2] / error, critical, 0.01, True))
+    assert found["steady"][2:] == pytest.approx(
+        (126, 5, estimates[2] / error, critical, 0.01, True)
+    )
     assert (found["walk"].p_value > 0.05, found["walk"].is_stationary) == (True, False)
     for name in ("flat", "line", "doubling"):
-        assert (found[name].statistic, found[name].p_value, found[name].is_stationary) == (None,) * 3
+        assert {found[name].statistic, found[name].p_value, found[name].is_stationary} == {None}
     assert "short" not in found
 
 
@@ -108,8 +112,12 @@ def test_arma_fit_recovers_planted_coefficients_whatever_the_padding():
     values = autoregression(0.6, moving)[:, None]
     model, squares = arma.fit(values, (1, 0, 1, 1))
     np.testing.assert_allclose(np.concatenate(model).ravel(), [-0.6, 0.4, -0.3], atol=0.04)
-    np.testing.assert_allclose(arma.from_shocks(arma.to_shocks(values, model), model), values, atol=1e-8)
-    assert arma.fit(np.vstack([np.zeros((77, 1)), values]), (1, 0, 1, 1))[1] == pytest.approx(squares)
+    np.testing.assert_allclose(
+        arma.from_shocks(arma.to_shocks(values, model), model), values, atol=1e-8
+    )
+    assert arma.fit(np.vstack([np.zeros((77, 1)), values]), (1, 0, 1, 1))[1] == pytest.approx(
+        squares
+    )
 
 
 def test_the_stability_test_agrees_with_the_roots():
@@ -188,7 +196,9 @@ def test_smoothing_continues_a_line_and_holds_a_constant(planted):
 
 def test_smoothing_variances_match_simulated_futures(spark):
     growing = 1000 * np.exp(np.cumsum(0.02 + noise(9, deviation=0.04)))
-    fits = by_key(ets.fit_ets(weekly_table(spark, growing=growing, walk=noise(4).cumsum())), "series")
+    fits = by_key(
+        ets.fit_ets(weekly_table(spark, growing=growing, walk=noise(4).cumsum())), "series"
+    )
     assert (fits["growing"].error_type, fits["walk"].error_type) == ("M", "A")
     assert fits["walk"].alpha > 0.85
 
@@ -196,7 +206,9 @@ def test_smoothing_variances_match_simulated_futures(spark):
         level, slope = fit.last_level, fit.last_slope
         for step in range(20):
             expected = level + fit.phi * slope
-            error = noise(step, 200_000, fit.sigma2**0.5) * (expected if fit.error_type == "M" else 1)
+            error = noise(step, 200_000, fit.sigma2**0.5) * (
+                expected if fit.error_type == "M" else 1
+            )
             level, slope = expected + fit.alpha * error, fit.phi * slope + fit.beta * error
             assert np.var(expected + error) == pytest.approx(fit.variance[step], rel=0.02)
 
@@ -216,4 +228,5 @@ def test_forecasts_hold_up_on_held_out_weeks(spark, medium_dir, tmp_path, job):
     assert (mae["mean"] <= 1.25 * mae["last"]).mean() > 0.75
 
     too_short = spark.read.csv(f"{tmp_path}/series_too_short", header=True)
-    assert len(mae) == (train["size"] >= 24).sum() == weekly.groupby(key).ngroups - too_short.count()
+    assert len(mae) == (train["size"] >= 24).sum()
+    assert len(mae) + too_short.count() == weekly.groupby(key).ngroups
