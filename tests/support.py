@@ -152,7 +152,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
 
     for name in exact:
-        assert actual[name].to_pylist() == expected[name].to_pylist(), f"{name} differs"
+        assert actual[name].equals(expected[name]), f"{name} differs"
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls of {name} differ"
         found, wanted = (table[name].drop_null().to_numpy() for table in (actual, expected))

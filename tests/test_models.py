@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.ml import anomalies, clustering, demand_models
 from shelfcast.operators.ml.demand_models import Boosting, Forest, ModelSettings
 from shelfcast.operators.ml.isolation_forest import IsolationForest
-from shelfcast.operators.ml.model_data import FEATURE_SOURCES, model_matrix
+from shelfcast.operators.ml.model_data import FEATURE_SOURCES, MODEL_FEATURES, model_matrix
 from shelfcast.operators.ml.training import Period
 from shelfcast.plans import models, preparation
 from shelfcast.plans.inputs import load_cleaned_facts
@@ -41,6 +41,24 @@ def test_even_small_ensembles_halve_the_error_of_the_mean(spark, medium_dir):
         assert 15 / 23 <= ranking["importance"].sum() <= 1 + 1e-9
 
 
+def test_importance_is_the_share_of_error_removed_and_ignores_the_last_digits(spark):
+    first, second = F.col("id") % 2, F.floor(F.col("id") / 2) % 2
+    demand = 1 + 4 * first + 2 * second
+    features = dict.fromkeys(MODEL_FEATURES, F.lit(0.0)) | {
+        "quarter": first,
+        "is_weekend": second,
+        "fill_rate": demand / (demand + 1e-9),
+    }
+    matrix = spark.range(400).withColumns(features | {"demand": demand, "split": F.lit("train")})
+    stumps = Boosting(n_trees=12, max_depth=1, learning_rate=0.25, row_share=1.0, feature_share=1.0)
+    fitted = demand_models.fit_models(matrix, ModelSettings(Forest(n_trees=20), stumps))
+
+    shares = by_key(demand_models.rank_features(spark, fitted), "model", "feature")
+    for model in fitted:
+        assert shares[model, "quarter"].importance == pytest.approx(0.8, abs=0.02)
+        assert shares[model, "is_weekend"].importance == pytest.approx(0.2, abs=0.02)
+
+
 def test_test_rows_stay_out_of_the_fit_and_boosting_can_be_skipped(spark, tmp_path):
     rows = [observation(at, at, demand=10 if at < 16 else 500) for at in range(20)]
     tables, settings = write_tables(tmp_path, observations=rows), ModelSettings(
