@@ -32,32 +32,37 @@ FILLED_COLUMNS = (
 OUTLIER_DEVIATIONS = 3
 
 
-def clean(facts: DataFrame, spread_like: DataFrame | None = None) -> OrderedRows:
-    """Drop repeated rows, fill missing numbers and clip each product's demand outliers.
+def in_fact_order(facts: DataFrame, spread_like: DataFrame | None = None) -> OrderedRows:
+    """One row per observation, by product, date and id. See ``OrderedRows.by``."""
+    return OrderedRows.by(facts, FACT_ORDER, drop_copies=True, spread_like=spread_like)
+
+
+def clean(facts: OrderedRows) -> OrderedRows:
+    """Fill the missing numbers of facts ``in_fact_order`` and clip each product's demand outliers.
 
     Sales and costs are filled like any other number and are not derived again, so after clipping
-    a day may have sold more than its demand. ``facts`` may hold any subset of the fact columns
-    that includes the order and ``demand``; see ``OrderedRows.by`` for ``spread_like``.
+    a day may have sold more than its demand. Any fact column but ``demand`` may be left out.
     """
-    return fill_missing(facts, spread_like).transform(clip_outliers)
+    return fill_missing(facts).transform(clip_outliers)
 
 
-def fill_missing(facts: DataFrame, spread_like: DataFrame | None = None) -> OrderedRows:
-    """One row per observation, with each number carried forward in fact order.
+def fill_missing(facts: OrderedRows) -> OrderedRows:
+    """Carry each number forward, from one product into the next, and start from its median.
 
-    The carry runs on from one product into the next. Only nulls at the very start of the table
-    have nothing to take, so medians are computed just for the columns that start with one.
+    Only nulls at the very start of the table have nothing earlier to take, so medians are computed
+    just for the columns that start with one.
     """
-    columns = [name for name in FILLED_COLUMNS if name in facts.columns]
-    # One bit per column remembers what was missing, so the filled rows can give the medians too.
-    missing = " + ".join(f"if({name} IS NULL, {2**bit}, 0)" for bit, name in enumerate(columns))
-    numbers = facts.selectExpr(
-        *(f"double({name}) AS {name}" if name in columns else name for name in facts.columns),
-        f"{missing} AS missing",
-    )
-    ordered = OrderedRows.by(numbers, FACT_ORDER, drop_copies=True, spread_like=spread_like)
-    filled = ordered.forward_fill(columns)
+    columns = [name for name in facts.rows.columns if name in FILLED_COLUMNS]
+
+    def as_numbers(rows: DataFrame) -> DataFrame:
+        # A bit per column remembers what was missing, so the filled rows can give the medians too.
+        bits = (f"if({name} IS NULL, {2**bit}, 0)" for bit, name in enumerate(columns))
+        return rows.selectExpr(
+            *(f"double({name}) AS {name}" if name in columns else name for name in rows.columns),
+            f"{' + '.join(bits)} AS missing",
+        )
 
+    filled = facts.transform(as_numbers).forward_fill(columns)
     first = filled.first()
     reported = {
         name: F.when(F.getbit("missing", F.lit(bit)) == 0, F.col(name))
@@ -73,8 +78,7 @@ def fill_within_products(observations: DataFrame) -> DataFrame:
     rows = observations.select(
         "obs_id", "product_id", "date", *MEASURES, _null_count(MEASURES).alias("n_missing")
     )
-    ordered = OrderedRows.by(rows, FACT_ORDER, drop_copies=True)
-    filled = ordered.forward_fill(MEASURES, within=["product_id"]).rows
+    filled = in_fact_order(rows).forward_fill(MEASURES, within=["product_id"]).rows
     n_filled = F.col("n_missing") - _null_count(MEASURES)
     return filled.withColumn("n_filled", n_filled).drop("n_missing")
 

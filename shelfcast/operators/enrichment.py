@@ -12,15 +12,8 @@ PRODUCT_ATTRIBUTES = ("category", "unit_cost", "lead_time_days", "reorder_point"
 
 def build_facts(observations: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """One fact per observation of a listed product and supplier. Nothing is cleaned."""
-    return (
-        observations.transform(join_products, products)
-        .transform(join_suppliers, suppliers)
-        .transform(with_fulfilment)
-        .transform(with_costs)
-        .transform(with_late_delivery)
-        .withColumns(calendar_terms("date"))
-        .select(*FACTS.names)
-    )
+    joined = join_suppliers(join_products(observations, products), suppliers)
+    return with_derived_columns(joined).select(*FACTS.names)
 
 
 def join_products(observations: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,6 +26,16 @@ def join_suppliers(observations: DataFrame, suppliers: DataFrame) -> DataFrame:
     return observations.join(suppliers.select("supplier_id", "reliability_score"), "supplier_id")
 
 
+def with_derived_columns(joined: DataFrame) -> DataFrame:
+    """Add sales, costs, lateness and calendar terms, all of which follow from the row itself."""
+    return (
+        joined.transform(with_fulfilment)
+        .transform(with_costs)
+        .transform(with_late_delivery)
+        .withColumns(calendar_terms("date"))
+    )
+
+
 def with_fulfilment(rows: DataFrame) -> DataFrame:
     """Add ``units_sold`` and the 0/1 flag ``stockout``."""
     demand, stock = F.col("demand"), F.col("inventory_level")

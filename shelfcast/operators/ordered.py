@@ -93,6 +93,10 @@ class OrderedRows:
         in_first_block = self.labelled.where(F.col(_BLOCK) == 0).drop(_BLOCK)
         return in_first_block.orderBy(*self.order).first() or self.rows.orderBy(*self.order).first()
 
+    def select(self, *columns: str) -> OrderedRows:
+        """Keep only ``columns``, which must include the key."""
+        return self.transform(lambda rows: rows.select(*columns, _BLOCK))
+
     def transform(self, step: Callable[..., DataFrame], *arguments: Any) -> OrderedRows:
         """Apply a step that leaves the keys alone and passes on columns it does not know."""
         return replace(self, labelled=step(self.labelled, *arguments))

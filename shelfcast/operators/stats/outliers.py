@@ -51,7 +51,8 @@ def trim_outliers(demands: DataFrame) -> DataFrame:
     """Remove outliers again and again until none is left, and describe what each product keeps.
 
     The rule needs only how often each value occurs, and even a staple product has few distinct
-    values, so nearly every product is finished within one task. The rest take a pass per round.
+    values, so nearly every product is finished within one task. The rest take a Spark pass
+    for each application of the rule.
     """
     counts = with_group_aggregates(
         value_counts(demands, "demand", by=["product_id"]),
@@ -93,7 +94,7 @@ def _trim(values: np.ndarray, frequencies: np.ndarray) -> tuple:
 
 
 def _trim_across_tasks(counts: DataFrame) -> Iterator[DataFrame]:
-    """Yield, round by round, the products from which the rule removed nothing."""
+    """Yield, pass by pass, the products from which the rule removed nothing."""
     value, frequency, mean = F.col("value"), F.col("frequency"), F.col("mean_demand")
     limit = OUTLIER_DEVIATIONS * F.coalesce("std_demand", F.lit(0)) + _TOLERANCE
     is_finished = F.greatest(F.col("max_kept") - mean, mean - F.col("min_kept")) <= limit

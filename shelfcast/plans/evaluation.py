@@ -32,7 +32,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_model_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planning tool to trust for each product, judged on the same test weeks for all."""
+    """The planning tool to trust for each product, compared on the same test weeks for all."""
     return accuracy.choose_best_models(_plan_pairs(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ from shelfcast.functions.dates import utc_day, utc_midnight
 from shelfcast.operators import quality
 from shelfcast.operators.dedup import current_reports, latest_per_key
 from shelfcast.operators.periods import totals_by_product_and_month
-from shelfcast.plans.inputs import FACT_INPUTS, load_observations
+from shelfcast.plans.inputs import FACT_INPUTS, load_fact_inputs, load_observations
 from shelfcast.sources.csv_files import read_foreign_csv
 from shelfcast.sources.feed import parse_feed
 from shelfcast.sources.schemas import DAILY_REPORT, INPUT_TABLES, REPORT_KEY
@@ -62,7 +62,7 @@ def data_quality_report(
     silently lose are written to ``rejected_observations`` with their reasons.
     """
     check_tables(spark, data_dir, *FACT_INPUTS)
-    checked = quality.with_findings(*(read_table(spark, data_dir, name) for name in FACT_INPUTS))
+    checked = quality.with_findings(*load_fact_inputs(spark, data_dir))
     quarantine = f"{output_folder(spark, output_dir)}/rejected_observations"
     publish_parquet(quality.rejected_observations(checked), quarantine)
     return quality.findings_by_warehouse(checked)

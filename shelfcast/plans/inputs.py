@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
-from shelfcast.operators.cleaning import clean
+from shelfcast.operators.cleaning import clean, in_fact_order
 from shelfcast.operators.dedup import distinct_observations
-from shelfcast.operators.enrichment import build_facts
+from shelfcast.operators.enrichment import (
+    build_facts,
+    join_products,
+    join_suppliers,
+    with_derived_columns,
+)
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.policy import REPORT_SOURCES, product_report
 from shelfcast.operators.timeseries.series import ALL_LEVELS, build_series
@@ -29,16 +34,28 @@ def load_demands(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_observations(reported, "product_id", "date", "demand")
 
 
+def load_fact_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Observations, products and suppliers."""
+    return [read_table(spark, data_dir, name) for name in FACT_INPUTS]
+
+
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned fact table, derived on the fly."""
-    return build_facts(*(read_table(spark, data_dir, name) for name in FACT_INPUTS))
+    return build_facts(*load_fact_inputs(spark, data_dir))
+
+
+def load_ordered_facts(spark: SparkSession, data_dir: str, *columns: str) -> OrderedRows:
+    """The key and ``columns`` of the facts, without repeats and in fact order."""
+    observations, products, suppliers = load_fact_inputs(spark, data_dir)
+    joined = join_suppliers(join_products(observations, products), suppliers)
+    # Sales and costs are derived after the rows are ordered, which keeps them out of the shuffle.
+    facts = in_fact_order(joined, spread_like=observations).transform(with_derived_columns)
+    return facts.select(*(name for name in FACTS.names if name in {*FACT_ORDER, *columns}))
 
 
 def load_cleaned_facts(spark: SparkSession, data_dir: str, *columns: str) -> OrderedRows:
     """The cleaned facts. Cleaning stores its result, so name only the ``columns`` you need."""
-    wanted = [name for name in FACTS.names if name in {*FACT_ORDER, "demand", *columns}]
-    facts = load_facts(spark, data_dir).select(*wanted)
-    return clean(facts, spread_like=load_observations(spark, data_dir))
+    return clean(load_ordered_facts(spark, data_dir, "demand", *columns))
 
 
 def load_product_report(

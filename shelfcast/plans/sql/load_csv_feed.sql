@@ -14,7 +14,7 @@ WITH records AS (
         || 'lead_time_actual,defect_rate,shipping_cost'
     )
 ),
-judged AS (
+checked AS (
     SELECT
         line_id,
         coalesce(
@@ -37,4 +37,4 @@ SELECT
     v[4] AS warehouse_id, v[5] AS region, v[6]::BIGINT AS demand, v[7]::BIGINT AS inventory_level,
     v[8]::BIGINT AS units_ordered, v[9]::BIGINT AS lead_time_actual, v[10]::DOUBLE AS defect_rate,
     v[11]::DOUBLE AS shipping_cost
-FROM judged
+FROM checked

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import calendar_terms, cyclical_terms
 from shelfcast.operators import cleaning, encoding, enrichment, features, policy, reports, selection
 from shelfcast.operators.ml.model_data import FEATURE_SOURCES, model_matrix, split_feature_rows
-from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.periods import SERIES_KEY, totals_by_week
 from shelfcast.operators.stats.describe import CORRELATED_COLUMNS
 from shelfcast.operators.stats.regression import with_logs
@@ -16,6 +15,7 @@ from shelfcast.plans.inputs import (
     load_cleaned_facts,
     load_facts,
     load_observations,
+    load_ordered_facts,
     load_product_report,
     load_weekly_series,
 )
@@ -135,8 +135,8 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts' measures with gaps filled as cleaning does, before demand is clipped."""
-    facts = load_facts(spark, data_dir).select(*FACT_ORDER, *MEASURES)
-    return cleaning.fill_missing(facts, spread_like=load_observations(spark, data_dir)).rows
+    filled = cleaning.fill_missing(load_ordered_facts(spark, data_dir, *MEASURES))
+    return filled.rows.select(*FACT_ORDER, *MEASURES)
 
 
 def clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations numbered by product and date, with the last fifth held out."""
     rows = load_observations(spark, data_dir).select(*FACT_ORDER)
-    return selection.split_in_order(OrderedRows.by(rows, FACT_ORDER, drop_copies=True))
+    return selection.split_in_order(cleaning.in_fact_order(rows))
 
 
 def series_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

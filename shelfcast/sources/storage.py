@@ -62,6 +62,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location``, which must exist, is a single file rather than a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).isFile()
+
+
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files in and below ``folder``."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getFileCount()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -53,12 +53,9 @@ def stream_latest_stock(
 ) -> DataFrame:
     """Keep ``current_stock`` per product and warehouse, flagged where it is time to reorder."""
     run = StreamRun(spark, data_dir, output_dir)
-    stock = updates.with_reorder_flag(
-        latest_stock(run.stream("observations")), run.table("products")
-    )
-    table = StoredTable(
-        spark, run.path("current_stock"), stock.schema, ["product_id", "warehouse_id"]
-    )
+    products, key = run.table("products"), ["product_id", "warehouse_id"]
+    stock = updates.with_reorder_flag(latest_stock(run.stream("observations")), products)
+    table = StoredTable(spark, run.path("current_stock"), stock.schema, key)
     run.for_each_batch(stock, table, table.upsert, "update")
     run.finish()
     return table.read()
@@ -94,7 +91,6 @@ def stream_rolling_features(
         updates.demand_rows(run.stream("observations")),
         table,
         lambda batch, rows: table.merge(batch, rows, updates.refresh_features),
-        "append",
     )
     run.finish()
     return table.read().drop("recent")
@@ -113,7 +109,6 @@ def stream_prediction_errors(
         errors,
         table,
         lambda batch, rows: table.merge(batch, updates.daily_errors(rows), updates.pool_errors),
-        "append",
     )
     run.finish()
     return table.read()
@@ -122,7 +117,7 @@ def stream_prediction_errors(
 def stream_anomaly_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each observation to ``scored_observations``, as judged by a saved ``alert_model``.
+    """Append each observation to ``scored_observations``, scored by a saved ``alert_model``.
 
     The first run fits that model on the observations so far. Later runs never refit it.
     """

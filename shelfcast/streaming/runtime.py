@@ -10,13 +10,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.session import core_count, default_settings
 from shelfcast.sources.schemas import INPUT_TABLES
-from shelfcast.sources.small_tables import small_table
-from shelfcast.sources.storage import is_complete, output_folder
+from shelfcast.sources.storage import (
+    file_count,
+    is_complete,
+    is_file,
+    output_folder,
+    scratch_folder,
+)
 from shelfcast.sources.stored_table import BatchLog
 from shelfcast.sources.tables import nan_to_null, read_table, table_path
 
-# A backlog is worked off in at least this many micro-batches, and in no batch more files per core.
-MIN_BATCHES = 3
+# A backlog is cut into this many micro-batches, or into more if a core would get too many files.
+_BATCHES = 3
 _MAX_FILES_PER_CORE = 4
 
 # Copies may arrive any time later, so the ids seen so far are never forgotten. RocksDB keeps that
@@ -50,20 +55,18 @@ class StreamRun:
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, which new files extend.
 
-        A file is the least that a micro-batch can take, so a table that is a single file is first
-        dealt out into several.
+        A file is the least that a micro-batch can take. A table that is a single file cannot grow,
+        and is dealt out into several files by the first run.
         """
-        path = table_path(self.data_dir, name)
-        reader = self.spark.read.schema(INPUT_TABLES[name])
-        files = reader.parquet(path).inputFiles()
-        if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
-            whole, path = reader.parquet(path), f"{self.folder}/arrivals/{name}"
+        path, cores = table_path(self.data_dir, name), core_count(self.spark)
+        if is_file(self.spark, path):
+            path = self.path(f"arrivals/{name}")
             if not is_complete(self.spark, path):
-                rows_per_file = math.ceil(whole.count() / (MIN_BATCHES * core_count(self.spark)))
+                whole = self.table(name)
+                rows_per_file = math.ceil(whole.count() / (_BATCHES * cores))
                 whole.write.option("maxRecordsPerFile", rows_per_file).parquet(path, "overwrite")
-            files = reader.parquet(path).inputFiles()
 
-        per_batch = min(len(files) / MIN_BATCHES, _MAX_FILES_PER_CORE * core_count(self.spark))
+        per_batch = min(file_count(self.spark, path) / _BATCHES, _MAX_FILES_PER_CORE * cores)
         source = self.spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(per_batch)))
         return nan_to_null(source.schema(INPUT_TABLES[name]).parquet(path))
 
@@ -82,16 +85,18 @@ class StreamRun:
         store: Callable[[str, DataFrame], None],
         mode: str = "append",
     ) -> None:
-        """Start calling ``store(batch name, rows)`` for each batch that ``table`` does not have."""
+        """Start calling ``store(batch name, rows)`` for each batch that ``table`` does not have.
+
+        Every batch is first staged in full, because the stream's state advances only as far as a
+        batch is computed. It is read back in the job's session: the stream's own has adaptive
+        execution turned off, and with it the splitting of skewed joins.
+        """
+        staged = f"{scratch_folder(self.spark)}/batch"
 
         def take_in(batch: DataFrame, number: int) -> None:
-            if f"batch-{number}" in table.batches():
-                # Stored just before a stop. Spark still has to compute it to rebuild its state.
-                batch.write.format("noop").mode("append").save()
-                return
-            # A stream's own session has adaptive execution turned off, and with it the splitting of
-            # skewed joins. A union belongs to the session of its first part.
-            store(f"batch-{number}", small_table(self.spark, [], batch.schema).union(batch))
+            batch.write.parquet(staged, mode="overwrite")
+            if f"batch-{number}" not in table.batches():
+                store(f"batch-{number}", self.spark.read.schema(batch.schema).parquet(staged))
 
         name = table.path.rpartition("/")[2]
         self._start(rows.writeStream.outputMode(mode).foreachBatch(take_in), name)

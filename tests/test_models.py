@@ -1,4 +1,4 @@
-"""Models, judged on held-out rows and on planted structure."""
+"""Models, checked on held-out rows and on planted structure."""
 
 import json
 
