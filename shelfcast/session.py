@@ -24,19 +24,34 @@ def create_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            # Takes effect only when Python starts the JVM, whose default heap cannot hold a forest.
+            "spark.driver.memory": "8g",
             # The jobs build wide expressions and repeat them from one pass to the next.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        set_unless_chosen(spark, "spark.sql.shuffle.partitions", str(core_count(spark)))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def set_unless_chosen(spark: SparkSession, key: str, value: str) -> None:
+    """Apply a setting that the session has left at Spark's default."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
     """Have adaptive execution split hot join keys, unless the session has chosen otherwise."""
-    if spark.conf.get(_ALWAYS_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_ALWAYS_SPLIT_SKEWED_JOINS, "true")
+    set_unless_chosen(spark, _ALWAYS_SPLIT_SKEWED_JOINS, "true")
 
 
 def core_count(spark: SparkSession) -> int:

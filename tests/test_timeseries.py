@@ -213,6 +213,42 @@ def test_smoothing_variances_match_simulated_futures(spark):
             assert np.var(expected + error) == pytest.approx(fit.variance[step], rel=0.02)
 
 
+@pytest.fixture(scope="module")
+def awkward(spark):
+    """Series that invite singular equations, overflow or empty neighbourhoods, in three lengths."""
+    shapes = {
+        "step": 500 * (WEEKS > 60),
+        "gap": (80 + noise(11, deviation=2)) * (abs(WEEKS - 70) > 45),
+        "first week only": 9 * (WEEKS == 0),
+        "starts in test": 9 * (WEEKS > 170),
+        "alternating": 1 + 40 * (WEEKS % 2),
+        "summer only": 70 * (WEEKS % 52 < 13),
+        "negative": -50 + noise(12),
+        "fading to one": 1 + 1e6 * 0.7**WEEKS,
+        "exploding": 1.2**WEEKS,
+        "huge": 1e18 + 1e4 * noise(13),
+        "one typo": 5 + 1e15 * (WEEKS == 20),
+    }
+    lengths = (30, 132, 210)
+    series = {f"{name} {n}": values[:n] for name, values in shapes.items() for n in lengths}
+    return weekly_table(spark, **series)
+
+
+@pytest.mark.parametrize("fit", [arima.fit_arima, ets.fit_ets])
+def test_no_series_is_too_awkward_to_forecast(awkward, fit):
+    found = per_series(forecasts.forecast_rows(fit(awkward)))
+    assert len(found) == 33
+    for name, forecast in found.items():
+        bounds = forecast[["lo95", "lo80", "mean", "hi80", "hi95"]].to_numpy()
+        assert np.isfinite(bounds).all() and (np.diff(bounds) >= 0).all(), name
+
+
+def test_trends_of_awkward_series_stay_smooth(awkward):
+    for name, parts in per_series(smoothing.decompose(awkward)).items():
+        original, trend = (np.abs(np.diff(parts[part], 2)).mean() for part in ("original", "trend"))
+        assert trend <= 0.05 * original + 1e-6, name
+
+
 @pytest.mark.parametrize("job", [forecasting.arima_forecast, forecasting.ets_forecast])
 def test_forecasts_hold_up_on_held_out_weeks(spark, medium_dir, tmp_path, job):
     key = ["level", "series"]
