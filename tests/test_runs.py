@@ -1,12 +1,13 @@
 """The jobs that chain many others, and the command line."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from shelfcast import cli
-from shelfcast.catalog import sql_definitions
+from shelfcast.catalog import JOBS, sql_definitions
 from shelfcast.plans import forecasting, studies
 from shelfcast.sources.csv_files import read_csv
 from tests.support import assert_same_rows, by_key, duckdb_over, observation, write_tables
@@ -99,7 +100,11 @@ def test_one_failing_study_does_not_stop_the_other(spark, tmp_path, monkeypatch)
     ]
 
 
-def test_the_help_describes_every_job(capsys):
+def test_the_help_and_the_manual_describe_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    assert "stockout_runs\n      Every unbroken run" in capsys.readouterr().out
+    help_text = capsys.readouterr().out
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name, job in JOBS.items():
+        assert job.__doc__.splitlines()[0] in help_text
+        assert f"### {name}\n" in manual or f"- `{name}`" in manual
