@@ -17,6 +17,7 @@ from shelfcast.operators.features import PAST_DAY_FEATURES, by_calendar_day, wit
 from shelfcast.operators.ml.training import Period, assembler, training_set
 from shelfcast.operators.selection import SEED
 from shelfcast.session import run_together
+from shelfcast.sources.schemas import REPORT_KEY
 from shelfcast.sources.small_tables import small_table
 
 _N_TREES = 20
@@ -74,8 +75,10 @@ def fit_demand_model(history: DataFrame) -> PipelineModel:
         statement="SELECT *, greatest(expected_multiple * usual, 0) AS prediction FROM __THIS__"
     )
     multiple = F.least(F.col("demand") / F.col("usual"), F.lit(_LARGEST_MULTIPLE))
-    examples = derive.transform(history).select("usual", *inputs, multiple.alias("multiple"))
-    with training_set(examples, similar_by=["day_of_week"]) as rows:
+    examples = derive.transform(history).select(
+        *REPORT_KEY, "usual", *inputs, multiple.alias("multiple")
+    )
+    with training_set(examples, REPORT_KEY, similar_by=["day_of_week"]) as rows:
         fitted = Pipeline(stages=[assembler(["usual", *inputs]), forest]).fit(rows)
     return PipelineModel([derive, *fitted.stages, scale_back])
 
@@ -93,12 +96,12 @@ def validate_depths(
 
     def validate(fold: int) -> list[tuple]:
         start, end = (period.block_start(block, n_folds + 1) for block in (fold, fold + 1))
-        train = features.where(day < start).select("demand", *PAST_DAY_FEATURES)
+        train = features.where(day < start).select(*REPORT_KEY, "demand", *PAST_DAY_FEATURES)
         valid = to_vectors.transform(features.where((day >= start) & (day < end)))
         n_train, mean = train.agg(F.count("*"), F.avg(demand)).first()
         if not n_train or valid.isEmpty():
             return []
-        with training_set(train, similar_by=["mean_7d"]) as cached:
+        with training_set(train, REPORT_KEY, similar_by=["mean_7d"]) as cached:
             for depth in depths:
                 forest = RandomForestRegressor(
                     labelCol="demand",
@@ -156,7 +159,7 @@ def stockout_examples(reports: DataFrame) -> DataFrame:
             }
         )
         .dropna(subset=["stockout", "stockout_next"])
-        .select("product_id", "warehouse_id", "date", "stockout_next", *_RISK_FEATURES)
+        .select(*REPORT_KEY, "stockout_next", *_RISK_FEATURES)
         .fillna(_MISSING, list(_RISK_FEATURES))
     )
 
@@ -171,8 +174,7 @@ def with_stockout_risk(history: DataFrame, examples: DataFrame) -> DataFrame:
     forest = RandomForestClassifier(
         labelCol="stockout_next", numTrees=_N_TREES, maxDepth=7, seed=SEED
     )
-    labelled = history.select("stockout_next", *_RISK_FEATURES)
-    with training_set(labelled, similar_by=["days_of_cover"]) as rows:
+    with training_set(history, REPORT_KEY, similar_by=["days_of_cover"]) as rows:
         model = Pipeline(stages=[assembler(_RISK_FEATURES), forest]).fit(rows)
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(examples).select(*examples.columns, risk.alias("risk"))

@@ -155,3 +155,27 @@ def due_for_reorder(stock: DataFrame, report: DataFrame) -> DataFrame:
             F.when(daily_demand > 0, level / daily_demand).alias("days_of_cover"),
         )
     )
+
+
+def overstocked(stock: DataFrame, report: DataFrame) -> DataFrame:
+    """The rows of ``latest_stock`` above the reorder point plus one order.
+
+    That is the most the policy would ever hold, so what lies beyond it only ties up money.
+    """
+    ceiling = F.col("opt_reorder_point") + F.col("eoq")
+    excess = F.col("inventory_level") - ceiling
+    return (
+        stock.join(report, "product_id")
+        .where(excess > _REORDER_TOLERANCE)
+        .select(
+            "product_id",
+            "warehouse_id",
+            F.col("date").alias("as_of"),
+            "inventory_level",
+            ceiling.alias("max_stock"),
+            excess.alias("excess_units"),
+            (excess * F.col("unit_cost")).alias("excess_value"),
+            (excess * F.col("holding_cost_pu")).alias("annual_holding_cost"),
+            F.try_divide(excess, "avg_daily_demand").alias("days_to_clear"),
+        )
+    )

@@ -14,6 +14,11 @@ _PLACE = ("product_id", "warehouse_id")
 SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 _TIE_TOLERANCE = 1e-9
 
+# The limits of Syntetos, Boylan and Croston (2005): the mean number of days per day with demand,
+# and the squared coefficient of variation of the sizes of demand.
+_RARE_FROM = 1.32
+_UNEVEN_FROM = 0.49
+
 
 def find_stockout_runs(reports: DataFrame, products: DataFrame) -> DataFrame:
     """Every unbroken run of stockout days, with the demand lost and its cost."""
@@ -86,6 +91,28 @@ def backtest_reorder_points(reports: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def classify_demand_patterns(reports: DataFrame) -> DataFrame:
+    """Class each place by how rarely its reported days have demand, and how much that varies."""
+    size = F.when(F.col("demand") > 0, F.col("demand"))
+    is_rare, is_uneven = F.col("interval_days") >= _RARE_FROM, F.col("size_cv2") >= _UNEVEN_FROM
+    pattern = (
+        F.when(F.isnull("size_cv2"), "too little demand")
+        .when(is_rare & is_uneven, "lumpy")
+        .when(is_rare, "intermittent")
+        .when(is_uneven, "erratic")
+        .otherwise("smooth")
+    )
+    return (
+        reports.groupBy(*_PLACE)
+        .agg(
+            F.count("demand").alias("n_days"),
+            F.try_divide(F.count("demand"), F.count(size)).alias("interval_days"),
+            (F.var_samp(size) / F.avg(size) ** 2).alias("size_cv2"),
+        )
+        .withColumn("pattern", pattern)
+    )
+
+
 def fit_simple_smoothing(reports: DataFrame) -> DataFrame:
     """Simple exponential smoothing with the weight that predicts best, the smallest on a tie."""
     histories = (

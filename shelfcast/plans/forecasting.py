@@ -1,6 +1,7 @@
 """Studies and forecasts of weekly demand, in total and by category, warehouse and product."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.dedup import current_reports
 from shelfcast.operators.stock_history import fit_simple_smoothing
@@ -58,6 +59,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.compare_fits(weekly, fits)
 
 
+def forecast_residual_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the chosen ARIMA model has left structure in its errors, by the Ljung-Box test."""
+    fits = arima.fit_arima(materialize(load_weekly_series(spark, data_dir)))
+    return stationarity.ljung_box(fits, F.expr("p + q + seasonal_p + seasonal_q"))
+
+
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of three simple forecasts from every past week: the bar for fitted models."""
     return forecasts.backtest_baselines(load_weekly_series(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
 from shelfcast.operators import stock_history
 from shelfcast.operators.dedup import current_reports, latest_stock
-from shelfcast.operators.policy import due_for_reorder, sweep_service_levels
+from shelfcast.operators.policy import due_for_reorder, overstocked, sweep_service_levels
 from shelfcast.plans.inputs import load_observations, load_product_report
 from shelfcast.sources.csv_files import publish_csv
 from shelfcast.sources.storage import output_folder
@@ -32,6 +32,18 @@ def reorder_list(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_PO
     return due_for_reorder(stock, load_product_report(spark, data_dir, policy))
 
 
+def excess_stock(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Where the latest stock is more than the policy would ever hold, and what that costs."""
+    stock = latest_stock(load_observations(spark, data_dir))
+    return overstocked(stock, load_product_report(spark, data_dir, policy))
+
+
+def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth, erratic, intermittent or lumpy demand; the safety stock formula suits the first."""
+    reports = current_reports(load_observations(spark, data_dir), "demand")
+    return stock_history.classify_demand_patterns(reports)
+
+
 def service_level_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock and holding cost that 90%, 95% and 99% service would take, against today's."""
     return sweep_service_levels(load_product_report(spark, data_dir))

@@ -63,6 +63,9 @@ def _observations(chance: random.Random) -> list[dict]:
                 rows.append(_report(chance, next(ids), offset, product_id, warehouse_id))
     # The very first row in fact order has nothing to take its values from.
     rows.append(observation(next(ids), -1, product_id="", **dict.fromkeys(MEASURES)))
+    rows.append(
+        observation(next(ids), 300, product_id="staple", warehouse_id="X", inventory_level=9000)
+    )
     rows += chance.sample(rows, 60) + [rows[500]] * 400
     chance.shuffle(rows)
     return rows

@@ -66,6 +66,11 @@ def test_students_t_lies_between_cauchy_and_normal(statistic):
     assert distributions.t_two_sided(statistic, 1e13) == pytest.approx(normal, rel=1e-5, abs=1e-12)
 
 
+@pytest.mark.parametrize(("df", "critical"), [(1, 3.841459), (10, 18.307038), (30, 43.772972)])
+def test_the_chi_square_tail_at_its_five_percent_points(df, critical):
+    assert distributions.chi_square_upper_tail(critical, df) == pytest.approx(0.05, abs=1e-6)
+
+
 @pytest.mark.parametrize(("df", "expected"), [(1, 12.706205), (10, 2.228139), (120, 1.979930)])
 def test_critical_values_of_t(df, expected):
     assert distributions.t_critical(0.95, df) == pytest.approx(expected, abs=1e-6)

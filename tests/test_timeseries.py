@@ -186,6 +186,21 @@ def test_a_first_order_autoregression_matches_its_closed_form(planted, arima_mod
     np.testing.assert_allclose(column(forecast, "hi95", ["step"]), mean + 1.959964 * deviation)
 
 
+def test_ljung_box_finds_what_a_model_without_coefficients_leaves(planted, arima_models):
+    def check(models):
+        fits = arima.fit_arima(planted, models)
+        return by_key(stationarity.ljung_box(fits, fits.p + fits.seasonal_p), "series")
+
+    too_simple, chosen = check(arima.choose_models(planted, max_order=0)), check(arima_models)
+    errors = np.array(column(planted.where("series = 'persistent'"), "total_demand", ["week"]))
+    errors = errors[:168] - errors[:168].mean()
+    terms = [(errors[k:] @ errors[:-k] / (errors @ errors)) ** 2 / (168 - k) for k in range(1, 34)]
+    assert too_simple["persistent"].statistic == pytest.approx(168 * 170 * sum(terms))
+    assert too_simple["persistent"].is_white_noise is False
+    assert chosen["persistent"].is_white_noise is True
+    assert chosen["flat"][-3:] == (None, None, None)
+
+
 def test_smoothing_continues_a_line_and_holds_a_constant(planted):
     found = per_series(forecasts.forecast_rows(ets.fit_ets(planted)))
     assert "short" not in found
