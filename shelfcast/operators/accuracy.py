@@ -12,7 +12,7 @@ from shelfcast.functions.arithmetic import (
     sum_or_zero,
 )
 from shelfcast.functions.dates import WEEKS_PER_YEAR
-from shelfcast.operators.dedup import distinct_observations, latest_per_key
+from shelfcast.operators.dedup import latest_per_key
 from shelfcast.operators.periods import SERIES_KEY
 from shelfcast.operators.selection import leading_rows
 from shelfcast.sources.schemas import FACT_ORDER
@@ -41,8 +41,9 @@ def pair_predictions(predictions: DataFrame, observations: DataFrame, *columns:
         .agg(floor_at_zero(F.max_by("prediction", "prediction_id")).alias("prediction"))
         .where(F.isnotnull("prediction"))
     )
-    actuals = distinct_observations(observations.where(F.isnotnull("demand")), *columns, "demand")
-    return latest.join(actuals, "obs_id")
+    actuals = observations.where(F.isnotnull("demand")).select("obs_id", *columns, "demand")
+    # Dropping copies by id alone leaves the observations partitioned as the join needs them.
+    return latest.join(actuals.dropDuplicates(["obs_id"]), "obs_id")
 
 
 def measure_predictions(pairs: DataFrame) -> DataFrame:

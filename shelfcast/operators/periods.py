@@ -143,11 +143,24 @@ def every_product_every_day(observations: DataFrame, products: DataFrame) -> Dat
         .groupBy("product_id", "date")
         .agg(F.count("*").alias("n_warehouses"), *(F.sum(name).alias(name) for name in measures))
     )
-    calendar = observations.agg(F.sequence(F.min("date"), F.max("date"))).scalar()
-    # Each product grows into a row per day, so the products are spread out first.
-    spine = (
-        products.repartition(shuffle_width(products.sparkSession), "product_id")
-        .select("product_id", calendar.alias("days"))
-        .select("product_id", F.explode("days").alias("date"))
+    first_day, last_day = observations.agg(F.min("date"), F.max("date")).first()
+
+    # Each reported day covers the gap after it, and a product's first one the gap before it too.
+    # The dense rows thus arise in the last step and are never shuffled.
+    days = Window.partitionBy("product_id").orderBy("date")
+    start = F.when(F.row_number().over(days) == 1, F.lit(first_day)).otherwise(F.col("date"))
+    end = F.coalesce(F.date_sub(F.lead("date").over(days), 1), F.lit(last_day))
+    is_reported = F.col("day") == F.col("date")
+    return (
+        products.select("product_id")
+        .repartition(shuffle_width(products.sparkSession), "product_id")
+        .join(reported, "product_id", "left")
+        .withColumns({"start": start, "end": end})
+        .withColumn("day", F.explode(F.sequence("start", "end")))
+        .select(
+            "product_id",
+            F.col("day").alias("date"),
+            F.when(is_reported, F.col("n_warehouses")).otherwise(0).alias("n_warehouses"),
+            *(F.when(is_reported, F.col(name)).alias(name) for name in measures),
+        )
     )
-    return spine.join(reported, ["product_id", "date"], "left").fillna(0, "n_warehouses")

@@ -49,7 +49,8 @@ def test_importance_is_the_share_of_error_removed_and_ignores_the_last_digits(sp
         "is_weekend": second,
         "fill_rate": demand / (demand + 1e-9),
     }
-    matrix = spark.range(400).withColumns(features | {"demand": demand, "split": F.lit("train")})
+    others = {"obs_id": F.col("id"), "demand": demand, "split": F.lit("train")}
+    matrix = spark.range(400).withColumns(features | others)
     stumps = Boosting(n_trees=12, max_depth=1, learning_rate=0.25, row_share=1.0, feature_share=1.0)
     fitted = demand_models.fit_models(matrix, ModelSettings(Forest(n_trees=20), stumps))
 
