@@ -34,7 +34,7 @@ _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 100
 _MAX_SAMPLES = 1_000_000
 
-_BLOCK = "_block"
+BLOCK = "_block"
 _CARRIED = "_carried"
 
 # A key as JSON values by column name; a column that is left out is null.
@@ -63,6 +63,7 @@ class OrderedRows:
         order: Sequence[str],
         drop_copies: bool = False,
         spread_like: DataFrame | None = None,
+        min_block_rows: int | None = None,
     ) -> OrderedRows:
         """Cut ``rows`` into blocks at keys drawn from a sample.
 
@@ -73,9 +74,10 @@ class OrderedRows:
                 this takes a shuffle of its own only if they are enough to overload a block.
             spread_like: A table whose keys are spread like those of ``rows`` and are cheaper to
                 count and sample.
+            min_block_rows: In place of ``MIN_BLOCK_ROWS``, for rows that are unusually costly.
         """
         keys = (rows if spread_like is None else spread_like).select(*order)
-        cuts, has_many_copies = _choose_cuts(keys)
+        cuts, has_many_copies = _choose_cuts(keys, min_block_rows or MIN_BLOCK_ROWS)
         if drop_copies and has_many_copies:
             rows = rows.distinct()
         cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema))
@@ -86,16 +88,16 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
-        return self.labelled.drop(_BLOCK)
+        return self.labelled.drop(BLOCK)
 
     def first(self) -> Row | None:
         """The first row in order. Unless the first block is empty, only that block is read."""
-        in_first_block = self.labelled.where(F.col(_BLOCK) == 0).drop(_BLOCK)
+        in_first_block = self.labelled.where(F.col(BLOCK) == 0).drop(BLOCK)
         return in_first_block.orderBy(*self.order).first() or self.rows.orderBy(*self.order).first()
 
     def select(self, *columns: str) -> OrderedRows:
         """Keep only ``columns``, which must include the key."""
-        return self.transform(lambda rows: rows.select(*columns, _BLOCK))
+        return self.transform(lambda rows: rows.select(*columns, BLOCK))
 
     def transform(self, step: Callable[..., DataFrame], *arguments: Any) -> OrderedRows:
         """Apply a step that leaves the keys alone and passes on columns it does not know."""
@@ -137,16 +139,16 @@ class OrderedRows:
 
         Each block borrows the ``reach`` rows before it for the length of the window.
         """
-        newest_first = Window.partitionBy(_BLOCK).orderBy(*map(F.desc, self.order))
+        newest_first = Window.partitionBy(BLOCK).orderBy(*map(F.desc, self.order))
         tails = (
-            self.labelled.where(self._group_crosses_cut(F.col(_BLOCK), within))
+            self.labelled.where(self._group_crosses_cut(F.col(BLOCK), within))
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") <= reach)
-            .groupBy(_BLOCK)
+            .groupBy(BLOCK)
             .agg(F.sort_array(F.collect_list(F.struct(*self.order, *reads))).alias(_CARRIED))
         )
         carried = self._hand_on(tails, lambda earlier, own: (earlier + own)[-reach:], within)
-        borrowed = carried.select(_BLOCK, F.inline(_CARRIED), F.lit(True).alias("_borrowed"))
+        borrowed = carried.select(BLOCK, F.inline(_CARRIED), F.lit(True).alias("_borrowed"))
         extended = (
             self._partition(self.labelled.unionByName(borrowed, allowMissingColumns=True))
             .withColumns(dict(columns(self._window(within))))
@@ -173,19 +175,19 @@ class OrderedRows:
         rows = self.labelled if self.is_partitioned else self._partition(self.labelled)
         stored = materialize(rows.withColumns(columns))
 
-        ends = stored.where(F.col("_is_last") & self._group_crosses_cut(F.col(_BLOCK), within))
+        ends = stored.where(F.col("_is_last") & self._group_crosses_cut(F.col(BLOCK), within))
         carried = self._hand_on(
-            ends.select(_BLOCK, F.struct(*aggregates).alias(_CARRIED)),
+            ends.select(BLOCK, F.struct(*aggregates).alias(_CARRIED)),
             lambda earlier, own: {name: combine(earlier[name], own[name]) for name in own},
             within,
         )
-        continues = self._group_crosses_cut(F.col(_BLOCK) - 1, within)
+        continues = self._group_crosses_cut(F.col(BLOCK) - 1, within)
         whole = {
             name: combine_sql.format(earlier=f"{_CARRIED}.`{name}`", own=f"`{name}`")
             for name in aggregates
         }
         completed = (
-            stored.join(F.broadcast(carried), _BLOCK, "left")
+            stored.join(F.broadcast(carried), BLOCK, "left")
             .withColumn(_CARRIED, F.when(continues, F.col(_CARRIED)))
             .selectExpr(*(f"{whole.get(name, f'`{name}`')} AS `{name}`" for name in stored.columns))
         )
@@ -195,7 +197,7 @@ class OrderedRows:
         self, ends: DataFrame, combine: Callable[[Any, Any], Any], within: Sequence[str]
     ) -> DataFrame:
         """From what each block ends with, one row per block, work out what each starts with."""
-        end_of = {row[_BLOCK]: row.asDict(recursive=True)[_CARRIED] for row in ends.collect()}
+        end_of = {row[BLOCK]: row.asDict(recursive=True)[_CARRIED] for row in ends.collect()}
         so_far: dict[tuple, Any] = {}
         starts = []
         for block, cut in enumerate(self.cuts):
@@ -228,19 +230,19 @@ class OrderedRows:
     def _partition(self, rows: DataFrame) -> DataFrame:
         """Deal the blocks out to the tasks in turn; hashing them would leave some with more."""
         n_tasks = min(len(self.cuts) + 1, shuffle_width(rows.sparkSession))
-        return rows.repartitionById(n_tasks, _BLOCK)
+        return rows.repartitionById(n_tasks, BLOCK)
 
     def _window(self, within: Sequence[str]) -> WindowSpec:
         if tuple(within) != self.order[: len(within)]:
             raise ValueError(f"{within} must be leading columns of the order {self.order}")
-        return Window.partitionBy(_BLOCK, *within).orderBy(*self.order[len(within) :])
+        return Window.partitionBy(BLOCK, *within).orderBy(*self.order[len(within) :])
 
 
-def _choose_cuts(keys: DataFrame) -> tuple[list[Cut], bool]:
+def _choose_cuts(keys: DataFrame, min_block_rows: int) -> tuple[list[Cut], bool]:
     """Evenly spaced keys of a bounded sample, and whether repeats in it would fill a block."""
     n_rows = keys.count()
     most = min(_BLOCKS_PER_TASK * shuffle_width(keys.sparkSession), MAX_BLOCKS)
-    n_blocks = min(math.ceil(n_rows / MIN_BLOCK_ROWS), most)
+    n_blocks = min(math.ceil(n_rows / min_block_rows), most)
     if n_blocks < 2:
         return [], False
 
@@ -273,4 +275,4 @@ def _with_block_numbers(
         reached = key >= F.get(cut_array, further - 1)
         rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
     # Filters on the block stop at this generator. Pushed further, they would triple at each step.
-    return rows.withColumn(_BLOCK, F.explode(F.array(passed))).drop("_key", "_passed")
+    return rows.withColumn(BLOCK, F.explode(F.array(passed))).drop("_key", "_passed")

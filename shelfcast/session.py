@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -81,7 +82,7 @@ def run_together[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}

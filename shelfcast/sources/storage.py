@@ -1,27 +1,24 @@
 """Folders on the cluster's shared storage, and intermediate tables kept there."""
 
 import logging
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import is_local
-
 log = logging.getLogger(__name__)
 
+# The scratch folders made inside the innermost ``releasing_scratch`` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
-    return context.getCheckpointDir()
+    """The folder that every executor can reach: ``spark.checkpoint.dir``, or else the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -32,23 +29,45 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage, which is removed when the application ends."""
+    """A new folder on shared storage, which is removed at the latest when the application ends."""
     folder = _new_path(spark, "scratch")
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders and intermediate tables made in it."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table on shared storage.
 
     Unlike a cache the table outlives lost executors, and unlike ``checkpoint()`` it lets later
     passes read only the columns they need and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and release the tables that it made on the way."""
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with releasing_scratch(spark):
+        rows = compute()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
