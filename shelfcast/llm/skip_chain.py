@@ -173,10 +173,16 @@ def _words(tokens: Tokens, vocabulary: np.ndarray) -> np.ndarray:
 
 
 def _cues(tokens: Tokens, vocabulary: np.ndarray, is_introduction: np.ndarray) -> np.ndarray:
+    """Which words announce entities on their own, unlike the "by" of "written by"."""
     word, n_words = _words(tokens, vocabulary) * (tokens.shape != SYMBOL), len(vocabulary) + 1
-    beside = [np.bincount(word, tokens.shifted(is_introduction, -at), n_words) for at in _WORD_PLACES]
-    by_chance = np.bincount(word, minlength=n_words) * is_introduction.mean()
-    return np.max(beside, axis=0) > _CUE_LIFT * (by_chance + 1)
+    announces = [tokens.shifted(is_introduction, -place) for place in _WORD_PLACES]
+
+    def stands_out(words: np.ndarray) -> np.ndarray:
+        beside = np.max([np.bincount(words, flags, n_words) for flags in announces], axis=0)
+        by_chance = np.bincount(words, minlength=n_words) * is_introduction.mean()
+        return beside > _CUE_LIFT * (by_chance + 1)
+
+    return stands_out(word * ~tokens.shifted(stands_out(word)[word], -1))
 
 
 def _capitals_in_a_row(tokens: Tokens, direction: int) -> np.ndarray:
