@@ -267,12 +267,12 @@ def _choose_cuts(keys: DataFrame, min_block_rows: int) -> tuple[list[Cut], bool]
 def _with_block_numbers(
     rows: DataFrame, order: Sequence[str], cut_array: Column, n_cuts: int
 ) -> DataFrame:
-    """Count the cuts at or before each row's key, by bisection."""
-    rows = rows.withColumns({"_key": F.struct(*order), "_passed": F.lit(0)})
-    key, passed = F.col("_key"), F.col("_passed")
-    for bit in reversed(range(n_cuts.bit_length())):
-        further = passed + 2**bit
-        reached = key >= F.get(cut_array, further - 1)
-        rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
-    # Filters on the block stop at this generator. Pushed further, they would triple at each step.
-    return rows.withColumn(BLOCK, F.explode(F.array(passed))).drop("_key", "_passed")
+    """Count the cuts at or before each row's key, in a bisection loop that names them once."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.struct(*order) >= F.get(cut_array, passed + step - 1)
+        return F.when(reached, passed + step).otherwise(passed)
+
+    steps = F.lit([2**bit for bit in reversed(range(n_cuts.bit_length()))]).cast("array<int>")
+    # Filters on the block stop at this generator, instead of repeating the search further down.
+    return rows.withColumn(BLOCK, F.explode(F.array(F.aggregate(steps, F.lit(0), advance))))

@@ -4,15 +4,14 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
-# The scratch folders made inside the innermost ``releasing_scratch`` block.
-_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+# A thread's local property: the folder of its innermost ``releasing_scratch`` block.
+_SCRATCH_PARENT = "shelfcast.scratch.parent"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,27 +29,33 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage, which is removed at the latest when the application ends."""
-    folder = _new_path(spark, "scratch")
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PARENT)
+    folder = f"{parent}/{uuid.uuid4().hex}" if parent else _new_path(spark, "scratch")
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    _made_in_block.get([]).append(folder)
+    if not parent:
+        file_system.deleteOnExit(path)
     return folder
 
 
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of a block, the scratch folders and intermediate tables made in it."""
-    made: list[str] = []
-    outer = _made_in_block.set(made)
+    context = spark.sparkContext
+    outer, own = context.getLocalProperty(_SCRATCH_PARENT), scratch_folder(spark)
+    context.setLocalProperty(_SCRATCH_PARENT, own)
     try:
         yield
     finally:
-        _made_in_block.reset(outer)
-        for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.cancelDeleteOnExit(path)
-            file_system.delete(path, True)
+        context.setLocalProperty(_SCRATCH_PARENT, outer)
+        remove_own_folder(spark, own)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made. It must never be given any other."""
+    file_system, path = _locate(spark, folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -71,6 +76,16 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for the length of a block. Tables made inside the block outlive it."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield publish_parquet(rows, f"{folder}/rows")
+    finally:
+        remove_own_folder(rows.sparkSession, folder)
+
+
 def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a table in place of an earlier one and return it as read back."""
     rows.write.mode("overwrite").parquet(path)
@@ -95,6 +110,19 @@ def file_count(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getFileCount()
 
 
+def byte_count(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in and below a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def file_version(spark: SparkSession, location: str) -> str:
+    """A name that changes whenever the file is written again."""
+    file_system, path = _locate(spark, location)
+    status = file_system.getFileStatus(path)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
