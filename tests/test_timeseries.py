@@ -69,6 +69,30 @@ def test_stl_recovers_season_and_trend_despite_spikes(spark):
         )
 
 
+def roughness(values):
+    return np.abs(np.diff(values, 2)).mean()
+
+
+def test_stl_keeps_a_spike_out_of_the_season_and_smooths_over_a_step(spark):
+    step = 100 + 100 * (WEEKS >= 105)
+    weekly = weekly_table(spark, step=step, spiked=step + 200 * (WEEKS == 30))
+    found = per_series(smoothing.decompose(weekly))
+    assert found["spiked"]["remainder"].iloc[30] == pytest.approx(200, abs=10)
+    assert found["spiked"]["seasonal"].iloc[30] == pytest.approx(0, abs=5)
+    for parts in found.values():
+        assert roughness(parts["trend"]) <= 0.05 * roughness(parts["original"])
+
+
+def test_stl_explains_the_supplied_series_with_smooth_trends(spark, medium_dir):
+    decomposed = forecasting.stl_decompose(spark, medium_dir).toArrow().to_pandas()
+    is_explained = []
+    for _, parts in decomposed.sort_values("week").groupby(["level", "series"]):
+        assert roughness(parts["trend"]) <= 0.05 * roughness(parts["original"]) + 1e-6
+        detrended = parts["original"] - parts["trend"]
+        is_explained.append(parts["remainder"].abs().median() <= 0.9 * detrended.abs().median())
+    assert len(is_explained) >= 20 and np.mean(is_explained) >= 0.5
+
+
 def test_dickey_fuller_matches_least_squares_and_tells_noise_from_a_walk(spark):
     steady = noise(3, 126).round()
     weekly = weekly_table(
@@ -145,6 +169,14 @@ def arima_models(planted):
     return materialize(arima.choose_models(planted))
 
 
+def test_every_order_whose_lags_exist_is_tried(planted, arima_models):
+    models = by_key(arima_models, "series")
+    assert (models["seasonal"].seasonal_d, models["seasonal"].n_orders_tried) == (1, 96)
+    assert models["flat"].n_orders_tried == 21
+    candidates = arima.score_candidates(planted.where("series = 'seasonal'"))
+    assert not candidates.where("greatest(seasonal_p, seasonal_q) = 2").isEmpty()
+
+
 def test_the_search_finds_the_planted_differences(arima_models):
     models = by_key(arima_models, "series")
     assert "short" not in models
