@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from shelfcast.catalog import JOBS
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
+from shelfcast.operators.ml.anomalies import ANOMALY_FEATURES, CONTAMINATION
 from shelfcast.operators.ml.demand_models import Boosting, Forest, ModelSettings
 from shelfcast.session import create_session
 from shelfcast.sources.schemas import INPUT_TABLES
@@ -40,11 +42,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _options(arguments: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments that jobs may take."""
     boosting = Boosting(n_trees=arguments.boosted_trees) if arguments.boosted_trees else None
+    forest = Forest(n_trees=arguments.forest_trees)
     return {
         "output_dir": arguments.output,
         "reuse_facts": arguments.reuse_facts,
         "management_report": not arguments.skip_management_report,
-        "settings": ModelSettings(Forest(n_trees=arguments.forest_trees), boosting),
+        "settings": ModelSettings(forest, boosting, arguments.target, arguments.test_share),
+        "features": arguments.anomaly_features,
+        "contamination": arguments.contamination,
+        "multi_line": arguments.multi_line,
         "policy": Policy(arguments.order_cost, arguments.holding_rate, arguments.service_factor),
         "product_id": arguments.product,
     }
@@ -67,6 +73,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--product", help="the one product to give monthly demand for")
     add("--forest-trees", type=int, default=Forest.n_trees, help="default %(default)s")
     add("--boosted-trees", type=int, default=Boosting.n_trees, help="default %(default)s; 0 skips")
+    add("--target", default=ModelSettings.target, help="the fact column that the trees predict")
+    add("--test-share", type=Fraction, default=ModelSettings.test_share, help="default %(default)s")
+    add("--anomaly-features", nargs="+", default=ANOMALY_FEATURES, help="default %(default)s")
+    add("--contamination", type=float, default=CONTAMINATION, help="default %(default)s")
+    add("--multi-line", action="store_true", help="imported daily reports may hold line breaks")
     for name, default in vars(DEFAULT_POLICY).items():
         add(f"--{name.replace('_', '-')}", type=float, default=default, help="default %(default)s")
     return parser

@@ -1,5 +1,6 @@
 """Models of tomorrow's demand and stockouts, which learn only from what was known at the time."""
 
+from collections.abc import Sequence
 from functools import partial
 from statistics import fmean
 
@@ -22,13 +23,6 @@ from shelfcast.sources.small_tables import small_table
 
 _N_TREES = 20
 
-# Stands in for a missing feature. No mean, spread or ratio of real demand is this low, so one
-# split sets such rows apart.
-_MISSING = -1.0
-
-# The day-ahead model learns nothing from how far a spike exceeds this multiple of the usual level.
-_LARGEST_MULTIPLE = 3
-
 _RISK_FEATURES = (
     "demand",
     "inventory_level",
@@ -46,20 +40,25 @@ def fit_demand_model(history: DataFrame) -> PipelineModel:
     """A pipeline from rows of ``with_past_day_features`` to their ``prediction``.
 
     It predicts demand as a multiple of the place's recent level, so that large and small products
-    teach one model the same weekly and yearly rhythm. The pipeline derives its own inputs and so
-    carries their names when it is saved.
+    teach one model the same weekly and yearly rhythm. A place without recent rows is given the mean
+    demand that such rows had in ``history``. The model learns the multiple's inverse hyperbolic
+    sine, under which every spike counts but none outweighs the ordinary days. The pipeline derives
+    its own inputs and so carries their names when it is saved.
     """
-    ratios = {
-        f"{name}_ratio": f"coalesce({name} / usual, {_MISSING})" for name in PAST_DAY_FEATURES
-    }
-    inputs = ratios | {"day_of_week": "weekday(date)", "month": "month(date)"}
+    newcomers = F.avg(F.when(F.isnull("mean_30d"), F.col("demand")))
+    (starting_level,) = history.agg(F.coalesce(newcomers, F.avg("demand"))).first()
+    usual = f"greatest(coalesce(mean_14d, mean_30d, double({starting_level or 0})), 1)"
+    inputs = {"day_of_week": "weekday(date)", "month": "month(date)"}
+    for name in PAST_DAY_FEATURES:
+        inputs[f"{name}_ratio"] = f"coalesce({name} / usual, 0)"
+        inputs[f"{name}_missing"] = f"int({name} IS NULL)"
     derive = SQLTransformer(
         statement=f"""
             SELECT *, {", ".join(f"{value} AS {name}" for name, value in inputs.items())}
-            FROM (SELECT *, greatest(coalesce(mean_14d, mean_30d), 1) AS usual FROM __THIS__)
+            FROM (SELECT *, {usual} AS usual FROM __THIS__)
         """
     )
-    if history.isEmpty():
+    if starting_level is None:
         as_usual = SQLTransformer(statement="SELECT *, usual AS prediction FROM __THIS__")
         return PipelineModel([derive, as_usual])
 
@@ -71,10 +70,9 @@ def fit_demand_model(history: DataFrame) -> PipelineModel:
         featureSubsetStrategy="0.5",
         seed=SEED,
     )
-    scale_back = SQLTransformer(
-        statement="SELECT *, greatest(expected_multiple * usual, 0) AS prediction FROM __THIS__"
-    )
-    multiple = F.least(F.col("demand") / F.col("usual"), F.lit(_LARGEST_MULTIPLE))
+    prediction = "greatest(sinh(expected_multiple) * usual, 0)"
+    scale_back = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
+    multiple = F.asinh(F.col("demand") / F.col("usual"))
     examples = derive.transform(history).select(
         *REPORT_KEY, "usual", *inputs, multiple.alias("multiple")
     )
@@ -90,13 +88,13 @@ def validate_depths(
 
     ``rows`` is a stored table of ``with_past_day_features`` in which demand is never null.
     """
-    features = rows.fillna(_MISSING, list(PAST_DAY_FEATURES))
-    to_vectors = assembler(PAST_DAY_FEATURES)
+    features, inputs = _flag_missing(rows, PAST_DAY_FEATURES), _and_flags(PAST_DAY_FEATURES)
+    to_vectors = assembler(inputs)
     day, demand = F.col("date"), F.col("demand")
 
     def validate(fold: int) -> list[tuple]:
         start, end = (period.block_start(block, n_folds + 1) for block in (fold, fold + 1))
-        train = features.where(day < start).select(*REPORT_KEY, "demand", *PAST_DAY_FEATURES)
+        train = features.where(day < start).select(*REPORT_KEY, "demand", *inputs)
         valid = to_vectors.transform(features.where((day >= start) & (day < end)))
         n_train, mean = train.agg(F.count("*"), F.avg(demand)).first()
         if not n_train or valid.isEmpty():
@@ -160,7 +158,7 @@ def stockout_examples(reports: DataFrame) -> DataFrame:
         )
         .dropna(subset=["stockout", "stockout_next"])
         .select(*REPORT_KEY, "stockout_next", *_RISK_FEATURES)
-        .fillna(_MISSING, list(_RISK_FEATURES))
+        .transform(_flag_missing, _RISK_FEATURES)
     )
 
 
@@ -175,6 +173,16 @@ def with_stockout_risk(history: DataFrame, examples: DataFrame) -> DataFrame:
         labelCol="stockout_next", numTrees=_N_TREES, maxDepth=7, seed=SEED
     )
     with training_set(history, REPORT_KEY, similar_by=["days_of_cover"]) as rows:
-        model = Pipeline(stages=[assembler(_RISK_FEATURES), forest]).fit(rows)
+        model = Pipeline(stages=[assembler(_and_flags(_RISK_FEATURES)), forest]).fit(rows)
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(examples).select(*examples.columns, risk.alias("risk"))
+
+
+def _flag_missing(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """MLlib takes no nulls, and any number may be a real value, so a flag tells the two apart."""
+    flags = {f"{name}_missing": F.isnull(name).cast("int") for name in features}
+    return rows.withColumns(flags).fillna(0, list(features))
+
+
+def _and_flags(features: Sequence[str]) -> list[str]:
+    return [*features, *(f"{name}_missing" for name in features)]

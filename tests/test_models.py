@@ -1,6 +1,7 @@
 """Models, checked on held-out rows and on planted structure."""
 
 import json
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -9,19 +10,57 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.ml import anomalies, clustering, demand_models
 from shelfcast.operators.ml.demand_models import Boosting, Forest, ModelSettings
+from shelfcast.operators.ml.fitted_models import FittedModels
 from shelfcast.operators.ml.isolation_forest import IsolationForest
 from shelfcast.operators.ml.model_data import FEATURE_SOURCES, MODEL_FEATURES, model_matrix
-from shelfcast.operators.ml.training import Period
+from shelfcast.operators.ml.training import Period, assembler
 from shelfcast.plans import models, preparation
-from shelfcast.plans.inputs import load_cleaned_facts
+from shelfcast.plans.inputs import load_cleaned_facts, load_observations
 from shelfcast.sources.small_tables import small_table
+from shelfcast.streaming.jobs import stream_anomaly_alerts
 from tests.support import by_key, column, day, observation, write_tables
 
 
 def test_the_default_ensembles(spark):
     forest, boosting = Forest().estimator(), Boosting().estimator()
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getBootstrap()) == (200, 12, True)
-    assert (boosting.getMaxIter(), boosting.getMaxDepth(), boosting.getStepSize()) == (300, 6, 0.05)
+    assert (boosting.getMaxIter(), boosting.getMaxDepth()) == (300, 6)
+
+
+def test_a_boosted_tree_removes_a_twentieth_of_the_residual(spark):
+    cells = [(a, b, 1000.0 * a + 20 * b) for a in (0.0, 1.0) for b in (0.0, 1.0)]
+    rows = small_table(spark, cells, "a double, b double, demand double")
+    rows = assembler(["a", "b"]).transform(rows)
+    stumps = Boosting(n_trees=2, max_depth=1, row_share=1.0, feature_share=1.0)
+    # The first stump splits on a and leaves every row 10 off.
+    for row in stumps.estimator().fit(rows).transform(rows).collect():
+        assert abs(row.demand - row.prediction) == pytest.approx(9.5)
+
+
+def test_saved_models_rank_features_and_score_new_rows_without_a_fit(spark, tmp_path, monkeypatch):
+    rows = [observation(at, at, units_ordered=7 * (at % 7 in (0, 6))) for at in range(42)]
+    tables, output = write_tables(tmp_path / "old", observations=rows), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        models.predict_demand(spark, tables, output)
+    settings = ModelSettings(Forest(n_trees=2), Boosting(n_trees=2), "units_ordered", Fraction(1, 3))
+    tested = by_key(models.train_demand_models(spark, tables, output, settings), "obs_id")
+    assert tested.keys() == set(range(28, 42))
+    assert all(row.boosted_prediction == row.units_ordered for row in tested.values())
+
+    monkeypatch.delattr(FittedModels, "fit")
+    assert models.feature_importance(spark, tables, output).first().feature == "is_weekend"
+    rows.append(observation(42, 42, warehouse_id="new"))
+    grown = write_tables(tmp_path / "new", observations=rows)
+    scored = by_key(models.predict_demand(spark, grown, output), "obs_id")
+    assert len(scored) == 43 and scored[42].boosted_prediction == 7
+    assert all(scored[obs_id] == row for obs_id, row in tested.items())
+
+
+def test_a_place_without_history_is_predicted_like_earlier_newcomers(spark, tmp_path):
+    rows = [observation(at, at, warehouse_id=f"W{at // 5}", demand=45 + at % 7) for at in range(100)]
+    scored = models.next_day_demand_model(spark, write_tables(tmp_path, observations=rows))
+    first_days = column(scored.where("lag_1d IS NULL"), "prediction", ["date"])
+    assert first_days == pytest.approx([48] * 4, abs=3)
 
 
 def test_even_small_ensembles_halve_the_error_of_the_mean(spark, medium_dir):
@@ -171,6 +210,19 @@ def test_the_anomaly_jobs_agree_with_each_other(spark, medium_dir, tmp_path):
     assert summary[1].n_rows == counts[1] and summary[1].avg_demand > summary[0].avg_demand
 
 
+@pytest.mark.parametrize("job", [models.detect_anomalies, stream_anomaly_alerts])
+def test_rows_that_are_extreme_in_two_measures_are_flagged(spark, medium_dir, job):
+    features = list(anomalies.ANOMALY_FEATURES)
+    if job is stream_anomaly_alerts:
+        rows = load_observations(spark, medium_dir).dropDuplicates(["obs_id"])
+    else:
+        rows = load_cleaned_facts(spark, medium_dir, *features).rows
+    flags = job(spark, medium_dir).select("obs_id", "is_anomaly")
+    table = rows.join(flags, "obs_id").select("is_anomaly", *features).toArrow().to_pandas()
+    deviations = (table[features] - table[features].mean()).abs() / table[features].std()
+    assert table["is_anomaly"][(deviations > 5).sum(axis=1) >= 2].mean() >= 0.9
+
+
 def test_each_product_is_nearest_to_its_own_cluster(spark, medium_dir):
     products = models.seasonal_clusters(spark, medium_dir).toPandas()
     profiles, clusters = np.stack(products["profile"]), products["cluster"].to_numpy()
