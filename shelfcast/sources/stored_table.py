@@ -3,7 +3,8 @@
 A batch writes to a folder of its own, ``<path>/<number>-<batch>/part=<month>/``, and counts once
 Spark has marked that folder complete. Nothing is changed in place, so a stop at any moment leaves a
 table as it was before the batch or after it, and the folder names record which batches are done.
-One job at a time may write to a table.
+One job at a time may write to a table. It removes what it wrote itself once a later batch has
+replaced that, and leaves the folders of earlier runs alone.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.small_tables import small_table
-from shelfcast.sources.storage import is_complete, list_folder, materialize
+from shelfcast.sources.storage import is_complete, list_folder, materialize, remove_own_folder
+
+# Of a change log's batches, the first and then every so many holds the whole table.
+BATCHES_PER_SNAPSHOT = 16
 
 _PART = "part"
 
@@ -26,6 +30,7 @@ class BatchLog:
     ) -> None:
         self.spark, self.path, self.schema, self.by_month_of = spark, path, schema, by_month_of
         self._folders: dict[str, dict[str, str]] = {}
+        self._written_here: set[str] = set()
         for name in list_folder(spark, path):
             if is_complete(spark, f"{path}/{name}"):
                 self._record(name)
@@ -58,6 +63,16 @@ class BatchLog:
         writer.parquet(f"{self.path}/{name}", mode="overwrite")
         self._record(name)
 
+        self._written_here |= set(self._folders[batch].values())
+        for folder in self._written_here - {folder for _, folder in self._live()}:
+            remove_own_folder(self.spark, folder)
+            self._written_here.remove(folder)
+            self._record(folder.split("/")[-2])
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier runs that no longer count, for a retention job to delete."""
+        return sorted(folder for _, folder in set(BatchLog._live(self)) - set(self._live()))
+
     def _live(self) -> list[tuple[str, str]]:
         """The month and folder of everything that counts, oldest first."""
         return [entry for written in self._folders.values() for entry in written.items()]
@@ -89,31 +104,57 @@ class StoredTable(BatchLog):
         super().__init__(spark, path, schema, by_month_of)
         self.key = list(key)
 
-    def merge(
-        self, batch: str, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
+    def upsert(self, batch: str, changes: DataFrame) -> None:
+        """Let ``changes``, one row per key, replace the stored rows or add new ones."""
+        changes = materialize(changes)
+        months = {month for (month,) in changes.select(self._month()).distinct().collect()}
+        self.write(batch, _with_changes(self.read(months), changes, self.key))
+
+    def _live(self) -> list[tuple[str, str]]:
+        return list(dict(super()._live()).items())
+
+
+class ChangeLog(BatchLog):
+    """One row per ``key``, for tables in which small batches change rows all over.
+
+    A batch stores only the rows that it changes, and reading takes each key's newest row. Regular
+    snapshots of the whole table keep the number of folders to read bounded.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
     ) -> None:
-        """Store ``resolve(stored rows, changes)`` for the months that the changes fall into."""
-        months = None
-        if self.by_month_of:
-            changes = materialize(changes)
-            months = {month for (month,) in changes.select(self._month()).distinct().collect()}
-        self.write(batch, resolve(self.read(months), changes))
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The table's rows."""
+        versions = super().read(months)
+        if len(self._live()) < 2:
+            return versions
+        values = F.struct(*(name for name in self.schema.names if name not in self.key))
+        newest = F.max_by(values, "_metadata.file_path").alias("newest")
+        rows = versions.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        return rows.select(*self.schema.names)
 
     def upsert(self, batch: str, changes: DataFrame) -> None:
         """Let ``changes``, one row per key, replace the stored rows or add new ones."""
-        values = F.struct(*(name for name in self.schema.names if name not in self.key))
+        if self._live() and len(self._folders) % BATCHES_PER_SNAPSHOT == 0:
+            changes = _with_changes(self.read(), changes, self.key)
+        self.write(batch, changes)
 
-        def replace_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.select(*self.key, values.alias("old")).join(
-                new.select(*self.key, values.alias("new")), self.key, "full"
-            )
-            return both.withColumn("row", F.coalesce("new", "old")).select(*self.key, "row.*")
+    def merge(
+        self, batch: str, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Upsert ``resolve(stored rows of the changed keys, changes)``."""
+        touched = self.read().join(changes.select(*self.key).distinct(), self.key, "semi")
+        self.upsert(batch, resolve(touched, changes))
 
-        self.merge(batch, changes, replace_rows)
+    def _live(self) -> list[tuple[str, str]]:
+        snapshot = max(len(self._folders) - 1, 0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        since = list(self._folders.values())[snapshot:]
+        return [entry for written in since for entry in written.items()]
 
-    def superseded(self) -> list[str]:
-        """The folders that no longer count, for a retention job to delete."""
-        return sorted(folder for _, folder in set(super()._live()) - set(self._live()))
 
-    def _live(self) -> list[tuple[str, str]]:
-        return list(dict(super()._live()).items())
+def _with_changes(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    return stored.join(changes, key, "anti").unionByName(changes.select(*stored.columns))

@@ -11,7 +11,7 @@ from shelfcast.operators.dedup import latest_stock
 from shelfcast.operators.enrichment import build_facts
 from shelfcast.operators.ml.anomalies import ANOMALY_FEATURES, AlertModel
 from shelfcast.sources.schemas import DAILY_REPORT, FACTS
-from shelfcast.sources.stored_table import BatchLog, StoredTable
+from shelfcast.sources.stored_table import BatchLog, ChangeLog
 from shelfcast.streaming import updates
 from shelfcast.streaming.runtime import StreamRun, first_arrivals
 
@@ -42,7 +42,7 @@ def stream_weekly_demand(
     totals = updates.weekly_totals(
         _new_observations(run, "warehouse_id", "date", "received_at", "demand", "inventory_level")
     )
-    table = StoredTable(spark, run.path("weekly_demand"), totals.schema, ["warehouse_id", "week"])
+    table = ChangeLog(spark, run.path("weekly_demand"), totals.schema, ["warehouse_id", "week"])
     run.for_each_batch(totals, table, table.upsert, "update")
     run.finish()
     return table.read()
@@ -54,9 +54,15 @@ def stream_latest_stock(
     """Keep ``current_stock`` per product and warehouse, flagged where it is time to reorder."""
     run = StreamRun(spark, data_dir, output_dir)
     products, key = run.table("products"), ["product_id", "warehouse_id"]
-    stock = updates.with_reorder_flag(latest_stock(run.stream("observations")), products)
-    table = StoredTable(spark, run.path("current_stock"), stock.schema, key)
-    run.for_each_batch(stock, table, table.upsert, "update")
+    stock = latest_stock(run.stream("observations"))
+    schema = updates.with_reorder_flag(stock, products).schema
+    table = ChangeLog(spark, run.path("current_stock"), schema, key)
+
+    def store(batch: str, changes: DataFrame) -> None:
+        # Joined outside the stream, where adaptive execution can split a staple product's rows.
+        table.upsert(batch, updates.with_reorder_flag(changes, products))
+
+    run.for_each_batch(stock, table, store, "update")
     run.finish()
     return table.read()
 
@@ -71,7 +77,7 @@ def stream_inventory_policy(
     run = StreamRun(spark, data_dir, output_dir)
     demands = _new_observations(run, "product_id", "demand")
     policies = updates.running_policy(demands, run.table("products"), policy)
-    table = StoredTable(spark, run.path("inventory_policy"), policies.schema, ["product_id"])
+    table = ChangeLog(spark, run.path("inventory_policy"), policies.schema, ["product_id"])
     run.for_each_batch(policies, table, table.upsert, "update")
     run.finish()
     return table.read()
@@ -86,7 +92,7 @@ def stream_rolling_features(
     """
     run = StreamRun(spark, data_dir, output_dir)
     schema = updates.latest_features(updates.demand_rows(run.table("observations"))).schema
-    table = StoredTable(spark, run.path("rolling_features"), schema, ["product_id"])
+    table = ChangeLog(spark, run.path("rolling_features"), schema, ["product_id"])
     run.for_each_batch(
         updates.demand_rows(run.stream("observations")),
         table,
@@ -104,7 +110,7 @@ def stream_prediction_errors(
     predictions = first_arrivals(run.stream("outside_predictions"), "prediction_id")
     errors = updates.prediction_errors(predictions, _new_observations(run, "date", "demand"))
     schema = updates.daily_errors(errors).schema
-    table = StoredTable(spark, run.path("daily_errors"), schema, ["model", "date"])
+    table = ChangeLog(spark, run.path("daily_errors"), schema, ["model", "date"])
     run.for_each_batch(
         errors,
         table,

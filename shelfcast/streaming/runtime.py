@@ -1,17 +1,20 @@
 """Sources, sinks and settings that all streaming jobs share."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.session import core_count, default_settings
 from shelfcast.sources.schemas import INPUT_TABLES
 from shelfcast.sources.storage import (
+    byte_count,
     file_count,
+    file_version,
     is_complete,
     is_file,
     output_folder,
@@ -23,6 +26,7 @@ from shelfcast.sources.tables import nan_to_null, read_table, table_path
 # A backlog is cut into this many micro-batches, or into more if a core would get too many files.
 _BATCHES = 3
 _MAX_FILES_PER_CORE = 4
+_INPUT_BYTES_PER_STATE_PARTITION = 4 << 30
 
 # Copies may arrive any time later, so the ids seen so far are never forgotten. RocksDB keeps that
 # state on the executors' disks rather than in their heaps, and checkpoints only its changes.
@@ -47,6 +51,7 @@ class StreamRun:
         self.data_dir = data_dir
         self.folder = output_folder(spark, output_dir)
         self._queries: list[StreamingQuery] = []
+        self._input_bytes: dict[str, int] = {}
 
     def table(self, name: str) -> DataFrame:
         """An input table that stays fixed during the run."""
@@ -55,20 +60,24 @@ class StreamRun:
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, which new files extend.
 
-        A file is the least that a micro-batch can take. A table that is a single file cannot grow,
-        and is dealt out into several files by the first run.
+        A file is the least that a micro-batch can take, so a table that is a single file is dealt
+        out into several. If a later run finds that file rewritten, it deals it out again: the new
+        rows are taken in, and the known ones arrive as copies.
         """
-        path, cores = table_path(self.data_dir, name), core_count(self.spark)
-        if is_file(self.spark, path):
-            path = self.path(f"arrivals/{name}")
-            if not is_complete(self.spark, path):
+        files = newest = table_path(self.data_dir, name)
+        cores = core_count(self.spark)
+        self._input_bytes[name] = byte_count(self.spark, files)
+        if is_file(self.spark, files):
+            newest = self.path(f"arrivals/{name}/{file_version(self.spark, files)}")
+            files = self.path(f"arrivals/{name}/*")
+            if not is_complete(self.spark, newest):
                 whole = self.table(name)
                 rows_per_file = math.ceil(whole.count() / (_BATCHES * cores))
-                whole.write.option("maxRecordsPerFile", rows_per_file).parquet(path, "overwrite")
+                whole.write.option("maxRecordsPerFile", rows_per_file).parquet(newest, "overwrite")
 
-        per_batch = min(file_count(self.spark, path) / _BATCHES, _MAX_FILES_PER_CORE * cores)
+        per_batch = min(file_count(self.spark, newest) / _BATCHES, _MAX_FILES_PER_CORE * cores)
         source = self.spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(per_batch)))
-        return nan_to_null(source.schema(INPUT_TABLES[name]).parquet(path))
+        return nan_to_null(source.schema(INPUT_TABLES[name]).parquet(files))
 
     def path(self, name: str) -> str:
         """Where the stored table ``name`` lies."""
@@ -111,8 +120,10 @@ class StreamRun:
                 query.stop()
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
-        # The number of state partitions is fixed for good when a query first starts.
-        partitions = {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
+        # The number of state partitions is fixed for good when a query first starts, perhaps
+        # before the cluster has scaled up, so it also follows the size of the input.
+        by_size = sum(self._input_bytes.values()) // _INPUT_BYTES_PER_STATE_PARTITION
+        partitions = {"spark.sql.shuffle.partitions": str(max(core_count(self.spark), by_size))}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         with default_settings(self.spark, _STATE_SETTINGS | partitions):
             self._queries.append(writer.trigger(availableNow=True).start())
@@ -122,12 +133,14 @@ def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
     """Each id's row once, however much later its copies come.
 
     Spark's streaming de-duplication shuffles every row, so one task would get all the copies of a
-    much repeated one. Those that were read together are therefore dropped beforehand.
+    much repeated one. Those that were read together are therefore dropped beforehand, for
+    which only the ids pass through Python.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        flags = np.zeros(len(ids), bool)
+        flags[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(flags)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
+    return stream.where(is_first.asNondeterministic()(id_column)).dropDuplicates([id_column])

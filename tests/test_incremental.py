@@ -4,8 +4,9 @@ import pytest
 
 from shelfcast.catalog import sql_definitions
 from shelfcast.plans import ingest
+from shelfcast.sources import stored_table
 from shelfcast.sources.small_tables import small_table
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.stored_table import ChangeLog, StoredTable
 from tests.support import (
     Stop,
     assert_same_rows,
@@ -28,7 +29,7 @@ def rows(spark):
 def table(spark, tmp_path, rows):
     stored = StoredTable(spark, str(tmp_path), rows().schema, ["date"], by_month_of="date")
     stored.upsert("first", rows((0, 1), (1, 2), (40, 3)))
-    return stored
+    return StoredTable(spark, stored.path, stored.schema, stored.key, stored.by_month_of)
 
 
 def test_an_upsert_rewrites_only_the_months_it_touches(table, rows):
@@ -38,6 +39,31 @@ def test_an_upsert_rewrites_only_the_months_it_touches(table, rows):
     assert table.superseded() == [f"{table.path}/000000000-first/part=2021-01"]
 
 
+def test_a_run_clears_only_the_old_copies_that_it_wrote_itself(table, rows, tmp_path):
+    table.upsert("second", rows((0, 5)))
+    table.upsert("third", rows((0, 6)))
+    copies = sorted(folder.parent.name for folder in tmp_path.glob("*/part=2021-01"))
+    assert copies == ["000000000-first", "000000002-third"]
+    assert table.superseded() == [f"{table.path}/000000000-first/part=2021-01"]
+
+
+def test_a_change_log_stores_only_changes_until_a_snapshot(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "BATCHES_PER_SNAPSHOT", 3)
+    log = ChangeLog(spark, str(tmp_path), rows().schema, ["date"])
+    steps = [
+        (rows((0, 1), (1, 2), (40, 3)), [1, 2, 3], 3),
+        (rows((1, None)), [1, None, 3], 4),
+        (rows(), [1, None, 3], 4),
+        (rows((0, 9)), [9, None, 3], 3),
+        (rows((70, 4)), [9, None, 3, 4], 4),
+    ]
+    for number, (changes, expected, n_stored) in enumerate(steps):
+        log.upsert(f"batch-{number}", changes)
+        reopened = ChangeLog(spark, log.path, log.schema, log.key)
+        assert column(reopened.read(), "x", ["date"]) == expected
+        assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == n_stored
+
+
 def test_a_batch_that_is_done_is_not_applied_again(table, rows):
     table.upsert("first", rows((0, 99)))
     assert (table.batches(), column(table.read(), "x", ["date"])) == (["first"], [1, 2, 3])

@@ -6,7 +6,17 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.catalog import sql_definitions
 from shelfcast.streaming import jobs
 from tests.messy_tables import messy_tables
-from tests.support import assert_same_rows, by_key, duckdb_over, stopping_at_write, write_rows
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    column,
+    duckdb_over,
+    instant,
+    observation,
+    stopping_at_write,
+    write_rows,
+    write_tables,
+)
 
 UPSERTING_JOBS = [
     jobs.stream_weekly_demand,
@@ -49,6 +59,21 @@ def test_a_second_run_repeats_the_last_batch_and_takes_in_new_files(spark, tmp_p
     assert_same_rows(result.toArrow(), expected_of(job, str(tables)))
 
 
+def test_a_single_input_file_that_is_replaced_is_taken_in_again(spark, tmp_path):
+    for count in (10, 20):
+        tables = write_tables(tmp_path / "tables", observations=map(observation, range(count)))
+        facts = jobs.stream_fact_table(spark, tables, str(tmp_path / "out"))
+        assert column(facts, "obs_id") == list(range(count))
+
+
+def test_reports_on_a_closed_week_are_set_aside_once(spark, tmp_path):
+    timely, late = (observation(n, received_at=instant(at)) for n, at in ((1, 20.9), (2, 21)))
+    tables = write_tables(tmp_path / "tables", observations=[timely, late, late])
+    (week,) = jobs.stream_weekly_demand(spark, tables, str(tmp_path)).collect()
+    assert (week.n_rows, week.n_too_late) == (1, 1)
+    assert column(spark.read.parquet(f"{tmp_path}/late_observations"), "obs_id") == [2]
+
+
 def test_a_run_that_stops_between_batches_resumes(spark, messy_dir, tmp_path):
     job = jobs.stream_prediction_errors
     with stopping_at_write(2), pytest.raises(StreamingQueryException):
