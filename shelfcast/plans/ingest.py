@@ -6,39 +6,63 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import utc_day, utc_midnight
 from shelfcast.operators import quality
 from shelfcast.operators.dedup import current_reports, latest_per_key
+from shelfcast.operators.groups import with_group_aggregates
+from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.periods import totals_by_product_and_month
 from shelfcast.plans.inputs import FACT_INPUTS, load_fact_inputs, load_observations
 from shelfcast.sources.csv_files import read_foreign_csv
 from shelfcast.sources.feed import parse_feed
-from shelfcast.sources.schemas import DAILY_REPORT, INPUT_TABLES, REPORT_KEY
-from shelfcast.sources.storage import materialize, output_folder, publish_parquet
+from shelfcast.sources.schemas import DAILY_REPORT, FACTS, INPUT_TABLES, REPORT_KEY
+from shelfcast.sources.storage import exists, materialize, output_folder, publish_parquet
 from shelfcast.sources.stored_table import BatchLog, StoredTable
 from shelfcast.sources.tables import check_tables, read_table, table_path
 
 
 def import_csv_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Turn ``observations.csv``, ``products.csv`` and ``suppliers.csv`` into the input tables.
 
-    ``observations.csv`` may be a whole fact table, since only its daily reports are taken. Each
-    distinct one gets an id and counts as received the next day. Returns the observations.
+    If ``observations.csv`` is a whole fact table, the other two may be missing: products and
+    suppliers then get the attributes of their last row in it.
+
+    Every row is kept and counts as received the next day. Ids rise with the name of the file and
+    the place in it, so a later correction wins, and copies share the id of the last of them.
+    Returns the observations.
     """
-    folder = output_folder(spark, output_dir)
-    for name in ("products", "suppliers"):
-        rows = read_foreign_csv(spark, f"{data_dir}/{name}.csv", INPUT_TABLES[name])
-        publish_parquet(rows, table_path(folder, name))
-
-    reports = read_foreign_csv(spark, f"{data_dir}/observations.csv", DAILY_REPORT).distinct()
-    # Ids follow the order of rows, which only a stored table repeats when a task is run again.
-    observations = materialize(reports).select(
-        F.monotonically_increasing_id().alias("obs_id"),
-        "*",
-        utc_midnight(F.date_add("date", 1)).alias("received_at"),
+    folder, source = output_folder(spark, output_dir), f"{data_dir}/observations.csv"
+    masters = {name: f"{data_dir}/{name}.csv" for name in ("products", "suppliers")}
+    has_masters = all(exists(spark, path) for path in masters.values())
+    rows = read_foreign_csv(spark, source, DAILY_REPORT if has_masters else FACTS[1:], multi_line)
+    numbered = _number_in_file_order(rows)
+
+    for name, path in masters.items():
+        schema = INPUT_TABLES[name]
+        if has_masters:
+            table = read_foreign_csv(spark, path, schema, multi_line=True)
+        else:
+            key, *others = schema.names
+            known = [c for c in others if c in FACTS.names and c not in DAILY_REPORT.names]
+            table = latest_per_key(numbered.dropna(subset=key), [key], ["number"], known).to(schema)
+        publish_parquet(table, table_path(folder, name))
+
+    reports = numbered.select(F.struct(*DAILY_REPORT.names).alias("report"), "number")
+    observations = with_group_aggregates(reports, ["report"], obs_id=F.max("number")).select(
+        "obs_id", "report.*", utc_midnight(F.date_add("report.date", 1)).alias("received_at")
     )
     return publish_parquet(observations, table_path(folder, "observations"))
 
 
+def _number_in_file_order(scan: DataFrame) -> DataFrame:
+    place = {
+        "file": F.col("_metadata.file_path"),
+        "split": F.col("_metadata.file_block_start"),
+        "serial": F.monotonically_increasing_id(),
+    }
+    stored = materialize(scan.withColumns(place))
+    return OrderedRows.by(stored, list(place)).with_position("number").rows.drop(*place)
+
+
 def load_csv_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the raw CSV lines of the warehouses' exports and set the broken ones aside.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfcast.session import run_together
+from shelfcast.sources.schemas import FACTS
 
 # RFC 4180 quoting, with nothing trimmed. Null is an empty field and empty text is "".
 _DIALECT = {
@@ -41,9 +42,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def read_foreign_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` from another tool's headed CSV, found by their names."""
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+def read_fact_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Every row of another tool's fact table, with all fact columns but ``obs_id``."""
+    return read_foreign_csv(spark, path, FACTS[1:], multi_line)
+
+
+def read_foreign_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
+) -> DataFrame:
+    """The columns of ``schema`` from another tool's headed CSV, found by their names.
+
+    A large file is split between tasks, unless ``multi_line`` allows line breaks inside quotes.
+    """
+    text = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST").csv(
+        path, multiLine=multi_line
+    )
 
     def typed(field: StructField) -> Column:
         value = unless_missing(F.col(field.name))

@@ -10,14 +10,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators.dedup import current_reports
 from shelfcast.plans import evaluation, ingest
 from shelfcast.plans.inputs import load_facts
+from shelfcast.session import default_settings
 from shelfcast.sources import csv_files, metric_documents, storage
 from shelfcast.sources.feed import HEADER, parse_feed
 from shelfcast.sources.schemas import DAILY_REPORT, FACTS, INPUT_TABLES
 from shelfcast.sources.small_tables import small_table
 from shelfcast.sources.tables import SchemaError
-from tests.support import by_key, column, write_tables
+from tests.support import by_key, column, day, write_tables
 
 GOOD_FIELDS = dict(zip(DAILY_REPORT.names, "2024-02-29,A,S,W,North,1,2,3,4,0.5,6".split(",")))
 
@@ -56,9 +58,45 @@ def test_another_tools_csv_files_become_input_tables(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / f"{name}.csv").write_text("\r\n".join(lines) + "\r\n")
 
-    assert len(by_key(ingest.import_csv_tables(spark, str(tmp_path), str(tmp_path)), "obs_id")) == 2
+    imported = ingest.import_csv_tables(spark, str(tmp_path), str(tmp_path))
+    assert column(imported, "obs_id") == [1, 2, 2]
     facts = load_facts(spark, str(tmp_path)).orderBy("date").select("region", "demand", "revenue")
-    assert list(map(tuple, facts.collect())) == [(None, 12, 5), ("North", None, None)]
+    assert list(map(tuple, facts.collect())) == [(None, 12, 5), (None, 12, 5), ("North", None, None)]
+
+
+def write_fact_file(path, demands):
+    """A fact table of product A with a row for each day and demand, and ones for other numbers."""
+    ones = {name: "1" for name in FACTS.names[1:]} | {"product_id": "A", "unit_cost": "2.5"}
+    with path.open("w", newline="") as file:
+        writer = csv.DictWriter(file, list(ones))
+        writer.writeheader()
+        writer.writerows(ones | {"date": day(at), "demand": demand} for at, demand in demands)
+
+
+def test_a_fact_file_alone_is_scanned_and_imported_whole_by_several_tasks(spark, tmp_path):
+    first, corrected = ([(at, demand) for at in range(200)] for demand in (10, 7))
+    write_fact_file(tmp_path / "observations.csv", first + corrected + corrected[:50])
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        scanned = csv_files.read_fact_csv(spark, f"{tmp_path}/observations.csv")
+        assert scanned.select(F.spark_partition_id()).distinct().count() > 4
+        imported = ingest.import_csv_tables(spark, str(tmp_path), str(tmp_path))
+
+    assert (scanned.columns, len(scanned.collect())) == (FACTS.names[1:], 450)
+    assert (imported.count(), len(by_key(imported.distinct(), "obs_id"))) == (450, 400)
+    assert column(current_reports(imported, "demand"), "demand", ["date"]) == [7] * 200
+    assert column(load_facts(spark, str(tmp_path)), "unit_cost") == [2.5] * 450
+
+
+def test_tables_made_on_the_way_to_a_result_are_released(spark):
+    files = []
+
+    def compute():
+        step = storage.materialize(spark.range(3))
+        files.extend(step.inputFiles())
+        return step
+
+    assert storage.materialize_result(spark, compute).count() == 3
+    assert files and not any(storage.exists(spark, file) for file in files)
 
 
 def test_each_broken_feed_line_gets_its_reason(spark):
