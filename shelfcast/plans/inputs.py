@@ -65,6 +65,20 @@ def load_product_report(
     return product_report(load_cleaned_facts(spark, data_dir, *REPORT_SOURCES).rows, policy)
 
 
+def load_partial_report(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+    """The product report, for callers that select only what follows from demand and ``sources``.
+
+    No other measure is read, shuffled or stored. Selecting a figure that needs one fails the job.
+    """
+    cleaned = load_cleaned_facts(spark, data_dir, "category", *sources).rows
+    absent = {
+        name: F.raise_error(f"The partial report was loaded without {name}").cast("double")
+        for name in REPORT_SOURCES
+        if name not in cleaned.columns
+    }
+    return product_report(cleaned.withColumns(absent))
+
+
 def load_weekly_series(
     spark: SparkSession, data_dir: str, levels: Sequence[str] = ALL_LEVELS
 ) -> DataFrame:

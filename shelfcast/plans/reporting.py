@@ -8,6 +8,7 @@ from shelfcast.plans.inputs import (
     load_cleaned_facts,
     load_facts,
     load_observations,
+    load_partial_report,
     load_product_report,
 )
 from shelfcast.sources.csv_files import publish_tables
@@ -62,12 +63,13 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_eoq(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 products with the largest economic order quantity."""
-    return reports.largest_order_quantities(load_product_report(spark, data_dir))
+    return reports.largest_order_quantities(load_partial_report(spark, data_dir, "unit_cost"))
 
 
 def top_supply_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 costliest products, with the holding and stockout parts of their cost."""
-    return reports.costliest_products(load_product_report(spark, data_dir))
+    report = load_partial_report(spark, data_dir, "holding_cost", "stockout_cost")
+    return reports.costliest_products(report)
 
 
 def service_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def service_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by cumulative revenue, to show where stock policy matters most."""
-    return reports.classify_by_revenue(load_product_report(spark, data_dir))
+    return reports.classify_by_revenue(load_partial_report(spark, data_dir, "revenue"))
 
 
 def service_cube(spark: SparkSession, data_dir: str) -> DataFrame:

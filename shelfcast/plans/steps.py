@@ -16,6 +16,7 @@ from shelfcast.plans.inputs import (
     load_facts,
     load_observations,
     load_ordered_facts,
+    load_partial_report,
     load_product_report,
     load_weekly_series,
 )
@@ -195,30 +196,33 @@ def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eoq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's economic order quantity, and the figures behind it."""
-    return _report_columns(spark, data_dir, "annual_demand", "holding_cost_pu", "eoq")
+    report = load_partial_report(spark, data_dir, "unit_cost")
+    return report.select("product_id", "annual_demand", "holding_cost_pu", "eoq")
 
 
 def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's present and computed safety stock."""
-    return _report_columns(spark, data_dir, "safety_stock_orig", "opt_safety_stock")
+    report = load_partial_report(spark, data_dir, "safety_stock", "lead_time_days")
+    return report.select("product_id", "safety_stock_orig", "opt_safety_stock")
 
 
 def reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's present and computed reorder point."""
-    return _report_columns(spark, data_dir, "reorder_point_orig", "opt_reorder_point")
+    report = load_partial_report(spark, data_dir, "reorder_point", "lead_time_days")
+    return report.select("product_id", "reorder_point_orig", "opt_reorder_point")
 
 
 def service_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's fill, stockout and on-time rates and its turnover."""
     rates = ("fill_rate_pct", "stockout_rate_pct", "on_time_delivery_pct", "inventory_turnover")
-    return _report_columns(spark, data_dir, *rates)
+    sources = ("units_sold", "stockout", "late_delivery", "inventory_level")
+    return load_partial_report(spark, data_dir, *sources).select("product_id", *rates)
 
 
 def cost_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue, supply cost and margin."""
-    return _report_columns(
-        spark, data_dir, "total_revenue", "total_supply_cost", "gross_margin_pct"
-    )
+    report = load_partial_report(spark, data_dir, "revenue", "holding_cost", "stockout_cost")
+    return report.select("product_id", "total_revenue", "total_supply_cost", "gross_margin_pct")
 
 
 def kpi_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +239,7 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue in whole units."""
-    summary = reports.summarise_categories(load_product_report(spark, data_dir))
+    summary = reports.summarise_categories(load_partial_report(spark, data_dir, "revenue"))
     return summary.select("category", "revenue_whole")
 
 
@@ -248,7 +252,3 @@ def inventory_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def _demand_history(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
     history = features.with_demand_history(load_cleaned_facts(spark, data_dir)).rows
     return history.select("obs_id", *(name for name in history.columns if name.startswith(prefix)))
-
-
-def _report_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return load_product_report(spark, data_dir).select("product_id", *columns)

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.catalog import JOBS
-from shelfcast.plans.inputs import load_cleaned_facts
+from shelfcast.operators.cleaning import FILLED_COLUMNS
+from shelfcast.operators.ordered import OrderedRows
+from shelfcast.plans.inputs import load_cleaned_facts, load_facts
+from shelfcast.session import default_settings
 from tests.support import observation, product, write_tables
 
 
@@ -66,3 +69,31 @@ def test_cleaning_shuffles_the_facts_once_and_spreads_a_staple(spark, tmp_path,
     filled = spark.read.schema("obs_id bigint").parquet(*cleaned.inputFiles())
     per_task = filled.groupBy(F.input_file_name()).agg(F.count("obs_id").alias("n"))
     assert per_task.agg(F.max("n")).first()[0] < len(rows) / 5
+
+
+def test_joins_spread_a_staple_when_master_data_cannot_be_broadcast(spark, tmp_path):
+    tables = write_tables(tmp_path, observations=[observation(0)])
+    one = spark.createDataFrame(spark.read.parquet(f"{tables}/observations.parquet").toArrow())
+    many = one.withColumn("obs_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(40_000))))
+    many.repartition(8).write.parquet(f"{tables}/observations.parquet", "overwrite")
+    as_at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "8",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with default_settings(spark, as_at_scale):
+        facts = load_facts(spark, tables).withColumn("task", F.spark_partition_id()).toArrow()
+    assert facts.num_rows == 40_000
+    assert facts["task"].to_pandas().value_counts().max() <= 10_000
+
+
+def test_the_plan_holds_the_cuts_between_blocks_once(spark):
+    ordered = OrderedRows.by(spark.range(7_000_000, 7_001_000), ["id"])
+    assert len(ordered.cuts) > 16
+    assert plan_of(ordered.labelled).count(str(ordered.cuts[0]["id"])) == 1
+
+
+def test_a_narrow_report_stores_only_the_measures_it_needs(spark, messy_dir):
+    stored = spark.read.parquet(*JOBS["top_eoq"](spark, messy_dir).inputFiles())
+    assert set(stored.columns) & set(FILLED_COLUMNS) == {"demand", "unit_cost"}
