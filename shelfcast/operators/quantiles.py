@@ -17,9 +17,6 @@ from shelfcast.sources.storage import materialize
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
-# Up to this many distinct values in all, the built-in aggregate is safe and takes fewer passes.
-MAX_VALUES_IN_MEMORY = 250_000
-
 _BRACKET_ERROR = 1e-4
 
 
@@ -42,11 +39,6 @@ def quantiles_of_counts(
 
     The p-quantile of n sorted values is interpolated linearly at the 0-based position p(n - 1).
     """
-    if counts.count() <= MAX_VALUES_IN_MEMORY:
-        together = F.percentile("value", list(probabilities.values()), F.col("frequency"))
-        return counts.groupBy(*by).agg(
-            *(together[index].alias(name) for index, name in enumerate(probabilities))
-        )
     sized = with_group_aggregates(counts, by, n=F.sum("frequency"))
     ordered = OrderedRows.by(sized, [*by, "value"], spread_like=counts)
     return (

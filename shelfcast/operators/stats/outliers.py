@@ -1,9 +1,8 @@
 """The three-deviation rule on each product's demand, applied once or until it finds nothing."""
 
 from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +11,10 @@ from shelfcast.operators.groups import with_group_aggregates
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.sources.storage import materialize
 
-# A product with more distinct demand values than this is trimmed across tasks.
-MAX_VALUES_PER_TASK = 20_000
-
 # Keeps rounding noise from removing a value that lies exactly on a bound.
 _TOLERANCE = 1e-9
 
-_TRIMMED = {
-    "product_id": "string",
-    "rounds": "int",
-    "n_kept": "bigint",
-    "n_removed": "bigint",
-    "mean_demand": "double",
-    "std_demand": "double",
-    "min_kept": "bigint",
-    "max_kept": "bigint",
-}
+_TRIMMED = ("rounds", "n_kept", "n_removed", "mean_demand", "std_demand", "min_kept", "max_kept")
 
 
 def find_outliers(demands: DataFrame) -> DataFrame:
@@ -50,47 +37,16 @@ def find_outliers(demands: DataFrame) -> DataFrame:
 def trim_outliers(demands: DataFrame) -> DataFrame:
     """Remove outliers again and again until none is left, and describe what each product keeps.
 
-    The rule needs only how often each value occurs, and even a staple product has few distinct
-    values, so nearly every product is finished within one task. The rest take a Spark pass
-    for each application of the rule.
+    The rule needs only how often each value occurs, so the facts are read once. Each application
+    is one pass over those counts, for the products that are not finished yet.
     """
     counts = with_group_aggregates(
         value_counts(demands, "demand", by=["product_id"]),
         ["product_id"],
-        n_values=F.count("*"),
         n_rows=F.sum("frequency"),
     )
-    fits_a_task = F.col("n_values") <= MAX_VALUES_PER_TASK
-    trimmed = _trim_in_tasks(counts.where(fits_a_task))
-    for finished in _trim_across_tasks(counts.where(~fits_a_task)):
-        trimmed = trimmed.unionByName(finished)
-    return trimmed
-
-
-def _trim_in_tasks(counts: DataFrame) -> DataFrame:
-    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(name, *_trim(values, weights)) for name, values, weights in batch.to_numpy()]
-            yield pd.DataFrame(rows, columns=list(_TRIMMED))
-
-    return (
-        counts.groupBy("product_id")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "frequency"))).alias("all"))
-        .select("product_id", "all.value", "all.frequency")
-        .mapInPandas(trim, ", ".join(f"{name} {kind}" for name, kind in _TRIMMED.items()))
-    )
-
-
-def _trim(values: np.ndarray, frequencies: np.ndarray) -> tuple:
-    n_rows, rounds = frequencies.sum(), 0
-    while True:
-        n_kept, mean = frequencies.sum(), np.average(values, weights=frequencies)
-        squares = frequencies @ (values - mean) ** 2
-        deviation = np.sqrt(squares / (n_kept - 1)) if n_kept > 1 else None
-        keep = np.abs(values - mean) <= OUTLIER_DEVIATIONS * (deviation or 0) + _TOLERANCE
-        if keep.all():
-            return rounds, n_kept, n_rows - n_kept, mean, deviation, values[0], values[-1]
-        values, frequencies, rounds = values[keep], frequencies[keep], rounds + 1
+    finished = reduce(lambda done, more: done.unionByName(more), _trim_across_tasks(counts))
+    return finished.select("product_id", *_TRIMMED)
 
 
 def _trim_across_tasks(counts: DataFrame) -> Iterator[DataFrame]:
@@ -102,7 +58,7 @@ def _trim_across_tasks(counts: DataFrame) -> Iterator[DataFrame]:
     weighted_mean = F.sum(frequency * value.cast("double")) / F.sum(frequency)
 
     rounds = 0
-    while not counts.isEmpty():
+    while not rounds or not counts.isEmpty():
         products = materialize(
             with_group_aggregates(counts, ["product_id"], mean_demand=weighted_mean)
             .groupBy("product_id", mean)

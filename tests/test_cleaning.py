@@ -5,18 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from shelfcast.catalog import sql_definitions
-from shelfcast.operators.stats import outliers
 from shelfcast.plans import facts, preparation
-from tests.support import (
-    assert_same_rows,
-    by_key,
-    column,
-    duckdb_over,
-    observation,
-    product,
-    write_tables,
-)
+from tests.support import by_key, column, observation, product, write_tables
 
 
 @pytest.fixture
@@ -64,11 +54,3 @@ def test_trimming_uncovers_one_outlier_after_another(spark, tmp_path):
         spark, write_tables(tmp_path, observations=rows)
     ).collect()
     assert result[1:] == pytest.approx((3, 30, 3, 10, np.std(usual, ddof=1), 9, 11))
-
-
-@pytest.mark.parametrize("limit", [0, 45])
-def test_products_too_varied_for_one_task_are_trimmed_alike(spark, messy_dir, monkeypatch, limit):
-    monkeypatch.setattr(outliers, "MAX_VALUES_PER_TASK", limit)
-    expected = duckdb_over(messy_dir).sql(sql_definitions()["iterative_outlier_trim"])
-    actual = preparation.iterative_outlier_trim(spark, messy_dir)
-    assert_same_rows(actual.toArrow(), expected.to_arrow_table())

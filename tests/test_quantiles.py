@@ -1,4 +1,4 @@
-"""Exact quantiles against NumPy, both in memory and across tasks."""
+"""Exact quantiles against NumPy."""
 
 import numpy as np
 import pytest
@@ -8,11 +8,6 @@ from shelfcast.sources.small_tables import small_table
 from tests.support import by_key
 
 
-@pytest.fixture(params=[0, 10**6], ids=["across tasks", "in memory"], autouse=True)
-def either_method(request, monkeypatch):
-    monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", request.param)
-
-
 def test_quantiles_of_each_group(spark):
     random = np.random.default_rng(0)
     groups = {
