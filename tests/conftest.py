@@ -30,15 +30,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def supplied_dir():
+    """The folder of the supplied tables at all scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(supplied_dir):
     """The supplied tables with 5,000 observations."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(supplied_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
+def medium_dir(supplied_dir):
     """The supplied tables with 50,000 observations: enough for models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(supplied_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
