@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import is_local
+
 log = logging.getLogger(__name__)
 
 # A thread's local property: the folder of its innermost ``releasing_scratch`` block.
@@ -15,8 +17,13 @@ _SCRATCH_PARENT = "shelfcast.scratch.parent"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``, or else the warehouse."""
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    A local session that names none uses its warehouse.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 

@@ -95,5 +95,5 @@ def test_the_plan_holds_the_cuts_between_blocks_once(spark):
 
 
 def test_a_narrow_report_stores_only_the_measures_it_needs(spark, messy_dir):
-    stored = spark.read.parquet(*JOBS["top_eoq"](spark, messy_dir).inputFiles())
+    stored = spark.read.parquet(*JOBS["top_eoq"](spark, messy_dir).inputFiles(), mergeSchema=True)
     assert set(stored.columns) & set(FILLED_COLUMNS) == {"demand", "unit_cost"}
