@@ -6,6 +6,9 @@ the shorter prefixes. The walk keeps those states for the path from the root, so
 words share is encoded once, and a word's tokens are read off the path when its leaf is reached.
 
 Documents are never shuffled: each Python worker encodes the words that are new to it.
+
+The ids equal those of the tokenizers library wherever its Unicode tables agree with Python's, which
+is everywhere but at the newest letters and in stacks of combining marks added after Unicode 9.
 """
 
 from __future__ import annotations
