@@ -88,14 +88,15 @@ def drop_near_duplicates(
 
     def find_keepers() -> DataFrame:
         groups = _groups(_printed(docs, simhash, id_column, text_column), simhash)
-        return groups.where(F.col("keeper") == F.col("first")).select("keeper")
+        return groups.where(F.col("keeper") == F.col("first")).select(F.to_json("keeper"))
 
     key, copy = unused_name(), unused_name()
     keepers = materialize_result(docs.sparkSession, find_keepers).toDF(key)
-    # Spark applies this limit before the shuffle too, so a much repeated row is no hot key.
+    # Spark applies this limit before the shuffle too, so a much repeated row is no hot key. With
+    # the key as text, the join reuses that shuffle.
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
     return (
-        docs.withColumn(key, _row_key(id_column, text_column))
+        docs.withColumn(key, F.to_json(_row_key(id_column, text_column)))
         .withColumn(copy, F.row_number().over(repeats))
         .where(F.col(copy) == 1)
         .join(keepers, key)
