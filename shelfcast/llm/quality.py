@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +43,11 @@ class QualityModel:
         cls, terms: np.ndarray, labels: np.ndarray, n_dimensions: int, n_neighbours: int
     ) -> QualityModel:
         """Fit on term vectors. Copies become one example with their mean label."""
-        has_terms = terms.any(axis=1)
-        as_bytes = terms[has_terms].view(f"V{terms.itemsize * N_TERMS}").ravel()
-        distinct, copy_of = np.unique(as_bytes, return_inverse=True)
-        terms = distinct.view(terms.dtype).reshape(-1, N_TERMS)
-        labels = np.bincount(copy_of, labels[has_terms]) / np.bincount(copy_of)
+        usable = np.flatnonzero(terms.any(axis=1))
+        digests = np.array([xxhash.xxh64_intdigest(terms[at]) for at in usable], np.uint64)
+        _, firsts, copy_of = np.unique(digests, return_index=True, return_inverse=True)
+        terms = terms[usable[firsts]]
+        labels = np.bincount(copy_of, labels[usable]) / np.bincount(copy_of)
 
         weights = _MIN_TERM_WEIGHT + _label_correlations(terms, labels)
         _, directions = np.linalg.eigh(weights[:, None] * (terms.T @ terms) * weights)
