@@ -91,7 +91,8 @@ class Vocabulary:
         self.byte_ids = np.array(
             [[ids[letter + end] for letter in _byte_letters()] for end in ("", word_end)]
         )
-        pairs = (pair.split() if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        listed = spec["model"]["merges"]
+        pairs = (pair.split() if isinstance(pair, str) else pair for pair in listed)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self.merges = np.array(merges, np.int32).reshape(-1, 3)
 
@@ -186,7 +187,8 @@ class TrieEncoder:
 
         last_at_depth = [_NO_TOKEN] * (trie.depth.max(initial=0) + 1)
         backwards, offsets = [], [0]
-        for token, depth, is_leaf in zip(*(a.tolist() for a in (symbols, trie.depth, trie.is_leaf))):
+        nodes = zip(symbols.tolist(), trie.depth.tolist(), trie.is_leaf.tolist())
+        for token, depth, is_leaf in nodes:
             while token != _NO_TOKEN:
                 last_at_depth[depth] = token
                 before = last_at_depth[depth - size[token]]

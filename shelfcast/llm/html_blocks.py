@@ -36,7 +36,9 @@ _LISTS_AND_TABLES = frozenset("ul ol li dl dt dd table caption thead tbody tfoot
 _OTHER_BLOCKS = frozenset("head address figure details summary fieldset legend hgroup hr".split())
 _BLOCKS = TEXT_TAGS | HEADINGS | CONTAINERS | _LISTS_AND_TABLES | _OTHER_BLOCKS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_PROSE = frozenset("noscript template iframe object svg canvas audio video select button".split())
+_NOT_PROSE = frozenset(
+    "noscript template iframe object svg canvas audio video select button".split()
+)
 
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {

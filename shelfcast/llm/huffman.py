@@ -12,7 +12,7 @@ def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """The best code lengths of at most ``max_bits``, by package-merge (Larmore and Hirschberg)."""
     n_symbols = len(counts)
     if max_bits > MAX_CODE_BITS or n_symbols > 1 << max_bits:
-        raise ValueError(f"max_bits must suffice for {n_symbols} ids and be {MAX_CODE_BITS} at most")
+        raise ValueError(f"max_bits must fit {n_symbols} ids and be {MAX_CODE_BITS} at most")
     if n_symbols < 2:
         return np.ones(n_symbols, np.int64)
 

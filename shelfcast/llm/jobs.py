@@ -84,7 +84,8 @@ def bpe_round_trip(
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without the menus, adverts and comments around it."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    extracted = html_extraction.extract_main_text(pages, html_extraction.fit_block_classifier(pages))
+    weights = html_extraction.fit_block_classifier(pages)
+    extracted = html_extraction.extract_main_text(pages, weights)
     return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -53,8 +53,8 @@ def _is_phone(text: str) -> bool:
     return 9 <= len(_digits(text)) <= 15
 
 
-# Per kind: its pattern, a run to skip where the pattern fails, and the test of a match. No match can
-# start later in such a run, and trying each of its characters would take quadratic time.
+# Per kind: its pattern, a run to skip where the pattern fails, and the test of a match. No match
+# can start later in such a run, and trying each of its characters would take quadratic time.
 _PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "[A-Za-z0-9._%+-]+", bool),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "[0-9]+", _is_address),
@@ -121,7 +121,10 @@ def fit_tagger(annotated: DataFrame, max_examples: int = 2000) -> Tagger:
     ``max_examples`` rows are collected, drawn by a hash of their text.
     """
     rows = bounded_sample(annotated, "text", max_examples).select(or_empty("text"), "spans")
-    own = [(text, [s for s in spans or [] if s and None not in s]) for text, spans in rows.collect()]
+    own = [
+        (text, [span for span in spans or [] if span and None not in span])
+        for text, spans in rows.collect()
+    ]
     return Tagger.trained_on([*made_up_examples(), *own])
 
 

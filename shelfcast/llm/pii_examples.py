@@ -96,7 +96,8 @@ def _ordinary(draw: random.Random, filler: list[str]) -> str:
 
 def _headline(draw: random.Random, filler: list[str]) -> str:
     """A run of capitalised words that is no name."""
-    words = (draw.choice((draw.choice(filler), _rare_word(draw))) for _ in range(draw.randint(2, 8)))
+    length = draw.randint(2, 8)
+    words = (draw.choice((draw.choice(filler), _rare_word(draw))) for _ in range(length))
     return " ".join(words).title()
 
 

@@ -63,7 +63,7 @@ def propagate(
         skip_scores: Log potentials by the labels of a centre and of the other end.
         n_sweeps: A fixed number, so that a text's result does not depend on the texts beside it.
     """
-    chain, skip = (_exp(table.ravel()).reshape(table.shape) for table in (chain_scores, skip_scores))
+    chain, skip = (_exp(each.ravel()).reshape(each.shape) for each in (chain_scores, skip_scores))
     breaks = np.flatnonzero(text[1:] != text[:-1])
     linked, places = np.unique(edges, return_inverse=True)
     local = _exp(scores)
@@ -263,4 +263,5 @@ def _ascend(
             mean += 0.1 * (penalised - mean)
             square += 0.1 * (penalised**2 - square)
             warmed_up = 1 - 0.9**step
-            table += rate * (1 - step / (n_steps + 1)) * mean / warmed_up / (np.sqrt(square / warmed_up) + 1e-3)
+            slowing = rate * (1 - step / (n_steps + 1))
+            table += slowing * mean / warmed_up / (np.sqrt(square / warmed_up) + 1e-3)

@@ -55,7 +55,8 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write all corpus tables. Tables that are not given are empty, and missing columns null."""
     for name, columns in _COLUMNS.items():
         records = [dict(zip(columns, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

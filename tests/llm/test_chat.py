@@ -53,7 +53,11 @@ def test_windows_equal_a_plain_greedy_cut(spark, section_turns):
     assert_no_python(windows)
 
     found = sorted(chat.read_windows(windows).collect())
-    expected = [(n, *w) for n, turns in enumerate(conversations) for w in plain_windows(turns, budget)]
+    expected = [
+        (n, *window)
+        for n, turns in enumerate(conversations)
+        for window in plain_windows(turns, budget)
+    ]
     assert [window[:5] for window in found] == expected
     for n, own in itertools.groupby(found, lambda window: window.conv_id):
         new_turns, loss_texts = zip(*((window.new_turns, window.loss_text) for window in own))

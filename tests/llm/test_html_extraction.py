@@ -94,4 +94,5 @@ def test_odd_pages(spark, tmp_path):
         ("<article>" + "<p>é😀 more.</p>" * 20_000, "\n\n".join(["é😀 more."] * 20_000)),
     ]
     folder = write_corpus(tmp_path, pages=[(None, None, page) for page, _ in cases])
-    assert_rows(jobs.main_texts(spark, folder), [(None, None, text, len(text)) for _, text in cases])
+    expected = [(None, None, text, len(text)) for _, text in cases]
+    assert_rows(jobs.main_texts(spark, folder), expected)

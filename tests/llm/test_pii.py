@@ -23,7 +23,8 @@ def plain_spans(text):
         return [int(letter) for letter in match if letter in "0123456789"]
 
     def luhn(numbers):
-        return sum(sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(numbers[::-1])) % 10 == 0
+        weighted = (number * (1 + at % 2) for at, number in enumerate(numbers[::-1]))
+        return sum(sum(divmod(number, 10)) for number in weighted) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),

@@ -53,4 +53,5 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
 def test_empty_tables_give_no_windows_and_no_fingerprints(spark, tmp_path):
     folder = write_corpus(tmp_path)
     assert chat.format_windows(read_corpus_table(spark, folder, "conversations")).collect() == []
-    assert winnowing.fingerprint_texts(read_corpus_table(spark, folder, "documents")).collect() == []
+    docs = read_corpus_table(spark, folder, "documents")
+    assert winnowing.fingerprint_texts(docs).collect() == []

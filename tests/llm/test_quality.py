@@ -43,7 +43,8 @@ def test_odd_rows_are_learnt_from_and_scored(spark):
     rows = [(100 + seed, junk(seed) if seed % 2 else prose(40, seed)) for seed in range(60)]
     labels = [(doc_id, 1 - doc_id % 2) for doc_id, _ in rows]
     labels += [(1, 1), (4, None), (8, 0), (8, 1), (None, 0), (999, 1)]
-    docs = documents(spark, rows + ODD_DOCUMENTS).withColumns({"SCORE": F.lit(9), "label": F.lit(9)})
+    docs = documents(spark, rows + ODD_DOCUMENTS)
+    docs = docs.withColumns({"SCORE": F.lit(9), "label": F.lit(9)})
     labelled = small_table(spark, labels, "doc_id long, quality int")
     model = quality.fit_quality_model(docs, labelled, max_examples=40)
     assert 35 <= len(model.examples) <= 40

@@ -34,7 +34,8 @@ def plain_groups(fingerprints):
 def wandering(count, seed=0):
     """Distinct fingerprints that each differ from the one before in a few bits."""
     draw = np.random.default_rng(seed)
-    flips = [sum({1 << int(b) for b in draw.integers(64, size=n % 7 // 2 + 1)}) for n in range(count)]
+    sizes = (n % 7 // 2 + 1 for n in range(count))
+    flips = [sum({1 << int(bit) for bit in draw.integers(64, size=size)}) for size in sizes]
     return np.bitwise_xor.accumulate(np.array(flips, np.uint64))
 
 

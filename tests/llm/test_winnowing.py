@@ -48,7 +48,7 @@ def test_a_passage_of_the_guaranteed_length_is_found_where_it_lies(spark):
 
 
 def test_likeness_of_equal_unrelated_and_empty_texts(spark):
-    text = prose(50)
-    rows = [(text, text.upper(), 1.0), (text, prose(50, 1), 0.0), (None, "", 1.0), (text, None, 0.0)]
+    text, other = prose(50), prose(50, 1)
+    rows = [(text, text.upper(), 1.0), (text, other, 0.0), (None, "", 1.0), (text, None, 0.0)]
     pairs = small_table(spark, rows, "text string, other string, expected double")
     assert all(r.near_it == r.expected for r in fingerprint_texts(pairs, {"it": "other"}).collect())
