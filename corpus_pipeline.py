@@ -28,7 +28,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that repeats ten words in a row of a benchmark item, or a shorter item."""
+    """Drop documents that repeat ten words in a row of a benchmark item, or a shorter item."""
     found = find_contamination(_set_aside(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _restore(found.where(F.size("hit_words") == 0))
 
