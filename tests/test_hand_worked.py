@@ -69,7 +69,7 @@ DAILY_CASES = {
 
 @pytest.fixture
 def weekly_dir(tmp_path):
-    """Eight training weeks, and two test weeks that tool x misses by 10 and -5, and y by 0 and 4."""
+    """Eight weeks to train, and two to test that tool x misses by 10 and -5, and y by 0 and 4."""
     demands = [10, 20] * 4 + [40, 20]
     rows = [observation(week, 7 * week, demand=demand) for week, demand in enumerate(demands)]
     plans = []

@@ -42,7 +42,8 @@ def test_saved_models_rank_features_and_score_new_rows_without_a_fit(spark, tmp_
     tables, output = write_tables(tmp_path / "old", observations=rows), str(tmp_path)
     with pytest.raises(FileNotFoundError):
         models.predict_demand(spark, tables, output)
-    settings = ModelSettings(Forest(n_trees=2), Boosting(n_trees=2), "units_ordered", Fraction(1, 3))
+    tiny = Forest(n_trees=2), Boosting(n_trees=2)
+    settings = ModelSettings(*tiny, "units_ordered", Fraction(1, 3))
     tested = by_key(models.train_demand_models(spark, tables, output, settings), "obs_id")
     assert tested.keys() == set(range(28, 42))
     assert all(row.boosted_prediction == row.units_ordered for row in tested.values())
@@ -57,7 +58,7 @@ def test_saved_models_rank_features_and_score_new_rows_without_a_fit(spark, tmp_
 
 
 def test_a_place_without_history_is_predicted_like_earlier_newcomers(spark, tmp_path):
-    rows = [observation(at, at, warehouse_id=f"W{at // 5}", demand=45 + at % 7) for at in range(100)]
+    rows = [observation(n, n, warehouse_id=f"W{n // 5}", demand=45 + n % 7) for n in range(100)]
     scored = models.next_day_demand_model(spark, write_tables(tmp_path, observations=rows))
     first_days = column(scored.where("lag_1d IS NULL"), "prediction", ["date"])
     assert first_days == pytest.approx([48] * 4, abs=3)

@@ -61,7 +61,7 @@ def test_another_tools_csv_files_become_input_tables(spark, tmp_path):
     imported = ingest.import_csv_tables(spark, str(tmp_path), str(tmp_path))
     assert column(imported, "obs_id") == [1, 2, 2]
     facts = load_facts(spark, str(tmp_path)).orderBy("date").select("region", "demand", "revenue")
-    assert list(map(tuple, facts.collect())) == [(None, 12, 5), (None, 12, 5), ("North", None, None)]
+    assert list(map(tuple, facts.collect())) == [(None, 12, 5)] * 2 + [("North", None, None)]
 
 
 def write_fact_file(path, demands):
