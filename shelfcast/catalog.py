@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.plans import (
     evaluation,
+    fact_file,
     facts,
     forecasting,
     full_run,
@@ -25,6 +26,7 @@ from shelfcast.streaming import jobs as streaming_jobs
 
 _JOB_MODULES = (
     full_run,
+    fact_file,
     studies,
     ingest,
     facts,

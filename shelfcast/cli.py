@@ -12,6 +12,7 @@ from shelfcast.catalog import JOBS
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
 from shelfcast.operators.ml.anomalies import ANOMALY_FEATURES, CONTAMINATION
 from shelfcast.operators.ml.demand_models import Boosting, Forest, ModelSettings
+from shelfcast.plans.fact_file import fact_file_analysis
 from shelfcast.session import create_session
 from shelfcast.sources.schemas import INPUT_TABLES
 from shelfcast.sources.storage import exists, publish_parquet
@@ -25,13 +26,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
 
     spark = create_session()
-    present = [name for name in INPUT_TABLES if exists(spark, table_path(arguments.input, name))]
-    check_tables(spark, arguments.input, *present)
+    job, source = JOBS[arguments.job], arguments.input
+    if job is not fact_file_analysis:
+        present = [name for name in INPUT_TABLES if exists(spark, table_path(source, name))]
+        check_tables(spark, source, *present)
 
-    job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in _options(arguments).items() if name in accepted}
-    result = job(spark, arguments.input, **options)
+    result = job(spark, source, **options)
     stored = publish_parquet(result, f"{arguments.output}/results/{arguments.job}")
     stored.show(truncate=40)
 
@@ -51,6 +53,7 @@ def _options(arguments: argparse.Namespace) -> dict[str, object]:
         "features": arguments.anomaly_features,
         "contamination": arguments.contamination,
         "multi_line": arguments.multi_line,
+        "models_and_studies": arguments.models_and_studies,
         "policy": Policy(arguments.order_cost, arguments.holding_rate, arguments.service_factor),
         "product_id": arguments.product,
     }
@@ -66,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add = parser.add_argument
     add("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
-    add("--input", required=True, help="folder of the input tables")
+    add("--input", required=True, help="folder of the input tables, or the fact CSV to analyse")
     add("--output", required=True, help="folder to write to; earlier results there are replaced")
     add("--reuse-facts", action="store_true", help="keep the fact files of an earlier run")
     add("--skip-management-report", action="store_true", help="no headline or model scorecard")
@@ -78,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--anomaly-features", nargs="+", default=ANOMALY_FEATURES, help="default %(default)s")
     add("--contamination", type=float, default=CONTAMINATION, help="default %(default)s")
     add("--multi-line", action="store_true", help="imported daily reports may hold line breaks")
+    add("--models-and-studies", action="store_true", help="run these too on the fact CSV")
     for name, default in vars(DEFAULT_POLICY).items():
         add(f"--{name.replace('_', '-')}", type=float, default=default, help="default %(default)s")
     return parser

@@ -36,9 +36,14 @@ def calendar_terms(day: Column | str) -> dict[str, Column]:
 
 
 def cyclical_terms(day: Column | str) -> dict[str, Column]:
+    """The month and weekday of ``day``, ``on_circles``."""
+    return on_circles(F.month(day), F.weekday(day))
+
+
+def on_circles(month: Column, weekday: Column) -> dict[str, Column]:
     """Month and weekday as points on a circle, so that December lies next to January."""
-    month_angle = math.tau * F.month(day) / 12
-    weekday_angle = math.tau * F.weekday(day) / 7
+    month_angle = math.tau * month / 12
+    weekday_angle = math.tau * weekday / 7
     return {
         "month_sin": F.sin(month_angle),
         "month_cos": F.cos(month_angle),

@@ -17,6 +17,12 @@ def distinct_observations(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select("obs_id", *(name for name in columns if name != "obs_id")).distinct()
 
 
+def earliest_of_equal_rows(rows: DataFrame) -> DataFrame:
+    """Of rows that differ in nothing but ``obs_id``, the one with the lowest. Null equals null."""
+    contents = rows.drop("obs_id").columns
+    return rows.groupBy(*contents).agg(F.min("obs_id").alias("obs_id")).select(*rows.columns)
+
+
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], recency: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

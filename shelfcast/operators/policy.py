@@ -30,25 +30,35 @@ SERVICE_FACTORS = {90: 1.282, 95: 1.645, 99: 2.326}
 _REORDER_TOLERANCE = 1e-6
 
 
-def product_report(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def product_report(
+    cleaned: DataFrame, policy: Policy = DEFAULT_POLICY, attributes_vary: bool = False
+) -> DataFrame:
     """One row per product of the cleaned facts: what to order and when, and how it does today."""
     return (
-        roll_up_products(cleaned)
+        roll_up_products(cleaned, attributes_vary)
         .transform(with_stock_policy, policy)
         .transform(with_service_figures)
         .transform(with_cost_figures)
     )
 
 
-def roll_up_products(cleaned: DataFrame) -> DataFrame:
-    """Each product's settings, and the totals and means of its days."""
+def roll_up_products(cleaned: DataFrame, attributes_vary: bool = False) -> DataFrame:
+    """Each product's settings, and the totals and means of its days.
 
-    def earliest(name: str) -> Column:
-        return F.min_by(name, F.when(F.isnotnull(name), F.col("date")))
+    Facts built from master data give all rows of a product the same category and settings. For
+    other facts set ``attributes_vary``, and the first known value of each counts.
+    """
 
-    # A product has one category. As a key rather than an aggregate it keeps text out of the
-    # aggregation buffer, which lets Spark aggregate by hashing instead of sorting.
-    return cleaned.groupBy("product_id", "category").agg(
+    def earliest(name: str) -> Column:
+        order = F.struct("date", "obs_id") if attributes_vary else F.col("date")
+        return F.min_by(name, F.when(F.isnotnull(name), order))
+
+    # As a key rather than an aggregate the category keeps text out of the aggregation buffer,
+    # which lets Spark aggregate by hashing instead of sorting.
+    key = ["product_id"] if attributes_vary else ["product_id", "category"]
+    category = [earliest("category").alias("category")] if attributes_vary else []
+    return cleaned.groupBy(*key).agg(
+        *category,
         earliest("unit_cost").alias("unit_cost"),
         earliest("lead_time_days").alias("lead_time_days"),
         earliest("reorder_point").alias("reorder_point_orig"),

@@ -33,6 +33,20 @@ def with_sort_position(rows: DataFrame, order: Sequence[str], name: str = "posit
     return numbered.rows.select(*rows.columns, name)
 
 
+def with_file_position(scan: DataFrame, name: str) -> DataFrame:
+    """Store the rows of an unshuffled file scan, numbered from 0 by file name and place in it.
+
+    A task numbers the rows of each split it reads, so only the splits have to be put in order.
+    """
+    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    stored = materialize(scan.withColumns(split | {"_serial": F.monotonically_increasing_id()}))
+    splits = stored.groupBy(*split).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    ends = OrderedRows.by(materialize(splits), list(split)).with_running_totals({"end": "size"})
+    shifts = ends.rows.select(*split, (F.col("end") - 1 - F.col("last")).alias("_shift"))
+    position = F.col("_serial") + F.col("_shift")
+    return stored.join(materialize(shifts), list(split)).select(position.alias(name), *scan.columns)
+
+
 def leading_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows in ascending ``order``, with their ``position`` from 0.
 

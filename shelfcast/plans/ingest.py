@@ -7,8 +7,8 @@ from shelfcast.functions.dates import utc_day, utc_midnight
 from shelfcast.operators import quality
 from shelfcast.operators.dedup import current_reports, latest_per_key
 from shelfcast.operators.groups import with_group_aggregates
-from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.periods import totals_by_product_and_month
+from shelfcast.operators.selection import with_file_position
 from shelfcast.plans.inputs import FACT_INPUTS, load_fact_inputs, load_observations
 from shelfcast.sources.csv_files import read_foreign_csv
 from shelfcast.sources.feed import parse_feed
@@ -34,7 +34,7 @@ def import_csv_tables(
     masters = {name: f"{data_dir}/{name}.csv" for name in ("products", "suppliers")}
     has_masters = all(exists(spark, path) for path in masters.values())
     rows = read_foreign_csv(spark, source, DAILY_REPORT if has_masters else FACTS[1:], multi_line)
-    numbered = _number_in_file_order(rows)
+    numbered = with_file_position(rows, "number")
 
     for name, path in masters.items():
         schema = INPUT_TABLES[name]
@@ -53,16 +53,6 @@ def import_csv_tables(
     return publish_parquet(observations, table_path(folder, "observations"))
 
 
-def _number_in_file_order(scan: DataFrame) -> DataFrame:
-    place = {
-        "file": F.col("_metadata.file_path"),
-        "split": F.col("_metadata.file_block_start"),
-        "serial": F.monotonically_increasing_id(),
-    }
-    stored = materialize(scan.withColumns(place))
-    return OrderedRows.by(stored, list(place)).with_position("number").rows.drop(*place)
-
-
 def load_csv_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the raw CSV lines of the warehouses' exports and set the broken ones aside.
 

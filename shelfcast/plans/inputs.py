@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
 from shelfcast.operators.cleaning import clean, in_fact_order
-from shelfcast.operators.dedup import distinct_observations
+from shelfcast.operators.dedup import distinct_observations, latest_per_key
 from shelfcast.operators.enrichment import (
     build_facts,
     join_products,
@@ -17,7 +17,9 @@ from shelfcast.operators.enrichment import (
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.operators.policy import REPORT_SOURCES, product_report
 from shelfcast.operators.timeseries.series import ALL_LEVELS, build_series
-from shelfcast.sources.schemas import FACT_ORDER, FACTS
+from shelfcast.sources.feed import parse_feed
+from shelfcast.sources.schemas import DAILY_REPORT, FACT_ORDER, FACTS, REPORT_KEY
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import read_table
 
 FACT_INPUTS = ("observations", "products", "suppliers")
@@ -44,9 +46,28 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_facts(*load_fact_inputs(spark, data_dir))
 
 
-def load_ordered_facts(spark: SparkSession, data_dir: str, *columns: str) -> OrderedRows:
-    """The key and ``columns`` of the facts, without repeats and in fact order."""
+def load_new_days(spark: SparkSession, data_dir: str, is_new: Column) -> DataFrame:
+    """The feed's last valid report on each day that ``is_new``, as observations.
+
+    Their ids rise with the warehouse and only serve to order a product's rows of one day.
+    """
+    lines = materialize(parse_feed(read_table(spark, data_dir, "feed_lines")).drop("line"))
+    values = [name for name in DAILY_REPORT.names if name not in REPORT_KEY]
+    days = latest_per_key(lines.where(F.col("is_valid") & is_new), REPORT_KEY, ["line_id"], values)
+    ordered = OrderedRows.by(materialize(days), ["warehouse_id", "product_id", "date"])
+    return ordered.with_position("obs_id").rows
+
+
+def load_ordered_facts(
+    spark: SparkSession, data_dir: str, *columns: str, appended: DataFrame | None = None
+) -> OrderedRows:
+    """The key and ``columns`` of the facts, without repeats and in fact order.
+
+    ``appended`` holds further observations to treat like the stored ones.
+    """
     observations, products, suppliers = load_fact_inputs(spark, data_dir)
+    if appended is not None:
+        observations = observations.unionByName(appended, allowMissingColumns=True)
     joined = join_suppliers(join_products(observations, products), suppliers)
     # Sales and costs are derived after the rows are ordered, which keeps them out of the shuffle.
     facts = in_fact_order(joined, spread_like=observations).transform(with_derived_columns)
@@ -65,7 +86,9 @@ def load_product_report(
     return product_report(load_cleaned_facts(spark, data_dir, *REPORT_SOURCES).rows, policy)
 
 
-def load_partial_report(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+def load_partial_report(
+    spark: SparkSession, data_dir: str, *sources: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The product report, for callers that select only what follows from demand and ``sources``.
 
     No other measure is read, shuffled or stored. Selecting a figure that needs one fails the job.
@@ -76,7 +99,7 @@ def load_partial_report(spark: SparkSession, data_dir: str, *sources: str) -> Da
         for name in REPORT_SOURCES
         if name not in cleaned.columns
     }
-    return product_report(cleaned.withColumns(absent))
+    return product_report(cleaned.withColumns(absent), policy)
 
 
 def load_weekly_series(

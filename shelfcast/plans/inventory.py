@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
-from shelfcast.operators import stock_history
+from shelfcast.operators import replay, stock_history
 from shelfcast.operators.dedup import current_reports, latest_stock
 from shelfcast.operators.policy import due_for_reorder, overstocked, sweep_service_levels
-from shelfcast.plans.inputs import load_observations, load_product_report
+from shelfcast.operators.timeseries import planning
+from shelfcast.plans.inputs import (
+    load_facts,
+    load_observations,
+    load_partial_report,
+    load_product_report,
+    load_weekly_series,
+)
+from shelfcast.session import run_together
 from shelfcast.sources.csv_files import publish_csv
-from shelfcast.sources.storage import output_folder
+from shelfcast.sources.storage import materialize_result, output_folder
 from shelfcast.sources.tables import read_table
 
 
@@ -59,3 +67,44 @@ def stockout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of stockout days per product and warehouse, and what it cost."""
     reports = current_reports(load_observations(spark, data_dir), "demand", "inventory_level")
     return stock_history.find_stockout_runs(reports, read_table(spark, data_dir, "products"))
+
+
+def policy_backtest(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """What each place's past demand would have cost under its present and computed reorder point.
+
+    Each day, due orders arrive, demand is served from stock or lost, and whole order quantities
+    are ordered until stock and open orders together exceed the reorder point again.
+    """
+
+    def settings() -> DataFrame:
+        sources = ("unit_cost", "lead_time_days")
+        figures = ("holding_cost_pu", "eoq", "reorder_point_orig", "opt_reorder_point")
+        report = load_partial_report(spark, data_dir, *sources, "reorder_point", policy=policy)
+        return report.select("product_id", *sources, *figures)
+
+    reports = current_reports(load_observations(spark, data_dir), "demand")
+    return replay.compare_policies(reports, materialize_result(spark, settings), policy)
+
+
+def forecast_policy_plan(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each current product's demand, safety stock and reorder point for the next 26 weeks.
+
+    The plan starts after the last full week and covers all warehouses together. Its forecast comes
+    from ARIMA or exponential smoothing, whichever did better on the product's test weeks.
+    """
+
+    def forecast() -> DataFrame:
+        origin = planning.last_full_week(load_facts(spark, data_dir))
+        return planning.forecast_from(load_weekly_series(spark, data_dir, ["product"]), origin)
+
+    def lead_times() -> DataFrame:
+        report = load_partial_report(spark, data_dir, "lead_time_days")
+        return report.select("product_id", "lead_time_days")
+
+    steps = {"ahead": forecast, "report": lambda: materialize_result(spark, lead_times)}
+    parts = run_together(spark, steps)
+    return planning.plan_reorder_points(parts["ahead"], parts["report"], policy)

@@ -1,22 +1,13 @@
 """The statistical and the time-series study, from the published fact table to CSV results."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.operators import periods
-from shelfcast.operators.stats import describe
-from shelfcast.operators.stats.anova import GroupComparison
-from shelfcast.operators.stats.regression import fit_log_demand
-from shelfcast.operators.timeseries import arima, ets, forecasts, smoothing, stationarity
-from shelfcast.operators.timeseries.series import build_series
 from shelfcast.plans.facts import build_fact_table
-from shelfcast.session import run_together
-from shelfcast.sources.csv_files import publish_tables
+from shelfcast.plans.publishing import publish_statistics, publish_weekly_study
 from shelfcast.sources.small_tables import small_table
-from shelfcast.sources.storage import materialize, output_folder
+from shelfcast.sources.storage import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +16,14 @@ def statistics_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Run the statistical study, write its tables and return its one row of headline figures."""
     folder = output_folder(spark, output_dir)
     facts = build_fact_table(spark, data_dir, folder)
-    return _statistical_study(facts, folder)["statistics_summary"]
+    return publish_statistics(facts, folder)["statistics_summary"]
 
 
 def time_series_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the weekly study of total demand, write its tables and return both models' accuracy."""
     folder = output_folder(spark, output_dir)
-    return _weekly_study(build_fact_table(spark, data_dir, folder), folder)["model_accuracy"]
+    facts = build_fact_table(spark, data_dir, folder)
+    return publish_weekly_study(facts, folder)["model_accuracy"]
 
 
 def analysis_suite_run(
@@ -43,9 +35,9 @@ def analysis_suite_run(
     """
     studies = {
         "statistics_run": (
-            _statistical_study, ["descriptive_stats", "ols_coefficients", "tukey_hsd"]
+            publish_statistics, ["descriptive_stats", "ols_coefficients", "tukey_hsd"]
         ),
-        "time_series_run": (_weekly_study, ["stl_decompose", "model_accuracy"]),
+        "time_series_run": (publish_weekly_study, ["stl_decompose", "model_accuracy"]),
     }
     folder = output_folder(spark, output_dir)
     facts, outcomes = None, []
@@ -60,60 +52,3 @@ def analysis_suite_run(
         outcomes.append((job, position, *outcome))
     schema = "job string, position int, status string, rows_written bigint, error string"
     return small_table(spark, outcomes, schema)
-
-
-def _statistical_study(fact_files: DataFrame, folder: str) -> dict[str, DataFrame]:
-    # CSV is slow to parse, so each study parses the columns it needs once for all its passes.
-    needed = ("obs_id", "category", "reorder_point", "is_weekend", "month")
-    facts = materialize(fact_files.select(*needed, *describe.CORRELATED_COLUMNS))
-    steps = {
-        "fit": fit_log_demand,
-        "categories": GroupComparison.of,
-        "descriptive_stats": describe.describe_facts,
-        "correlation_matrix": describe.correlate,
-        "category_box_stats": describe.box_statistics,
-    }
-    tables = run_together(
-        facts.sparkSession, {name: partial(f, facts) for name, f in steps.items()}
-    )
-    fit, categories = tables.pop("fit"), tables.pop("categories")
-    anova_f, anova_p_value = categories.f_test()
-    summary = fit.summary().select(
-        F.lit(facts.count()).cast("bigint").alias("n_facts"),
-        "*",
-        F.lit(anova_f).cast("double").alias("anova_f"),
-        F.lit(anova_p_value).cast("double").alias("anova_p_value"),
-    )
-    tables |= {
-        "ols_coefficients": fit.coefficients(),
-        "ols_diagnostics": fit.diagnostics(),
-        "category_anova": categories.table(),
-        "tukey_hsd": categories.pairwise(),
-        "statistics_summary": summary,
-    }
-    return publish_tables(tables, folder)
-
-
-def _weekly_study(fact_files: DataFrame, folder: str) -> dict[str, DataFrame]:
-    needed = ("date", "year", "demand", "revenue", "inventory_level", "stockout")
-    facts = materialize(fact_files.select(*needed))
-    weekly = materialize(build_series(facts, ["total"]))
-    fits = run_together(
-        facts.sparkSession,
-        {
-            "ARIMA": lambda: materialize(arima.fit_arima(weekly)),
-            "ETS": lambda: materialize(ets.fit_ets(weekly)),
-        },
-    )
-    tables = {
-        "weekly_rollup": periods.totals_by_week(facts),
-        "seasonal_profile": periods.demand_by_year_and_month(facts),
-        "loess_trend": smoothing.smooth_trends(weekly),
-        "stl_decompose": smoothing.decompose(weekly),
-        "adf_test": stationarity.dickey_fuller(weekly),
-        "chosen_models": fits["ARIMA"].select("model").union(fits["ETS"].select("model")),
-        "arima_forecast": forecasts.forecast_rows(fits["ARIMA"]),
-        "ets_forecast": forecasts.forecast_rows(fits["ETS"]),
-        "model_accuracy": forecasts.compare_fits(weekly, fits).drop(*periods.SERIES_KEY),
-    }
-    return publish_tables(tables, folder)

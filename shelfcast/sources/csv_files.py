@@ -6,10 +6,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfcast.session import run_together
-from shelfcast.sources.schemas import FACTS
+from shelfcast.sources.schemas import FACTS, INT, LONG, TEXT
+from shelfcast.sources.tables import nan_to_null
 
 # RFC 4180 quoting, with nothing trimmed. Null is an empty field and empty text is "".
 _DIALECT = {
@@ -20,6 +21,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Other tools' files may end their lines in any way. A record that does not fit fails the job.
+_FOREIGN_DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+
 # Fields may hold line breaks, so a file cannot be split between readers and has to stay modest.
 _ROWS_PER_FILE = 1_000_000
 
@@ -47,6 +51,18 @@ def read_fact_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
     return read_foreign_csv(spark, path, FACTS[1:], multi_line)
 
 
+def read_fact_csv_unchanged(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_fact_csv``, but ``NA`` and ``""`` stay text: only an empty field is null text.
+
+    A large file is split between tasks, unless a first pass finds line breaks inside quotes.
+    """
+    text = spark.read.options(**_FOREIGN_DIALECT, nullValue=uuid.uuid4().hex).csv(
+        path, multiLine=has_quoted_line_breaks(spark, path)
+    )
+    columns = (field.name if field.dataType == TEXT else _typed(field) for field in FACTS[1:])
+    return nan_to_null(text.select(*columns))
+
+
 def read_foreign_csv(
     spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
 ) -> DataFrame:
@@ -54,18 +70,14 @@ def read_foreign_csv(
 
     A large file is split between tasks, unless ``multi_line`` allows line breaks inside quotes.
     """
-    text = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST").csv(
-        path, multiLine=multi_line
-    )
+    text = spark.read.options(**_FOREIGN_DIALECT).csv(path, multiLine=multi_line)
+    return text.select(*map(_typed, schema))
 
-    def typed(field: StructField) -> Column:
-        value = unless_missing(F.col(field.name))
-        if field.dataType == LongType():
-            # Tools write whole numbers as 12.0 once their column has a gap.
-            value = F.regexp_replace(value, r"\.0$", "")
-        return value.cast(field.dataType).alias(field.name)
 
-    return text.select(*map(typed, schema))
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a record of the CSV spans lines, which leaves some line with an unpaired quote."""
+    n_quotes = F.regexp_count("value", F.lit('"'))
+    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
 
 
 def unless_missing(text: Column) -> Column:
@@ -84,3 +96,11 @@ def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Da
     spark = next(iter(tables.values())).sparkSession
     writes = {name: partial(publish_csv, rows, f"{folder}/{name}") for name, rows in tables.items()}
     return run_together(spark, writes)
+
+
+def _typed(field: StructField) -> Column:
+    value = unless_missing(F.col(field.name))
+    if field.dataType in (INT, LONG):
+        # Tools write whole numbers as 12.0 once their column has a gap.
+        value = F.regexp_replace(value, r"\.0$", "")
+    return value.cast(field.dataType).alias(field.name)

@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast import cli
 from shelfcast.catalog import JOBS, sql_definitions
-from shelfcast.plans import forecasting, studies
+from shelfcast.plans import forecasting, publishing, studies
 from shelfcast.sources.csv_files import read_csv
 from tests.support import assert_same_rows, by_key, duckdb_over, observation, write_tables
 
@@ -89,7 +89,7 @@ def test_one_failing_study_does_not_stop_the_other(spark, tmp_path, monkeypatch)
     def fail(facts):
         raise OSError("disk full")
 
-    monkeypatch.setattr(studies, "fit_log_demand", fail)
+    monkeypatch.setattr(publishing, "fit_log_demand", fail)
     rows = [observation(week, 7 * week, demand=week % 5) for week in range(110)]
     folders = ["--input", write_tables(tmp_path, observations=rows), "--output", str(tmp_path)]
     assert cli.main(["analysis_suite_run", *folders]) == 1
