@@ -22,7 +22,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from shelfcast.session import shuffle_width
 from shelfcast.sources.small_tables import small_table
@@ -80,9 +80,8 @@ class OrderedRows:
         cuts, has_many_copies = _choose_cuts(keys, min_block_rows or MIN_BLOCK_ROWS)
         if drop_copies and has_many_copies:
             rows = rows.distinct()
-        cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema))
-        labelled = _with_block_numbers(rows, order, cut_array, len(cuts))
-        ordered = cls(labelled, tuple(order), cuts, cut_array)
+        labelled = _with_block_numbers(rows, keys.schema, cuts)
+        ordered = cls(labelled, tuple(order), cuts, _as_array(cuts, keys.schema))
         return ordered._without_copies() if drop_copies else ordered
 
     @property
@@ -264,15 +263,20 @@ def _choose_cuts(keys: DataFrame, min_block_rows: int) -> tuple[list[Cut], bool]
     return cuts, n_repeats >= n_samples / n_blocks
 
 
-def _with_block_numbers(
-    rows: DataFrame, order: Sequence[str], cut_array: Column, n_cuts: int
-) -> DataFrame:
-    """Count the cuts at or before each row's key, in a bisection loop that names them once."""
+def _as_array(cuts: Sequence[Cut], key: StructType) -> Column:
+    return F.from_json(F.lit(json.dumps(cuts)), ArrayType(key))
 
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.struct(*order) >= F.get(cut_array, passed + step - 1)
-        return F.when(reached, passed + step).otherwise(passed)
 
-    steps = F.lit([2**bit for bit in reversed(range(n_cuts.bit_length()))]).cast("array<int>")
+def _with_block_numbers(rows: DataFrame, key: StructType, cuts: Sequence[Cut]) -> DataFrame:
+    """Count the cuts at or before each row's key, by bisection.
+
+    The steps are unrolled so that Spark compiles them. Each holds only the cuts that it can reach,
+    one level of the search tree, so the plan still names every cut once.
+    """
+    rows = rows.withColumn(BLOCK, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = _as_array(cuts[2**bit - 1 :: 2 ** (bit + 1)], key)
+        is_reached = F.struct(*key.names) >= F.get(level, F.col(BLOCK))
+        rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(is_reached, 1).otherwise(0))
     # Filters on the block stop at this generator, instead of repeating the search further down.
-    return rows.withColumn(BLOCK, F.explode(F.array(F.aggregate(steps, F.lit(0), advance))))
+    return rows.withColumn(BLOCK, F.explode(F.array(BLOCK)))

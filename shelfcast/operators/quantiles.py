@@ -1,23 +1,41 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values are
-first counted, which also tames a value that most rows share, and the counts are then accumulated
-in value order across as many tasks as they need.
+Spark's ``percentile`` holds all distinct values of a group in one task's memory. For groups, values
+are here first counted, which also tames a value that most rows share, and the counts are then
+accumulated in value order across as many tasks as they need. Whole columns need no sorting at all:
+histograms close in on the few ranks that matter.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arithmetic import clamp
 from shelfcast.operators.groups import with_group_aggregates
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.sources.storage import materialize
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
-_BRACKET_ERROR = 1e-4
+# A column's first histogram has this many bins per unit of ln(1 + |x|). That tells small whole
+# numbers apart at once, and covers all doubles with fewer than 364,000 bins.
+_COARSE_BINS = 256
+
+# Each further pass splits a bin that hides a wanted rank into this many.
+_FINE_BINS = 4096
+
+
+class _Bin(NamedTuple):
+    """The least and greatest of the values in a bin, and their number."""
+
+    low: float
+    high: float
+    size: int
 
 
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -51,27 +69,86 @@ def quantiles_of_counts(
 def column_quantiles(
     rows: DataFrame, columns: Sequence[str], probability: float
 ) -> dict[str, float]:
-    """One quantile of each column over the whole table; a wholly null column is left out."""
-    if not columns:
-        return {}
-    counts = value_counts(long_form(rows, columns), "value", by=["variable"])
-    return dict(quantiles_of_counts(counts, ["variable"], {"quantile": probability}).collect())
+    """One of ``select_quantiles`` for each column."""
+    found = select_quantiles(rows, columns, [probability])
+    return {name: quantile for name, (quantile,) in found.items()}
 
 
-def quantile_of_varied_column(rows: DataFrame, column: str, probability: float) -> float | None:
-    """The exact quantile of a column whose values hardly repeat, so that counting saves nothing.
+def select_quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, list[float]]:
+    """Exact quantiles of whole columns, without null and NaN. A column without values is left out.
 
-    A sketch with a guaranteed rank error brackets the quantile first. Clamping the values to that
-    bracket leaves the quantile where it is and only a sliver of the distinct values to sort.
+    Each pass over ``rows`` shuffles and collects only histograms, whose size does not grow with the
+    table. One to three passes are usual, so ``rows`` should be cheap to read.
     """
-    (n_values,) = rows.agg(F.count(column)).first()
-    if not n_values:
-        return None
-    margin = 2 * _BRACKET_ERROR + 2 / n_values
-    shares = [max(probability - margin, 0.0), min(probability + margin, 1.0)]
-    low, high = map(F.lit, rows.approxQuantile(column, shares, _BRACKET_ERROR))
-    clamped = rows.select(clamp(F.col(column), low, high).alias(column))
-    return column_quantiles(clamped, [column], probability)[column]
+    values = {name: F.col(name).cast("double") for name in columns}
+    bins = _histograms(rows, {name: _coarse_bin(value) for name, value in values.items()})
+    positions = {
+        name: [share * (sum(part.size for part in bins[name]) - 1) for share in probabilities]
+        for name in columns
+        if name in bins
+    }
+
+    def unresolved(name: str) -> set[_Bin]:
+        ranks = (rounded(at) for at in positions[name] for rounded in (math.floor, math.ceil))
+        located = (_locate(bins[name], rank) for rank in ranks)
+        return {part for part, value in located if value is None}
+
+    while to_split := {name: parts for name in positions if (parts := unresolved(name))}:
+        labels = {name: _fine_bin(values[name], parts) for name, parts in to_split.items()}
+        finer = _histograms(rows, labels)
+        for name, parts in to_split.items():
+            bins[name] = sorted([*(set(bins[name]) - parts), *finer[name]])
+
+    def interpolated(name: str, at: float) -> float:
+        below, above = (_locate(bins[name], rank)[1] for rank in (math.floor(at), math.ceil(at)))
+        return below if below == above else below + (above - below) * (at - math.floor(at))
+
+    return {name: [interpolated(name, at) for at in wanted] for name, wanted in positions.items()}
+
+
+def _histograms(rows: DataFrame, labels: Mapping[str, Column]) -> dict[str, list[_Bin]]:
+    """Per column, in ascending order, the bins of the values that have a label."""
+    if not labels:
+        return {}
+    names = list(labels)
+    entries = (
+        F.struct(F.lit(at).alias("at"), label.alias("bin"), F.col(name).cast("double").alias("x"))
+        for at, (name, label) in enumerate(labels.items())
+    )
+    binned = rows.select(F.inline(F.array(*entries))).dropna(subset="bin").groupBy("at", "bin")
+    table = binned.agg(F.min("x"), F.max("x"), F.count("*")).drop("bin").toArrow()
+    bins = defaultdict(list)
+    for at, *figures in sorted(zip(*table.to_pydict().values(), strict=True)):
+        bins[names[at]].append(_Bin(*figures))
+    return dict(bins)
+
+
+def _coarse_bin(value: Column) -> Column:
+    return F.when(~F.isnan(value), F.floor(F.signum(value) * F.log1p(F.abs(value)) * _COARSE_BINS))
+
+
+def _fine_bin(value: Column, parts: Iterable[_Bin]) -> Column:
+    """A bin's least and greatest value always part, so every pass makes progress."""
+    labels = (
+        F.when(
+            value.between(low, high),
+            at * (_FINE_BINS + 1) + F.floor((value - low) / (high - low) * _FINE_BINS),
+        )
+        for at, (low, high, _) in enumerate(sorted(parts))
+    )
+    return F.coalesce(*labels)
+
+
+def _locate(bins: Sequence[_Bin], rank: int) -> tuple[_Bin, float | None]:
+    """The bin that holds a 0-based rank, and the value there if the bin gives it away."""
+    ends = list(accumulate(part.size for part in bins))
+    index = bisect_right(ends, rank)
+    part, n_after = bins[index], ends[index] - 1 - rank
+    if n_after == 0 or part.low == part.high:
+        return part, part.high
+    return part, part.low if n_after == part.size - 1 else None
 
 
 def _quantile(probability: float) -> Column:

@@ -29,6 +29,8 @@ def create_session(
             # The jobs build wide expressions and repeat them from one pass to the next.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "1000",
+            # No job adds artifacts, and a class loader per session slows down compiling each plan.
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )

@@ -34,8 +34,24 @@ def test_column_quantiles_interpolate_and_skip_a_null_column(spark):
 
 
 @pytest.mark.parametrize("size", [1, 2, 21, 30_000])
-def test_bracketing_leaves_the_quantile_exact(spark, size):
+def test_binning_leaves_the_quantile_exact(spark, size):
     values = np.random.default_rng(size).lognormal(size=size)
     rows = small_table(spark, [(None,), *zip(values)], "x double")
-    found = quantiles.quantile_of_varied_column(rows, "x", 0.95)
+    found = quantiles.column_quantiles(rows, ["x"], 0.95)["x"]
     assert found == pytest.approx(np.quantile(values, 0.95), rel=1e-12)
+
+
+def test_histograms_close_in_on_crowded_and_extreme_values(spark):
+    random, size = np.random.default_rng(1), 5000
+    columns = {
+        "neighbours": np.append(1 + random.integers(0, 999, size - 1) * 2.0**-52, 1.001),
+        "any_scale": random.choice([-1, 1], size) * 10 ** random.uniform(-30, 300, size),
+        "mostly_zero": np.where(random.random(size) < 0.6, -0.0, random.normal(size=size)),
+        "with_nan": np.where(random.random(size) < 0.3, np.nan, random.normal(size=size)),
+    }
+    schema = ", ".join(f"{name} double" for name in columns)
+    rows = small_table(spark, zip(*columns.values()), schema)
+    shares = [0, 0.1, 0.5, 0.777, 1]
+    found = quantiles.select_quantiles(rows, list(columns), shares)
+    for name, values in columns.items():
+        assert found[name] == pytest.approx(np.nanquantile(values, shares), rel=1e-15, abs=0)
