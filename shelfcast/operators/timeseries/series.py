@@ -86,12 +86,19 @@ def week_at(offset: Column) -> Column:
 
 def fit_each(arrays: DataFrame, fit: Callable[[np.ndarray], tuple], adds: str) -> DataFrame:
     """Add the columns declared in ``adds``, which ``fit`` returns for each ``demand`` array."""
+    return fit_together(arrays, lambda series: [fit(demand) for demand in series], adds)
+
+
+def fit_together(
+    arrays: DataFrame, fit: Callable[[list[np.ndarray]], list[tuple]], adds: str
+) -> DataFrame:
+    """Like ``fit_each``, for a ``fit`` that takes all the series of an Arrow batch at once."""
     added = StructType.fromDDL(adds)
     names = added.names
 
     def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            fits = [fit(demand.astype(float)) for demand in batch["demand"]]
+            fits = fit([demand.astype(float) for demand in batch["demand"]])
             yield batch.join(pd.DataFrame(fits, columns=names, index=batch.index))
 
     return arrays.mapInPandas(fit_batches, StructType([*arrays.schema, *added]))

@@ -281,6 +281,16 @@ def awkward(spark):
     return weekly_table(spark, **series)
 
 
+def test_smoothing_fits_a_series_alike_alone_and_in_a_batch():
+    chance = np.random.default_rng(5)
+    series = [chance.poisson(chance.choice([2, 90]), n).astype(float) for n in range(8, 90, 3)]
+    for demand, in_batch in zip(series, ets.fit_candidates(series), strict=True):
+        (alone,) = ets.fit_candidates([demand])
+        for one, other in zip(alone, in_batch, strict=True):
+            assert one.pop("fitted") == pytest.approx(other.pop("fitted"))
+            assert one == pytest.approx(other)
+
+
 @pytest.mark.parametrize("fit", [arima.fit_arima, ets.fit_ets])
 def test_no_series_is_too_awkward_to_forecast(awkward, fit):
     found = per_series(forecasts.forecast_rows(fit(awkward)))
