@@ -1,8 +1,9 @@
 """A skip-chain conditional random field over tokens (Sutton and McCallum, 2004).
 
-Besides the usual chain of neighbouring tokens, skip edges join distant mentions of the same word,
-in whatever case. All skip edges share one table of potentials, and loopy belief propagation over
-both kinds of edge carries what "Dr. Okafor" says about one mention to a bare "OKAFOR" pages away.
+Besides the usual chain of neighbouring tokens, skip edges join distant mentions of the same or a
+similar word: one that differs in case, in accents or by a closing "s". All skip edges share one
+table of potentials, and loopy belief propagation over both kinds of edge carries what "Dr. Müller"
+says about one mention to a bare "MULLER" or "Müllers" pages away.
 
 Mentions are joined in a star around the one that the chain alone finds most like an entity, not in
 pairs, so the edges grow with the text and evidence reaches every mention in two steps. A word that
@@ -223,7 +224,9 @@ def _is_linkable(tokens: Tokens) -> np.ndarray:
 
 def _skip_edges(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
     mentions = np.flatnonzero(_is_linkable(tokens))
-    word, ordinary = tokens.text[mentions] << 32 | tokens.key[mentions], marginals[0, mentions]
+    text = tokens.text[mentions]
+    mentions = mentions[np.isin(text, text[marginals[0, mentions] < 0.5])]
+    word, ordinary = tokens.text[mentions] << 32 | tokens.stems(mentions), marginals[0, mentions]
     suspects = np.flatnonzero(np.isin(word, word[ordinary < 0.5]))
     suspects = suspects[np.lexsort((ordinary[suspects], word[suspects]))]
     mentions, word = mentions[suspects], word[suspects]

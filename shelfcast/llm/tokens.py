@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ CAPITAL = 16
 N_SHAPES = 32
 N_GAPS = 3
 
+_SHORTEST_STEM = 4
 _HASH_BASE = 0x9E3779B1
 _HASH_MIXER = np.uint32(0x85EBCA6B)
 
@@ -30,6 +32,8 @@ class Tokens:
         shape: Which of ``UPPER``, ``LOWER``, ``DIGIT`` and ``SYMBOL`` it holds, plus ``CAPITAL``
             if it starts in upper case.
         gap: What follows it: 0 for another token, 1 for space, 2 for the end of the line.
+        place: Where it starts in ``letters``.
+        letters: The lower-case code points of all the texts.
     """
 
     text: np.ndarray
@@ -38,6 +42,8 @@ class Tokens:
     key: np.ndarray
     shape: np.ndarray
     gap: np.ndarray
+    place: np.ndarray
+    letters: np.ndarray
 
     def shifted(self, values: np.ndarray, distance: int) -> np.ndarray:
         """The value of the token ``distance`` places on, or back if negative; 0 beyond the text."""
@@ -48,6 +54,15 @@ class Tokens:
         result[here] = values[there] * (self.text[here] == self.text[there])
         return result
 
+    def stems(self, chosen: np.ndarray) -> np.ndarray:
+        """Like ``key`` for the ``chosen`` tokens, but also blind to accents and a closing "s"."""
+        firsts, lengths = self.place[chosen], self.end[chosen] - self.start[chosen]
+        is_inflected = (self.letters[firsts + lengths - 1] == ord("s")) & (lengths > _SHORTEST_STEM)
+        offsets = offsets_of(lengths - is_inflected)
+        token = owners(offsets)
+        letters = self.letters[firsts[token] + np.arange(len(token)) - offsets[token]]
+        return _run_hashes(_without_accents(letters), offsets[:-1])
+
 
 class Scanner:
     """Cuts texts into tokens. Characters beyond Unicode's basic plane count as symbols."""
@@ -82,14 +97,16 @@ class Scanner:
         seen = np.bitwise_or.reduceat(flags, starts)
         text_starts = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
         text = owners(np.searchsorted(starts, text_starts))
-        origin = text_starts[text]
+        origin, letters = text_starts[text], self.lowered.take(codes, mode="clip")
         return Tokens(
             text=text,
             start=starts - origin,
             end=ends - origin,
-            key=_run_hashes(self.lowered.take(codes, mode="clip"), starts),
+            key=_run_hashes(letters, starts),
             shape=(seen & (CAPITAL - 1)) + (flags[starts] == UPPER) * np.int32(CAPITAL),
             gap=np.minimum(seen // SPACE, 2).astype(np.int32),
+            place=starts,
+            letters=letters,
         )
 
 
@@ -97,6 +114,15 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def _without_accents(letters: np.ndarray) -> np.ndarray:
+    accented = np.flatnonzero(letters > 0x7F)
+    distinct, which = np.unique(letters[accented], return_inverse=True)
+    bases = [ord(unicodedata.normalize("NFD", chr(code))[0]) for code in distinct.tolist()]
+    plain = letters.copy()
+    plain[accented] = np.array(bases, letters.dtype)[which]
+    return plain
+
+
 def _run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A polynomial hash of the values from each start to the next, the same wherever they lie."""
     powers = np.cumprod(np.full(len(values), _HASH_BASE, np.uint32), dtype=np.uint32)

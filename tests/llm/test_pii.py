@@ -67,6 +67,14 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions():
     assert mentions == ["Ada Okafor", "Okafor", "OKAFOR"] + ["Okafor"] * 30
 
 
+def test_skip_edges_reach_similar_spellings_but_not_other_words():
+    words = ["MULLER", "Müllers", "Mullet", "Muller", "This"]
+    later = " ".join(f"{prose(40, seed)} We saw {word} too." for seed, word in enumerate(words))
+    assert found_in(later) == []
+    mentions = [word for _, word in found_in(f"We met Dr. Thi Müller today. {later}")]
+    assert mentions == ["Thi Müller", "MULLER", "Müllers", "Muller"]
+
+
 def test_evidence_does_not_cross_documents():
     texts = ["We met Dr. Okafor today", "Okafor left", "Dear", "Lindqvist, hello"]
     assert pii.default_tagger().spans(pa.array(texts)) == [[("name", 11, 17)], [], [], []]
