@@ -1,9 +1,10 @@
 """Allow or block URLs by rules, and the rest by the ratio of two character language models.
 
-The URLs that the rules decide are the training data. One Markov model learns the accepted and one
-the rejected URLs; each blends contexts of 0 to ``ORDER`` characters by Witten-Bell smoothing, so
-long contexts count only where they were seen often. A URL's score is the difference of the two log
-likelihoods per character. Held-out URLs calibrate the score into a probability.
+The URLs that the rules decide, and any labelled examples, are the training data. One Markov model
+learns the accepted and one the rejected URLs; each blends contexts of 0 to ``ORDER`` characters by
+Witten-Bell smoothing, so long contexts count only where they were seen often. A URL's score is the
+difference of the two log likelihoods per character. Held-out URLs calibrate the score into a
+probability.
 
 Everything runs in Spark SQL. The models are broadcast: they have one row per context, and there
 are at most 33,825 contexts of up to three of the 32 symbols.
@@ -53,20 +54,24 @@ def judge_urls(
     threshold: float = 0.5,
     id_column: str = "page_id",
     url_column: str = "url",
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """A verdict for every row, repeated rows included.
 
     The longest rule that fits decides; of equally long ones, a blocking rule. Without a rule, a
     URL is blocked if its probability reaches ``threshold``. A URL that is null or lacks ``://`` has
     an empty host and path. A null or empty URL has no score and is allowed, as are all undecided
-    URLs if the rules leave no held-out example of either verdict to calibrate on.
+    URLs if there is no held-out example of either verdict to calibrate on.
+
+    ``examples`` holds any number of further rows of ``url`` and ``verdict`` to learn from, such as
+    a blocklist. They overrule no rule, and those without a URL or a known verdict are ignored.
 
     Returns:
         ``id_column``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``score``
         (higher is more like the rejected URLs) and ``block_probability``; no other input column.
     """
     urls = materialize(_with_rules(pages, rules, id_column, url_column))
-    decided = urls.where(F.col("ruling").isNotNull())
+    decided = _training_urls(urls, examples)
     counts = materialize(_grams(decided).groupBy("gram", "ruling", "held_out").count())
 
     trial_models = _fit_models(counts.where(~F.col("held_out")))
@@ -93,7 +98,6 @@ def _with_rules(
     parts = {
         "host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase),
         "path": path,
-        "held_out": F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0,
         "serial": F.monotonically_increasing_id(),
     }
     fitting = (
@@ -113,6 +117,16 @@ def _with_rules(
     )
 
 
+def _training_urls(urls: DataFrame, examples: DataFrame | None) -> DataFrame:
+    """The URLs with a ``ruling``. All copies of one are ``held_out`` together."""
+    known = urls.select("url", "ruling", "serial")
+    if examples is not None:
+        unused_serial = (-1 - F.monotonically_increasing_id()).alias("serial")
+        known = known.union(materialize(examples.select("url", "verdict", unused_serial)))
+    held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
+    return known.where(F.col("ruling").isin(*VERDICTS)).withColumn("held_out", held_out)
+
+
 def _grams(urls: DataFrame) -> DataFrame:
     """One row for each symbol of a URL and one for its end, with the ``ORDER`` symbols before."""
     symbols = F.regexp_replace(F.lower("url"), "^[a-z]+://", "")
