@@ -22,6 +22,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# "has-comments", or "tag-social" on an article, says what an element goes with and not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*", re.IGNORECASE)
+_TOPIC = re.compile(r"(?<![\w-])(?:tag|category)-\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits; eight are already out of range.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -67,14 +70,22 @@ _CUE_WORDS = {
 }
 _TAG_CUES = {tag: cue for cue, words in _CUE_WORDS.items() for tag in words & CONTAINERS}
 
+# Headings that open a box of reader comments or teasers, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ )?((reader |user )?comments?|replies|responses|kommentare|commentaires|comentarios)"
+    r"( \(\d+\))?|leave a (comment|reply)|(related|popular|recent) (articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element, with what its name and attributes say it is for."""
+    """A block-level element, with what its name, attributes or opening heading say it is for."""
 
     tag: str
     parent: Element | None
     cue: str | None
+    n_blocks_before: int = 0
 
 
 @dataclass(slots=True)
@@ -126,9 +137,17 @@ class _Reader:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
                 share = min(self.n_linked / len(text), 1.0)
-                self.blocks.append(Block(text, self.stack[-1][1], share))
+                self.add_block(Block(text, self.stack[-1][1], share))
             self.pending, self.n_linked = [], 0
 
+    def add_block(self, block: Block) -> None:
+        tag, box = block.element.tag, block.element.parent
+        if tag in HEADINGS and tag != "h1" and box.n_blocks_before == len(self.blocks):
+            is_unmarked = box.tag in ("div", "section") and box.cue is None
+            if is_unmarked and _FURNITURE_HEADING.fullmatch(block.text):
+                box.cue = FURNITURE
+        self.blocks.append(block)
+
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
         if is_block:
@@ -147,7 +166,7 @@ class _Reader:
         elif attributes:
             cue, hides = _read_attributes(tag, attributes)
         if is_block:
-            element = Element(tag, element, cue)
+            element = Element(tag, element, cue, len(self.blocks))
             self.elements.append(element)
         elif cue == FURNITURE and not (self.n_open["pre"] or self.n_open["code"]):
             hides = True
@@ -173,6 +192,13 @@ def _read_attributes(tag: str, attributes: str) -> tuple[str | None, bool]:
     hides = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     # The id of a heading is an anchor that spells out the heading's own words.
     naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
-    names = " ".join(values.get(name, "") for name in naming)
+    names = _QUALIFIER.sub("", " ".join(values.get(name, "") for name in naming))
+    cue = _cue_of(tag, names)
+    if cue == FURNITURE and _cue_of(tag, _TOPIC.sub("", names)) == ARTICLE:
+        return ARTICLE, hides
+    return cue, hides
+
+
+def _cue_of(tag: str, names: str) -> str | None:
     words = {tag, *map(str.lower, _NAME_PART.findall(names))}
-    return next((cue for cue, known in _CUE_WORDS.items() if words & known), None), hides
+    return next((cue for cue, known in _CUE_WORDS.items() if words & known), None)

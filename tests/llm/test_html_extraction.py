@@ -27,6 +27,8 @@ LAYOUTS = [
     f"<nav>{MENU}<article>{BODY}<div class='ad wide'>{FIRST}</div><form>Write to us</form>",
     f"<div role=dialog><p>{FIRST}</div><table><tr><td>{MENU}<td>{BODY}</table><p hidden>{SECOND}",
     f"<div>We use cookies.</div><section>{BODY}</section><div><p>Nice one!</p><p>Thanks</p></div>",
+    f"<div class=a>{BODY}</div><div class=b><h3>2 Comments</h3><p>{CHATTER}<p>{CHATTER}</div>",
+    f"<main>{BODY}<section><h2>Related articles</h2><p>{CHATTER}</section></main>",
 ]
 
 
@@ -73,6 +75,15 @@ def test_every_layout_gives_the_same_article(spark, small_dir):
         assert column(extracted, "text", ["page_id"]) == [ARTICLE] * len(LAYOUTS)
 
 
+def test_words_that_only_qualify_an_article_do_not_make_it_furniture(spark):
+    names = ["post has-comments", "entry tag-social-media category-search", "content-with-sidebar"]
+    body = f"<h2>Title</h2><p>{FIRST}<h3>Comments</h3><p>{SECOND}"
+    pages = [(f"<nav>{MENU}</nav><div class='{name}'>{body}</div>",) for name in names]
+    extracted = html_extraction.extract_main_text(small_table(spark, pages, "html string"))
+    article = f"Title\n\n{FIRST}\n\nComments\n\n{SECOND}"
+    assert_rows(extracted.select("text"), [(article,)] * len(names))
+
+
 def test_the_supplied_pages_give_exactly_their_articles(spark, medium_dir):
     def article(page):
         blocks = re.split("<p>|<h1>", re.search("(?s)<article>(.*)</article>", page)[1])
