@@ -47,13 +47,15 @@ class OrderedRows:
 
     The methods take ``within``, leading columns of the order, to work on each group of rows
     separately as ``Window.partitionBy`` would. Those that look back without limit store their
-    result on shared storage, where it is cheap to read again.
+    result on shared storage, where it is cheap to read again. ``approx_rows`` is the number of keys
+    that the cuts were drawn from.
     """
 
     labelled: DataFrame
     order: tuple[str, ...]
     cuts: list[Cut]
     cut_array: Column
+    approx_rows: int
     is_partitioned: bool = False
 
     @classmethod
@@ -77,11 +79,12 @@ class OrderedRows:
             min_block_rows: In place of ``MIN_BLOCK_ROWS``, for rows that are unusually costly.
         """
         keys = (rows if spread_like is None else spread_like).select(*order)
-        cuts, has_many_copies = _choose_cuts(keys, min_block_rows or MIN_BLOCK_ROWS)
+        n_rows = keys.count()
+        cuts, has_many_copies = _choose_cuts(keys, n_rows, min_block_rows or MIN_BLOCK_ROWS)
         if drop_copies and has_many_copies:
             rows = rows.distinct()
         labelled = _with_block_numbers(rows, keys.schema, cuts)
-        ordered = cls(labelled, tuple(order), cuts, _as_array(cuts, keys.schema))
+        ordered = cls(labelled, tuple(order), cuts, _as_array(cuts, keys.schema), n_rows)
         return ordered._without_copies() if drop_copies else ordered
 
     @property
@@ -237,9 +240,8 @@ class OrderedRows:
         return Window.partitionBy(BLOCK, *within).orderBy(*self.order[len(within) :])
 
 
-def _choose_cuts(keys: DataFrame, min_block_rows: int) -> tuple[list[Cut], bool]:
+def _choose_cuts(keys: DataFrame, n_rows: int, min_block_rows: int) -> tuple[list[Cut], bool]:
     """Evenly spaced keys of a bounded sample, and whether repeats in it would fill a block."""
-    n_rows = keys.count()
     most = min(_BLOCKS_PER_TASK * shuffle_width(keys.sparkSession), MAX_BLOCKS)
     n_blocks = min(math.ceil(n_rows / min_block_rows), most)
     if n_blocks < 2:

@@ -78,14 +78,17 @@ def split_in_order(ordered: OrderedRows, test_share: Fraction = TEST_SHARE) -> D
     return numbered.withColumn("split", split)
 
 
-def sample_exactly(rows: DataFrame, id_column: str, size: int, seed: int = SEED) -> DataFrame:
+def sample_exactly(
+    rows: DataFrame, id_column: str, size: int, seed: int = SEED, approx_rows: int | None = None
+) -> DataFrame:
     """A uniform sample of ``size`` distinct ids, or all of them. Rows sharing an id are copies.
 
     The ids with the lowest hashes win, so the sample depends on neither row order nor file layout.
     Only rows whose hash has a chance are shuffled; the bar is eased until enough ids pass it.
+    ``approx_rows`` saves counting the rows. It only sets the first bar, never the sample.
     """
     ticket = F.xxhash64(F.lit(seed), id_column)
-    share = min(1.0, (1.5 * size + 100) / max(rows.count(), 1))
+    share = min(1.0, (1.5 * size + 100) / max(approx_rows or rows.count(), 1))
     while True:
         bar = math.floor(Fraction(share) * (2**64 - 1)) - 2**63
         candidates = materialize(rows.where(ticket <= bar).distinct())

@@ -82,7 +82,9 @@ def fact_file_analysis(
     def from_cleaned_rows() -> dict[str, DataFrame]:
         unique = earliest_of_equal_rows(facts)
         cleaned = clean(OrderedRows.by(unique, FACT_ORDER, spread_like=facts))
-        flagged = anomalies.flag_anomalies(cleaned.rows, features, contamination)
+        flagged = anomalies.flag_anomalies(
+            cleaned.rows, features, contamination, cleaned.approx_rows
+        )
         tables = {
             "optimization_report": product_report(cleaned.rows, policy, attributes_vary=True),
             "flagged_facts": flagged,

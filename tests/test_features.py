@@ -84,6 +84,13 @@ def test_a_sample_ignores_layout_and_repeats_but_not_the_seed(spark):
     assert draw(spark.range(30)) == list(range(30))
 
 
+@pytest.mark.parametrize("approx_rows", [1, 50_000])
+def test_a_wrong_row_estimate_does_not_change_a_sample(spark, approx_rows):
+    ids = spark.range(2000)
+    estimated = selection.sample_exactly(ids, "id", 100, approx_rows=approx_rows)
+    assert estimated.collect() == selection.sample_exactly(ids, "id", 100).collect()
+
+
 def test_sampled_observations_mirror_the_table(spark, medium_dir):
     sample = preparation.sample_rows(spark, medium_dir).toPandas()
     table = load_observations(spark, medium_dir).select(*sample.columns).distinct().toPandas()
