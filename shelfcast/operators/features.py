@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import cyclical_terms
 from shelfcast.operators.encoding import label_codes, with_codes
 from shelfcast.operators.ordered import OrderedRows
+from shelfcast.session import run_together
 
 SPANS = (7, 14, 30)
 LAGS = (1, 7, 14)
@@ -25,8 +26,12 @@ _FILL_RATE_GUARD = 1e-9
 
 def build_features(cleaned: OrderedRows) -> DataFrame:
     """The cleaned facts with all numeric features and the codes of their text columns."""
-    rows = with_demand_history(cleaned).rows.withColumns(cyclical_terms("date") | stock_ratios())
-    return with_codes(rows, label_codes(cleaned.rows))
+    steps = {
+        "history": lambda: with_demand_history(cleaned).rows,
+        "codes": lambda: label_codes(cleaned.rows),
+    }
+    history, codes = run_together(cleaned.rows.sparkSession, steps).values()
+    return with_codes(history.withColumns(cyclical_terms("date") | stock_ratios()), codes)
 
 
 def with_demand_history(cleaned: OrderedRows) -> OrderedRows:
