@@ -12,10 +12,10 @@ from tokenizers import Tokenizer
 from shelfcast.llm import jobs
 from shelfcast.llm.huffman import BLOCK_TOKENS, CanonicalCode, code_lengths
 from shelfcast.llm.inputs import default_tokenizer_file
-from shelfcast.llm.token_files import read_token_files, write_token_files
+from shelfcast.llm.token_files import read_token_files, tokenize, write_token_files
 from shelfcast.session import default_settings
 from shelfcast.sources.small_tables import small_table
-from tests.llm.corpus import ODD_DOCUMENTS, assert_rows, write_corpus
+from tests.llm.corpus import ODD_DOCUMENTS, assert_rows, documents, prose, write_corpus
 
 
 def assert_laid_end_to_end(stored):
@@ -75,6 +75,15 @@ def test_an_id_beyond_the_vocabulary_is_an_error(spark, tmp_path):
         write_token_files(docs, str(tmp_path), vocabulary_size=256)
 
 
+@pytest.mark.parametrize("awkward", ["2^8 ^ a^ ^^ ^b", "\u00a0 \u0301e \u2003\u2003 it 's"])
+def test_words_that_share_a_call_are_told_apart(spark, awkward):
+    library = Tokenizer.from_file(default_tokenizer_file())
+    texts = [f"{prose(900)} {awkward} {prose(900, 1)}", *awkward.split(" ")]
+    encoded = tokenize(documents(spark, enumerate(texts)).coalesce(1), library, by_words=True)
+    expected = [(text, library.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert_rows(encoded.select("text", "token_ids"), expected)
+
+
 @pytest.mark.parametrize("word_by_word", [True, False])
 def test_odd_documents_come_back_as_the_library_encodes_them(spark, tmp_path, word_by_word):
     library = Tokenizer.from_file(default_tokenizer_file())
