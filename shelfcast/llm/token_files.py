@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import batches
 from shelfcast.llm.huffman import CanonicalCode, code_lengths
+from shelfcast.llm.library_words import WordEncoder, encode_each
 from shelfcast.llm.word_cache import SLICE_BYTES, TOKEN_IDS, WordCache
 from shelfcast.sources.small_tables import small_table
 from shelfcast.sources.storage import releasing_scratch, scratch_folder
@@ -36,8 +37,6 @@ _SEGMENTS = (
 )
 _DOCUMENTS = "doc_id long, part int, offset long, n_tokens long, token_bytes binary"
 _ROW_GROUP_BYTES = 32 << 20
-_WORDS_PER_CALL = 256
-_WORD_SEPARATOR = "^"
 
 
 def tokenize(
@@ -51,7 +50,9 @@ def tokenize(
     whole = Tokenizer.from_str(tokenizer.to_str())
     whole.no_padding()
     whole.no_truncation()
-    encode = WordCache(partial(_word_ids, whole)).encode if by_words else partial(_text_ids, whole)
+    encode = partial(encode_each, whole)
+    if by_words:
+        encode = WordCache(WordEncoder(whole).encode).encode
     encoder = batches.ship(docs.sparkSession, encode)
     ids = batches.over_texts(text_column, lambda texts: encoder()(texts), "array<int>", SLICE_BYTES)
     return docs.withColumn("token_ids", ids)
@@ -125,38 +126,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", start, "n_tokens", "token_bytes")
 
 
-def _library_ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    """A batch of one skips the offsets and stays on the task's own core."""
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _text_ids(tokenizer: Tokenizer, texts: pa.StringArray) -> pa.ListArray:
-    return pa.array((_library_ids(tokenizer, text) for text in texts.to_pylist()), TOKEN_IDS)
-
-
-def _word_ids(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
-    """Like ``_text_ids``, but many words share a call and a separator's id tells them apart.
-
-    A run in which a word gives that id too is encoded again, one word at a time.
-    """
-    separator = _library_ids(tokenizer, _WORD_SEPARATOR)
-    if len(separator) != 1:
-        return _text_ids(tokenizer, words)
-
-    encoded = [pa.array([], TOKEN_IDS)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        run = words.slice(start, _WORDS_PER_CALL)
-        line = batches.as_lines(run).replace("\n", f" {_WORD_SEPARATOR} ")
-        ids = np.array(_library_ids(tokenizer, line), np.int32)
-        ends = np.flatnonzero(ids == separator)
-        if len(ends) == len(run):
-            offsets = batches.offsets_of(np.diff(ends, prepend=-1) - 1)
-            encoded.append(batches.as_lists(offsets, np.delete(ids, ends)))
-        else:
-            encoded.append(_text_ids(tokenizer, run))
-    return pa.concat_arrays(encoded)
-
-
 def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes of the values between each two offsets."""
     byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]

@@ -1,9 +1,11 @@
 """Huffman codes against enumeration, and token files by round trip."""
 
 import itertools
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 from shelfcast.llm import jobs
 from shelfcast.llm.huffman import BLOCK_TOKENS, CanonicalCode, code_lengths
 from shelfcast.llm.inputs import default_tokenizer_file
+from shelfcast.llm.library_words import WordEncoder
 from shelfcast.llm.token_files import read_token_files, tokenize, write_token_files
 from shelfcast.session import default_settings
 from shelfcast.sources.small_tables import small_table
@@ -75,6 +78,20 @@ def test_an_id_beyond_the_vocabulary_is_an_error(spark, tmp_path):
         write_token_files(docs, str(tmp_path), vocabulary_size=256)
 
 
+@pytest.mark.parametrize("lower_casing", [True, False])
+def test_random_words_get_the_ids_of_the_library(lower_casing):
+    library, draw = Tokenizer.from_file(default_tokenizer_file()), random.Random(0)
+    if not lower_casing:
+        library.normalizer = None
+    encoder = WordEncoder(library)
+    assert encoder.has_shortcut == lower_casing
+    parts = "the The ING q Z s . , 's é İ 7 \u0301 <|endoftext|> <|ENDOFTEXT|>".split()
+    for n_words in (0, 1, 2000, 2000):
+        words = ["".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(n_words)]
+        expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+        assert encoder.encode(pa.array(words, pa.string())).to_pylist() == expected
+
+
 @pytest.mark.parametrize("awkward", ["2^8 ^ a^ ^^ ^b", "\u00a0 \u0301e \u2003\u2003 it 's"])
 def test_words_that_share_a_call_are_told_apart(spark, awkward):
     library = Tokenizer.from_file(default_tokenizer_file())
