@@ -1,6 +1,7 @@
 """Helpers for building small input tables and for comparing results."""
 
 import datetime
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -109,6 +110,23 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     return keyed
 
 
+@contextmanager
+def task_totals(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the bytes that its tasks ``shuffled`` and have ``written``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(at) for at in {at for job in jobs for at in job.stageIds}]
+    totals["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
+    totals["written"] = sum(stage.outputBytes() for stage in stages)
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 
