@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.catalog import JOBS
 from shelfcast.operators.cleaning import FILLED_COLUMNS
+from shelfcast.operators.dedup import earliest_of_equal_rows
 from shelfcast.operators.ordered import OrderedRows
 from shelfcast.plans.inputs import load_cleaned_facts, load_facts
 from shelfcast.session import default_settings
-from tests.support import observation, product, write_tables
+from tests.support import column, observation, product, write_tables
 
 
 def plan_of(rows):
@@ -97,3 +98,14 @@ def test_the_plan_holds_the_cuts_between_blocks_once(spark):
 def test_a_narrow_report_stores_only_the_measures_it_needs(spark, messy_dir):
     stored = spark.read.parquet(*JOBS["top_eoq"](spark, messy_dir).inputFiles(), mergeSchema=True)
     assert set(stored.columns) & set(FILLED_COLUMNS) == {"demand", "unit_cost"}
+
+
+@pytest.mark.parametrize("n_days, n_shuffles", [(500, 1), (1, 2)])
+def test_equal_rows_are_merged_in_the_shuffle_that_orders_them(spark, n_days, n_shuffles):
+    rows = spark.range(1500).selectExpr("'A' AS name", f"id % {n_days} AS day", "id AS obs_id")
+    rows = rows.withColumn("demand", F.nullif(F.col("obs_id") % 1000, F.lit(7)))
+    merged = OrderedRows.merged(rows, ["name", "day", "obs_id"], earliest_of_equal_rows)
+    partitioned = merged.labelled if merged.is_partitioned else merged._partition(merged.labelled)
+    assert len(re.findall(r"\bExchange ", plan_of(partitioned))) == n_shuffles
+    in_order = column(merged.with_position("position").rows, "obs_id", ["position"])
+    assert in_order == sorted(range(1000), key=lambda at: (at % n_days, at))
