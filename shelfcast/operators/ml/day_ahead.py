@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import inventory
 from shelfcast.functions.arithmetic import floor_at_zero, root_mean_square
 from shelfcast.operators.features import PAST_DAY_FEATURES, by_calendar_day, with_day_number
+from shelfcast.operators.ml.forest import ForestRegressor, with_tickets
 from shelfcast.operators.ml.training import Period, assembler, training_set
 from shelfcast.operators.selection import SEED
 from shelfcast.session import run_together
@@ -99,17 +100,17 @@ def validate_depths(
         n_train, mean = train.agg(F.count("*"), F.avg(demand)).first()
         if not n_train or valid.isEmpty():
             return []
-        with training_set(train, REPORT_KEY, similar_by=["mean_7d"]) as cached:
-            for depth in depths:
-                forest = RandomForestRegressor(
-                    labelCol="demand",
-                    predictionCol=f"at_depth_{depth}",
-                    numTrees=_N_TREES,
-                    maxDepth=depth,
-                    minInstancesPerNode=20,
-                    seed=SEED,
-                )
-                valid = forest.fit(to_vectors.transform(cached)).transform(valid)
+        forest = ForestRegressor(
+            labelCol="demand",
+            numTrees=_N_TREES,
+            maxDepth=max(depths, default=0),
+            minInstancesPerNode=20,
+            seed=SEED,
+        )
+        # With equal settings and seed, each shallower forest is the top of the deepest one.
+        deepest = forest.fit(with_tickets(to_vectors.transform(train), REPORT_KEY))
+        for depth in depths:
+            valid = deepest.down_to(depth, f"at_depth_{depth}").transform(valid)
         guesses = [F.lit(mean), *(floor_at_zero(F.col(f"at_depth_{depth}")) for depth in depths)]
         n_valid, baseline, *errors = valid.agg(
             F.count("*"), *(root_mean_square(demand - guess) for guess in guesses)
