@@ -46,20 +46,30 @@ def lead_time_spans(reports: DataFrame, products: DataFrame) -> DataFrame:
     """The ``demand`` of every span of consecutive reported days as long as the lead time."""
     lead_time = F.col("lead_time_days")
     lead_times = products.where(lead_time >= 1).select("product_id", lead_time)
-    in_run = Window.partitionBy(*_PLACE, "run").orderBy("date")
+    in_place = Window.partitionBy(*_PLACE).orderBy("date")
+    so_far = in_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = (
         reports.where(F.isnotnull("demand"))
         .join(lead_times, "product_id")
-        .withColumn("run", _run_id())
-        .withColumn("day_in_run", F.row_number().over(in_run))
-        .withColumn("so_far", F.sum("demand").over(in_run))
+        # Else the windows may keep the join's partitions, and a staple product in one task.
+        .repartition(*_PLACE)
+        .select(
+            "*",
+            F.row_number().over(in_place).alias("n_days"),
+            F.sum("demand").over(so_far).alias("so_far"),
+            F.min("date").over(so_far).alias("first_date"),
+            F.lead("date").over(in_place).alias("next_date"),
+        )
+        .withColumn("phase", F.col("n_days") % lead_time)
     )
-    # ``lag`` needs one offset for all products. Among days a whole number of lead times apart,
-    # the day one lead time earlier is simply the previous row.
-    same_phase = Window.partitionBy(*_PLACE, "run", F.col("day_in_run") % lead_time).orderBy("date")
+    # ``lag`` needs one offset for all products. Among rows a whole number of lead times apart,
+    # the row just before the span is simply the previous one.
+    same_phase = Window.partitionBy(*_PLACE, "phase").orderBy("date")
+    start = F.coalesce(F.lag("next_date").over(same_phase), "first_date")
+    demand = F.col("so_far") - F.lag("so_far", 1, 0).over(same_phase)
     return (
-        days.withColumn("demand", F.col("so_far") - F.lag("so_far", 1, 0).over(same_phase))
-        .where(F.col("day_in_run") >= lead_time)
+        days.withColumns({"start": start, "demand": demand})
+        .where((F.col("n_days") >= lead_time) & (F.datediff("date", "start") == lead_time - 1))
         .select(*_PLACE, F.col("date").alias("end_date"), "demand")
     )
 

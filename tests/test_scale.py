@@ -6,11 +6,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfcast import session
 from shelfcast.catalog import JOBS
 from shelfcast.operators.cleaning import FILLED_COLUMNS
-from shelfcast.operators.dedup import earliest_of_equal_rows
+from shelfcast.operators.dedup import current_reports, earliest_of_equal_rows
 from shelfcast.operators.ordered import OrderedRows
-from shelfcast.plans.inputs import load_cleaned_facts, load_facts
+from shelfcast.operators.stock_history import lead_time_spans
+from shelfcast.plans.inputs import (
+    load_cleaned_facts,
+    load_fact_inputs,
+    load_facts,
+    load_observations,
+)
 from shelfcast.session import default_settings
 from tests.support import column, observation, product, write_tables
 
@@ -109,3 +116,26 @@ def test_equal_rows_are_merged_in_the_shuffle_that_orders_them(spark, n_days, n_
     assert len(re.findall(r"\bExchange ", plan_of(partitioned))) == n_shuffles
     in_order = column(merged.with_position("position").rows, "obs_id", ["position"])
     assert in_order == sorted(range(1000), key=lambda at: (at % n_days, at))
+
+
+def test_lead_time_windows_spread_a_staple_over_its_warehouses(spark, messy_dir):
+    observations, products, _ = load_fact_inputs(spark, messy_dir)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(lead_time_spans(current_reports(observations, "demand"), products))
+    assert "warehouse_id" in re.search(r"\bExchange .*", plan)[0]
+    assert len(re.findall(r"\bWindow ", plan)) == 2
+
+
+def test_a_large_input_gets_more_tasks_unless_the_session_chose(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SCAN_BYTES_PER_TASK", 900)
+    tables = write_tables(tmp_path, observations=map(observation, range(500)))
+    fresh, tuned = spark.newSession(), spark.newSession()
+    assert load_observations(fresh, tables).rdd.getNumPartitions() > 4
+    n_bytes = (tmp_path / "observations.parquet").stat().st_size
+    assert session.shuffle_width(fresh) >= n_bytes / 300
+
+    width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    tuned.conf.set(width, "3")
+    tuned.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    assert load_observations(tuned, tables).rdd.getNumPartitions() == 1
+    assert tuned.conf.get(width) == "3"
