@@ -1,4 +1,7 @@
-"""The statistical and the time-series study, from the published fact table to CSV results."""
+"""The statistical and the time-series study, from the published fact table to CSV results.
+
+The two tables with a row per fact, ``build_fact_table`` and ``ols_diagnostics``, are gzipped.
+"""
 
 import logging
 
@@ -15,14 +18,14 @@ log = logging.getLogger(__name__)
 def statistics_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the statistical study, write its tables and return its one row of headline figures."""
     folder = output_folder(spark, output_dir)
-    facts = build_fact_table(spark, data_dir, folder)
+    facts = build_fact_table(spark, data_dir, folder, compress=True)
     return publish_statistics(facts, folder)["statistics_summary"]
 
 
 def time_series_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the weekly study of total demand, write its tables and return both models' accuracy."""
     folder = output_folder(spark, output_dir)
-    facts = build_fact_table(spark, data_dir, folder)
+    facts = build_fact_table(spark, data_dir, folder, compress=True)
     return publish_weekly_study(facts, folder)["model_accuracy"]
 
 
@@ -43,7 +46,8 @@ def analysis_suite_run(
     facts, outcomes = None, []
     for position, (job, (study, main_results)) in enumerate(studies.items(), start=1):
         try:
-            facts = build_fact_table(spark, data_dir, folder) if facts is None else facts
+            if facts is None:
+                facts = build_fact_table(spark, data_dir, folder, compress=True)
             written = study(facts, folder)
             outcome = ("ok", sum(written[name].count() for name in main_results), None)
         except Exception as error:

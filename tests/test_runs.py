@@ -108,3 +108,11 @@ def test_the_help_and_the_manual_describe_every_job(capsys):
     for name, job in JOBS.items():
         assert job.__doc__.splitlines()[0] in help_text
         assert f"### {name}\n" in manual or f"- `{name}`" in manual
+
+
+def test_the_studies_gzip_their_tables_with_a_row_per_fact(spark, tmp_path):
+    rows = [observation(at, at, demand=at % 9) for at in range(60)]
+    studies.analysis_suite_run(spark, write_tables(tmp_path, observations=rows), str(tmp_path))
+    for name in ("build_fact_table", "ols_diagnostics"):
+        assert {path.suffix for path in (tmp_path / name).glob("part-*")} == {".gz"}
+        assert spark.read.csv(f"{tmp_path}/{name}", header=True).count() == 60
