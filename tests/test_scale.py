@@ -11,6 +11,7 @@ from shelfcast.catalog import JOBS
 from shelfcast.operators.cleaning import FILLED_COLUMNS
 from shelfcast.operators.dedup import current_reports, earliest_of_equal_rows
 from shelfcast.operators.ordered import OrderedRows
+from shelfcast.operators.selection import with_sort_position
 from shelfcast.operators.stock_history import lead_time_spans
 from shelfcast.plans.inputs import (
     load_cleaned_facts,
@@ -139,3 +140,12 @@ def test_a_large_input_gets_more_tasks_unless_the_session_chose(spark, tmp_path,
     tuned.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     assert load_observations(tuned, tables).rdd.getNumPartitions() == 1
     assert tuned.conf.get(width) == "3"
+
+
+@pytest.mark.parametrize("n_values", [1, 990])
+def test_stored_rows_are_ranked_without_a_copy_unless_ties_crowd(spark, stored_plans, n_values):
+    rows = spark.range(1000).selectExpr(f"if(id = 5, NULL, id * 7 % {n_values}) AS x")
+    ranked = with_sort_position(rows, ["x"], is_stored=True)
+    assert column(ranked, "position", ["position"]) == list(range(1000))
+    assert column(ranked, "x", ["position"]) == column(rows, "x", ["x"])
+    assert bool(stored_plans) == (n_values == 1)
