@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +62,7 @@ def fit_demand_model(history: DataFrame) -> PipelineModel:
         as_usual = SQLTransformer(statement="SELECT *, usual AS prediction FROM __THIS__")
         return PipelineModel([derive, as_usual])
 
-    forest = RandomForestRegressor(
+    forest = ForestRegressor(
         labelCol="multiple",
         predictionCol="expected_multiple",
         numTrees=_N_TREES,
@@ -77,8 +76,8 @@ def fit_demand_model(history: DataFrame) -> PipelineModel:
     examples = derive.transform(history).select(
         *REPORT_KEY, "usual", *inputs, multiple.alias("multiple")
     )
-    with training_set(examples, REPORT_KEY, similar_by=["day_of_week"]) as rows:
-        fitted = Pipeline(stages=[assembler(["usual", *inputs]), forest]).fit(rows)
+    learner = Pipeline(stages=[assembler(["usual", *inputs]), forest])
+    fitted = learner.fit(with_tickets(examples, REPORT_KEY))
     return PipelineModel([derive, *fitted.stages, scale_back])
 
 

@@ -240,3 +240,11 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, n_shapes):
     profiles = small_table(spark, rows, "product_id string, profile array<double>")
     found = {(row.cluster, row.distance) for row in clustering.cluster_profiles(profiles).collect()}
     assert found == {(cluster, 0) for cluster in range(n_shapes)}
+
+
+def test_the_day_ahead_fit_caches_no_rows(spark, tmp_path, monkeypatch):
+    rows = [observation(at, at, demand=10 + 20 * (at % 7 == 0)) for at in range(140)]
+    monkeypatch.setattr(type(spark.range(0)), "cache", lambda _: pytest.fail("rows were cached"))
+    scored = models.next_day_demand_model(spark, write_tables(tmp_path, observations=rows))
+    expected = column(scored, "demand", ["date"])
+    assert column(scored, "prediction", ["date"]) == pytest.approx(expected, abs=2)
