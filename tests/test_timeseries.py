@@ -323,3 +323,16 @@ def test_forecasts_hold_up_on_held_out_weeks(spark, medium_dir, tmp_path, job):
     too_short = spark.read.csv(f"{tmp_path}/series_too_short", header=True)
     assert len(mae) == (train["size"] >= 24).sum()
     assert len(mae) + too_short.count() == weekly.groupby(key).ngroups
+
+
+def test_the_weekly_recursion_takes_one_view_per_week():
+    views = []
+
+    class Watched(np.ndarray):
+        def __array_finalize__(self, source):
+            views.append(self.shape)
+
+    values, polynomial = np.random.default_rng(0).normal(size=(100, 4)), np.full((3, 4), 0.2)
+    divided = arma.divide(values.view(Watched), polynomial, 1)
+    assert len(views) < 2 * len(values)
+    np.testing.assert_allclose(arma.multiply(np.asarray(divided), polynomial, 1), values)
