@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast import session
-from shelfcast.catalog import JOBS
+from shelfcast.catalog import JOBS, sql_definitions
 from shelfcast.operators.cleaning import FILLED_COLUMNS
 from shelfcast.operators.dedup import current_reports, earliest_of_equal_rows
 from shelfcast.operators.ordered import OrderedRows
@@ -20,7 +20,7 @@ from shelfcast.plans.inputs import (
     load_observations,
 )
 from shelfcast.session import default_settings
-from tests.support import column, observation, product, write_tables
+from tests.support import assert_same_rows, column, duckdb_over, observation, product, write_tables
 
 
 def plan_of(rows):
@@ -149,3 +149,12 @@ def test_stored_rows_are_ranked_without_a_copy_unless_ties_crowd(spark, stored_p
     assert column(ranked, "position", ["position"]) == list(range(1000))
     assert column(ranked, "x", ["position"]) == column(rows, "x", ["x"])
     assert bool(stored_plans) == (n_values == 1)
+
+
+@pytest.mark.parametrize("name", ["data_quality_report", "merge_feed", "deduplicate"])
+def test_a_job_gives_the_same_rows_from_many_small_tasks(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr(session, "SCAN_BYTES_PER_TASK", 600)
+    fresh = spark.newSession()
+    expected = duckdb_over(messy_dir).sql(sql_definitions()[name]).to_arrow_table()
+    assert_same_rows(JOBS[name](fresh, messy_dir).toArrow(), expected)
+    assert fresh.conf.get("spark.sql.files.maxPartitionBytes") == "600"
