@@ -69,6 +69,10 @@ class BatchLog:
             self._written_here.remove(folder)
             self._record(folder.split("/")[-2])
 
+    def pattern(self) -> str:
+        """A glob of the folders with rows. A stream may read it while no batch is unfinished."""
+        return f"{self.path}/*/{_PART}=*"
+
     def superseded(self) -> list[str]:
         """The folders of earlier runs that no longer count, for a retention job to delete."""
         return sorted(folder for _, folder in set(BatchLog._live(self)) - set(self._live()))

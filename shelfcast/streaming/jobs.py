@@ -23,12 +23,12 @@ def stream_fact_table(
     run = StreamRun(spark, data_dir, output_dir)
     products, suppliers = run.table("products"), run.table("suppliers")
     table = BatchLog(spark, run.path("facts"), FACTS)
-    run.for_each_batch(
-        _new_observations(run, *DAILY_REPORT.names),
-        table,
-        lambda batch, rows: table.write(batch, build_facts(rows, products, suppliers)),
-    )
-    run.finish()
+
+    def store(batch: str, rows: DataFrame) -> None:
+        new = first_arrivals(rows, "obs_id", table.read())
+        table.write(batch, build_facts(new, products, suppliers))
+
+    run.take_in(run.stream("observations").select("obs_id", *DAILY_REPORT.names), table, store)
     return table.read()
 
 
@@ -38,7 +38,7 @@ def stream_weekly_demand(
     """Keep ``weekly_demand`` per warehouse; rows of a closed week go to ``late_observations``."""
     run = StreamRun(spark, data_dir, output_dir)
     late = run.stream("observations").where(updates.is_too_late())
-    run.append(first_arrivals(late, "obs_id"), "late_observations")
+    run.append(run.without_copies(late, "obs_id", "seen_late"), "late_observations")
     totals = updates.weekly_totals(
         _new_observations(run, "warehouse_id", "date", "received_at", "demand", "inventory_level")
     )
@@ -107,7 +107,8 @@ def stream_prediction_errors(
 ) -> DataFrame:
     """Match predictions with actual demand, whichever comes first, and keep ``daily_errors``."""
     run = StreamRun(spark, data_dir, output_dir)
-    predictions = first_arrivals(run.stream("outside_predictions"), "prediction_id")
+    arrivals = run.stream("outside_predictions")
+    predictions = run.without_copies(arrivals, "prediction_id", "seen_predictions")
     errors = updates.prediction_errors(predictions, _new_observations(run, "date", "demand"))
     schema = updates.daily_errors(errors).schema
     table = ChangeLog(spark, run.path("daily_errors"), schema, ["model", "date"])
@@ -142,4 +143,5 @@ def stream_anomaly_alerts(
 
 
 def _new_observations(run: StreamRun, *columns: str) -> DataFrame:
-    return first_arrivals(run.stream("observations").select("obs_id", *columns), "obs_id")
+    arrivals = run.stream("observations").select("obs_id", *columns)
+    return run.without_copies(arrivals, "obs_id", "seen_observations")

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.catalog import sql_definitions
 from shelfcast.streaming import jobs
+from shelfcast.streaming.runtime import first_arrivals
 from tests.messy_tables import messy_tables
 from tests.support import (
     assert_same_rows,
@@ -13,7 +14,9 @@ from tests.support import (
     duckdb_over,
     instant,
     observation,
+    product,
     stopping_at_write,
+    task_totals,
     write_rows,
     write_tables,
 )
@@ -94,3 +97,22 @@ def test_alerts_keep_the_first_model_and_score_each_observation_once(spark, tmp_
     assert sum(row.is_anomaly for row in first.values()) == pytest.approx(0.05 * len(first), abs=1)
     assert len({row.threshold for row in both.values()}) == 1
     assert all(row.is_anomaly == (row.isolation_score > row.threshold) for row in both.values())
+
+
+def test_copies_are_found_without_state_or_shuffling_whole_rows(spark, tmp_path):
+    tables, output = tmp_path / "tables", tmp_path / "out"
+    write_rows(tables / "products.parquet", "products", [product("A")])
+    write_rows(tables / "suppliers.parquet", "suppliers", [{"supplier_id": "S"}])
+    for part in range(3):
+        ids = [0, 0, *range(part, 30_000, 3)]
+        rows = [observation(n, n % 999, defect_rate=1 / (n + 1), shipping_cost=n**0.5) for n in ids]
+        write_rows(tables / "observations.parquet" / f"{part}.parquet", "observations", rows)
+    facts = jobs.stream_fact_table(spark, str(tables), str(output))
+    assert column(facts, "obs_id") == list(range(30_000))
+    assert not list(output.glob("checkpoints/*/state/*"))
+
+    arrivals = spark.read.parquet(f"{tables}/observations.parquet")
+    with task_totals(spark) as totals:
+        new = first_arrivals(arrivals, "obs_id", facts.where("obs_id BETWEEN 5 AND 9")).toArrow()
+    assert sorted(new["obs_id"].to_pylist()) == [*range(5), *range(10, 30_000)]
+    assert totals["shuffled"] < 15 * 30_000
