@@ -46,9 +46,11 @@ class BatchLog:
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or just those of ``months``."""
         folders = [folder for month, folder in self._live() if months is None or month in months]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read(folders)
+
+    def rows_of(self, batches: Collection[str]) -> DataFrame:
+        """The rows that ``batches`` wrote."""
+        return self._read([folder for batch in batches for folder in self._folders[batch].values()])
 
     def write(self, batch: str, rows: DataFrame) -> None:
         """Store ``rows`` as ``batch``, unless that batch is done."""
@@ -81,6 +83,11 @@ class BatchLog:
         """The month and folder of everything that counts, oldest first."""
         return [entry for written in self._folders.values() for entry in written.items()]
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def _month(self) -> Column:
         return F.date_format(self.by_month_of, "yyyy-MM") if self.by_month_of else F.lit("all")
 

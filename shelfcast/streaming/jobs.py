@@ -5,15 +5,17 @@ order of arrival, on where batches are cut or on restarts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
 from shelfcast.operators.dedup import latest_stock
 from shelfcast.operators.enrichment import build_facts
 from shelfcast.operators.ml.anomalies import ANOMALY_FEATURES, AlertModel
 from shelfcast.sources.schemas import DAILY_REPORT, FACTS
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.stored_table import BatchLog, ChangeLog
 from shelfcast.streaming import updates
-from shelfcast.streaming.runtime import StreamRun, first_arrivals
+from shelfcast.streaming.runtime import StreamRun, append_once, first_arrivals
 
 
 def stream_fact_table(
@@ -105,19 +107,29 @@ def stream_rolling_features(
 def stream_prediction_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match predictions with actual demand, whichever comes first, and keep ``daily_errors``."""
+    """Match predictions with actual demand, whichever comes first, and keep ``daily_errors``.
+
+    Both sides wait in stored tables, and a pair counts in the batch that brings its later half.
+    """
     run = StreamRun(spark, data_dir, output_dir)
-    arrivals = run.stream("outside_predictions")
-    predictions = run.without_copies(arrivals, "prediction_id", "seen_predictions")
-    errors = updates.prediction_errors(predictions, _new_observations(run, "date", "demand"))
-    schema = updates.daily_errors(errors).schema
+    predictions = run.stream("outside_predictions")
+    predictions = predictions.select("prediction_id", "obs_id", "model", "prediction")
+    observations = run.stream("observations").select("obs_id", "date", "demand")
+    guesses = BatchLog(spark, run.path("seen_predictions"), predictions.schema)
+    actuals = BatchLog(spark, run.path("seen_observations"), observations.schema)
+    schema = updates.daily_errors(updates.prediction_errors(predictions, observations)).schema
     table = ChangeLog(spark, run.path("daily_errors"), schema, ["model", "date"])
-    run.for_each_batch(
-        errors,
-        table,
-        lambda batch, rows: table.merge(batch, updates.daily_errors(rows), updates.pool_errors),
-    )
-    run.finish()
+
+    def store(batch: str, rows: DataFrame) -> None:
+        append_once(guesses, batch, rows.where(F.isnotnull("is_prediction")), "prediction_id")
+        append_once(actuals, batch, rows.where(F.isnull("is_prediction")), "obs_id")
+        errors = updates.prediction_errors(guesses.rows_of([batch]), actuals.read()).union(
+            updates.prediction_errors(guesses.rows_of(table.batches()), actuals.rows_of([batch]))
+        )
+        table.merge(batch, materialize(updates.daily_errors(errors)), updates.pool_errors)
+
+    marked = predictions.withColumn("is_prediction", F.lit(True))
+    run.take_in(marked.unionByName(observations, allowMissingColumns=True), table, store)
     return table.read()
 
 

@@ -116,3 +116,18 @@ def test_copies_are_found_without_state_or_shuffling_whole_rows(spark, tmp_path)
         new = first_arrivals(arrivals, "obs_id", facts.where("obs_id BETWEEN 5 AND 9")).toArrow()
     assert sorted(new["obs_id"].to_pylist()) == [*range(5), *range(10, 30_000)]
     assert totals["shuffled"] < 15 * 30_000
+
+
+def test_a_pair_counts_once_without_state_whichever_half_comes_later(spark, tmp_path):
+    tables, output = tmp_path / "tables", tmp_path / "out"
+    for run, (observed, predicted) in enumerate([([1, 2], [1, 3]), ([1, 3, 4], [1, 2, 4, 5])]):
+        guess = {"model": "M", "prediction": 1.0}
+        arrivals = {
+            "observations": [observation(n, demand=10**n) for n in observed],
+            "outside_predictions": [guess | {"prediction_id": n, "obs_id": n} for n in predicted],
+        }
+        for name, rows in arrivals.items():
+            write_rows(tables / f"{name}.parquet" / f"{run}.parquet", name, rows)
+        (errors,) = jobs.stream_prediction_errors(spark, str(tables), str(output)).collect()
+    assert (errors.n, errors.me) == (4, 11_110 / 4 - 1)
+    assert not list(output.glob("checkpoints/*/state/*"))
