@@ -336,3 +336,18 @@ def test_the_weekly_recursion_takes_one_view_per_week():
     divided = arma.divide(values.view(Watched), polynomial, 1)
     assert len(views) < 2 * len(values)
     np.testing.assert_allclose(arma.multiply(np.asarray(divided), polynomial, 1), values)
+
+
+def test_slow_series_share_their_steps_and_keep_their_fits(monkeypatch):
+    random, widths, step = np.random.default_rng(0), [], arma._damped_step
+    values = random.normal(size=(150, 60)) * (np.arange(150)[:, None] >= np.arange(60))
+    alone = [arma.fit(values[at:, [at]], (1, 1, 2, 0))[1][0] for at in range(60)]
+
+    def count(shocks, *others):
+        widths.append(shocks.shape[1])
+        return step(shocks, *others)
+
+    monkeypatch.setattr(arma, "_damped_step", count)
+    monkeypatch.setattr(arma, "_SERIES_PER_STEP", 10)
+    assert arma.fit(values, (1, 1, 2, 0))[1] == pytest.approx(alone, rel=1e-9)
+    assert max(widths) == 10 and np.mean(widths) > 6
