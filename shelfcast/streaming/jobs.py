@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.inventory import DEFAULT_POLICY, Policy
 from shelfcast.operators.dedup import latest_stock
-from shelfcast.operators.enrichment import build_facts
+from shelfcast.operators.enrichment import PRODUCT_ATTRIBUTES, build_facts
+from shelfcast.operators.lookups import broadcast_if_small
 from shelfcast.operators.ml.anomalies import ANOMALY_FEATURES, AlertModel
 from shelfcast.sources.schemas import DAILY_REPORT, FACTS
 from shelfcast.sources.storage import materialize
@@ -23,7 +24,10 @@ def stream_fact_table(
 ) -> DataFrame:
     """Enrich observations as they arrive, and append each exactly once to ``facts``."""
     run = StreamRun(spark, data_dir, output_dir)
-    products, suppliers = run.table("products"), run.table("suppliers")
+    products = broadcast_if_small(run.table("products").select("product_id", *PRODUCT_ATTRIBUTES))
+    suppliers = broadcast_if_small(
+        run.table("suppliers").select("supplier_id", "reliability_score")
+    )
     table = BatchLog(spark, run.path("facts"), FACTS)
 
     def store(batch: str, rows: DataFrame) -> None:

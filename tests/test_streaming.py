@@ -1,9 +1,14 @@
 """Streaming results do not depend on arrival order, batch cuts or restarts."""
 
+import itertools
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.catalog import sql_definitions
+from shelfcast.session import default_settings
+from shelfcast.sources.small_tables import small_table
+from shelfcast.sources.stored_table import BatchLog
 from shelfcast.streaming import jobs
 from shelfcast.streaming.runtime import first_arrivals
 from tests.messy_tables import messy_tables
@@ -131,3 +136,40 @@ def test_a_pair_counts_once_without_state_whichever_half_comes_later(spark, tmp_
         (errors,) = jobs.stream_prediction_errors(spark, str(tables), str(output)).collect()
     assert (errors.n, errors.me) == (4, 11_110 / 4 - 1)
     assert not list(output.glob("checkpoints/*/state/*"))
+
+
+def test_rows_are_not_shuffled_once_lookups_outgrow_the_automatic_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    ids = [n for n in range(30_000) for _ in range(1 + (n % 1000 == 0))]
+    rows = [observation(n, n % 999, defect_rate=1 / (n + 1), shipping_cost=n**0.5) for n in ids]
+    tables = write_tables(tmp_path / "tables", observations=rows + rows[:10])
+    shuffled, write = [], BatchLog.write
+
+    def measured_write(*arguments):
+        with task_totals(spark) as totals:
+            write(*arguments)
+        shuffled.append(totals["shuffled"])
+
+    monkeypatch.setattr(BatchLog, "write", measured_write)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        facts = jobs.stream_fact_table(spark, tables, str(tmp_path / "out"))
+    assert_same_rows(facts.toArrow(), expected_of(jobs.stream_fact_table, tables))
+    assert len(shuffled) >= 3
+    assert 0 < sum(shuffled) < 30_000
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_first_arrivals_are_exact_for_any_ids_and_numbers_of_copies(spark, threshold):
+    copies = {-(2**63): 2, -(2**63) + 1: 1, -65: 3, -64: 1, -1: 2, 2**63 - 2: 1, 2**63 - 1: 2}
+    for word, counts in enumerate(itertools.product(range(5), repeat=3)):
+        copies |= {(word << 40) + bit: n for bit, n in zip((0, 32, 63), counts, strict=True)}
+    known = {*list(copies)[::7], 2**63 - 1}
+    rows = [(obs_id, str(obs_id)) for obs_id, n in copies.items() for _ in range(n)]
+    batch = small_table(spark, [*rows, (None, "a"), (None, "b")], "obs_id bigint, text string")
+    earlier = small_table(spark, [(obs_id,) for obs_id in [*known, None]], "obs_id bigint")
+
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = column(first_arrivals(batch, "obs_id", earlier), "text", ["text"])
+    new = [str(obs_id) for obs_id, n in copies.items() if n and obs_id not in known]
+    assert found == sorted([*new, "a", "b"])
